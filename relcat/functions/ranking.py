@@ -1,0 +1,61 @@
+"""Positions within groups that stay balanced when one group holds most of the rows.
+
+A window ``row_number() OVER (PARTITION BY g ORDER BY k)`` sends every row of a group to one
+task. These helpers instead sort globally (range partitioning spreads one large group over
+many tasks), count rows per (group, partition), turn the counts into offsets with a window
+over at most one row per partition, and add each row's index within its partition.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_position(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                  name: str = "pos") -> DataFrame:
+    """Add ``name``: the 0-based rank of each row within ``group`` by ``order``.
+
+    Rows that are equal in every key get adjacent positions in an unspecified order.
+    """
+    keys = [F.col(g) for g in group] + list(order)
+    ordered = (df.orderBy(*keys)
+               .withColumn("_rk_part", F.spark_partition_id())
+               .withColumn("_rk_id", F.monotonically_increasing_id()))
+    counts = (ordered.groupBy(*group, "_rk_part")
+              .agg(F.count(F.lit(1)).alias("_rk_n"), F.min("_rk_id").alias("_rk_first")))
+    w = Window.partitionBy(*group).orderBy("_rk_part")
+    offsets = counts.withColumn("_rk_off", F.sum("_rk_n").over(w) - F.col("_rk_n")).drop("_rk_n")
+    return (ordered.join(offsets, [*group, "_rk_part"])
+            .withColumn(name, F.col("_rk_off") + F.col("_rk_id") - F.col("_rk_first"))
+            .drop("_rk_part", "_rk_id", "_rk_first", "_rk_off"))
+
+
+def with_predecessor(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                     carry: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Add ``pos`` and, for each column in ``carry``, the value of the previous row in order.
+
+    The previous row is found by an equi-join on (group, pos - 1), so no group has to fit in
+    one task.
+    """
+    ranked = with_position(df, group, order)
+    prev = ranked.select(*group, (F.col("pos") + 1).alias("pos"),
+                         *[F.col(c).alias(prefix + c) for c in carry],
+                         F.lit(True).alias("_has_prev"))
+    return (ranked.join(prev, [*group, "pos"], "left")
+            .withColumn("_has_prev", F.coalesce(F.col("_has_prev"), F.lit(False)))
+            .withColumnRenamed("_has_prev", prefix + "exists"))
+
+
+def with_successor(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                   carry: Sequence[str], prefix: str = "next_") -> DataFrame:
+    """Add ``pos`` and the ``carry`` columns of the next row in order (null for the last)."""
+    ranked = with_position(df, group, order)
+    nxt = ranked.select(*group, (F.col("pos") - 1).alias("pos"),
+                        *[F.col(c).alias(prefix + c) for c in carry],
+                        F.lit(True).alias("_has_next"))
+    return (ranked.join(nxt, [*group, "pos"], "left")
+            .withColumn("_has_next", F.coalesce(F.col("_has_next"), F.lit(False)))
+            .withColumnRenamed("_has_next", prefix + "exists"))

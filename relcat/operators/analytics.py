@@ -11,7 +11,7 @@ from relcat.functions import flavors as FL
 from relcat.functions import versions as V
 from relcat.functions.ranking import with_predecessor
 from relcat.operators.catalog import flat
-from relcat.operators.ordering import latest_release
+from relcat.operators.ordering import LATEST_RELEASE_SQL, latest_release
 
 
 def release_counts_by_month(releases: DataFrame) -> DataFrame:
@@ -89,7 +89,8 @@ def stale_products(releases: DataFrame, as_of: int = C.DEFAULT_AS_OF, days: int
 def minor_pairs(releases: DataFrame, carry=("name", "released_ts", "flavors")) -> DataFrame:
     """Distinct minor rows with their predecessor within (product, major) in chain order."""
     minors = flat(releases).where((F.col("type") == "minor") & F.col("major").isNotNull()).distinct()
-    return with_predecessor(minors, ["product", "major"], V.chain_keys("minor", "patch", "seq"), list(carry))
+    return with_predecessor(minors, ["product", "major"], V.chain_keys("minor", "patch", "seq") + [F.col("name")],
+                            list(carry))
 
 
 def release_cadence(releases: DataFrame) -> DataFrame:
@@ -143,3 +144,78 @@ def approx_commit_rate_quantiles(commits: DataFrame, accuracy: int = 10000) -> D
     return (daily.groupBy("product").agg(F.count(F.lit(1)).alias("days"), q.alias("q"))
             .select("product", "days", F.col("q")[0].cast("double").alias("p50"),
                     F.col("q")[1].cast("double").alias("p95")))
+
+
+# Reference SQL (DuckDB, tables as views) for the series above.
+RELEASE_COUNTS_BY_MONTH_SQL = """
+SELECT product, type, left(lifecycle.released.isodate, 7) AS month, count(DISTINCT name) AS releases, count(*) AS rows
+FROM releases WHERE lifecycle.released.isodate IS NOT NULL GROUP BY ALL
+"""
+
+PRODUCT_RELEASE_SUMMARY_SQL = f"""
+WITH c AS (SELECT product,
+  count(DISTINCT name) FILTER (WHERE type = 'major') AS majors,
+  count(DISTINCT name) FILTER (WHERE type = 'minor') AS minors,
+  count(DISTINCT name) FILTER (WHERE type = 'nightly') AS nightlies,
+  count(DISTINCT name) FILTER (WHERE type = 'dev') AS devs,
+  min(lifecycle.released."timestamp") AS first_released, max(lifecycle.released."timestamp") AS last_released
+  FROM releases GROUP BY ALL)
+SELECT c.*, l.version_string AS latest_version FROM c LEFT JOIN ({LATEST_RELEASE_SQL}) l USING (product)
+"""
+
+ACTIVE_MAJORS_BY_MONTH_SQL = """
+WITH m AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2020-06-01', TIMESTAMP '2026-12-01', INTERVAL 1 MONTH)) AS DATE)
+             AS month),
+p AS (SELECT DISTINCT product FROM releases WHERE type = 'major' AND version.major IS NOT NULL),
+g AS (SELECT product, month, CAST(epoch(CAST(month AS TIMESTAMP)) AS BIGINT) AS t FROM p, m)
+SELECT g.product, g.month, (SELECT count(DISTINCT version.major) FROM releases r
+  WHERE r.product = g.product AND r.type = 'major' AND r.version.major IS NOT NULL
+    AND r.lifecycle.released."timestamp" IS NOT NULL AND r.lifecycle.released."timestamp" <> 0
+    AND r.lifecycle.released."timestamp" <= g.t
+    AND r.lifecycle.eol."timestamp" IS NOT NULL AND r.lifecycle.eol."timestamp" <> 0
+    AND r.lifecycle.eol."timestamp" > g.t) AS active
+FROM g
+"""
+
+NIGHTLY_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT product, CAST(DATE '2020-03-31' + CAST(version.major AS INTEGER) AS DATE) AS day
+           FROM releases WHERE type = 'nightly' AND version.major IS NOT NULL),
+s AS (SELECT product, min(day) AS lo, max(day) AS hi FROM d GROUP BY ALL),
+a AS (SELECT product, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE)
+        AS day FROM s)
+SELECT a.product, a.day FROM a JOIN s USING (product)
+WHERE a.day > s.lo AND a.day < s.hi AND NOT EXISTS (SELECT 1 FROM d WHERE d.product = a.product AND d.day = a.day)
+"""
+
+STALE_PRODUCTS_SQL = """
+SELECT product, max(lifecycle.released."timestamp") AS last_nightly_ts,
+  CAST(floor((1767225600 - max(lifecycle.released."timestamp")) / 86400) AS BIGINT) AS days_since
+FROM releases WHERE type = 'nightly' AND lifecycle.released."timestamp" IS NOT NULL GROUP BY ALL
+HAVING max(lifecycle.released."timestamp") < 1767225600 - 14 * 86400
+"""
+
+MINOR_PAIRS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM releases WHERE type = 'minor' AND version.major IS NOT NULL)
+SELECT product, version.major AS major, name, lifecycle.released."timestamp" AS ts, flavors,
+  lag(name) OVER w AS prev_name, lag(lifecycle.released."timestamp") OVER w AS prev_ts, lag(flavors) OVER w AS prev_flavors,
+  lag(1) OVER w AS has_prev
+FROM m WINDOW w AS (PARTITION BY product, version.major
+                    ORDER BY COALESCE(version.minor, -1), COALESCE(version.patch, -1), seq, name)
+"""
+
+RELEASE_CADENCE_SQL = f"""
+SELECT product, major, name, prev_name, (ts - prev_ts) / 86400.0 AS gap_days FROM ({MINOR_PAIRS_SQL}) WHERE has_prev = 1
+"""
+
+ORPHAN_MINORS_SQL = """
+SELECT DISTINCT product, version.major AS major, name FROM releases r
+WHERE type = 'minor' AND version.major IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM releases m WHERE m.type = 'major' AND m.product = r.product AND m.version.major = r.version.major)
+"""
+
+UPCOMING_EOL_SQL = """
+SELECT DISTINCT product, name, lifecycle.eol."timestamp" AS eol_ts,
+  CAST(floor((lifecycle.eol."timestamp" - 1767225600) / 86400) AS BIGINT) AS days_left
+FROM releases WHERE type IN ('major', 'minor', 'next') AND lifecycle.eol."timestamp" > 1767225600
+  AND lifecycle.eol."timestamp" <= 1767225600 + 90 * 86400
+"""

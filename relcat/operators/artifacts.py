@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from relcat.functions import flavors as FL
 from relcat.functions import versions as V
-from relcat.operators.analytics import minor_pairs
+from relcat.operators.analytics import MINOR_PAIRS_SQL, minor_pairs
 from relcat.operators.catalog import flat
-from relcat.operators.reports import flat_version_string, flavor_urls
-from relcat.sources.artifacts import list_artifacts
+from relcat.operators.ordering import SORT_KEYS_SQL
+from relcat.operators.reports import FLAVOR_URLS_SQL, VERSION_STRING_SQL, flat_version_string, flavor_urls
+from relcat.sources.artifacts import LIST_ARTIFACTS_SQL, list_artifacts
 
 
 def stored_paths(listing: DataFrame) -> DataFrame:
@@ -93,3 +94,65 @@ def flavor_first_seen(releases: DataFrame) -> DataFrame:
         F.col("flavor").isNotNull())
     return (f.groupBy("product", "flavor").agg(F.min("key").alias("k"))
             .select("product", "flavor", "k.name", "k.type"))
+
+
+# Reference SQL (DuckDB, tables as views) for the checks above.
+_PATH_SQL = "substr({0}, length('https://artifacts.example.net/') + 1)"
+
+MISSING_ARTIFACTS_SQL = f"""
+WITH u AS (SELECT DISTINCT product, name, flavor, metadata, image FROM ({FLAVOR_URLS_SQL}) WHERE metadata IS NOT NULL),
+a AS (SELECT DISTINCT product, path FROM artifacts),
+c AS (SELECT u.product, u.name, u.flavor,
+        EXISTS (SELECT 1 FROM a WHERE a.product = u.product AND a.path = {_PATH_SQL.format('u.metadata')}) AS m,
+        EXISTS (SELECT 1 FROM a WHERE a.product = u.product AND a.path = {_PATH_SQL.format('u.image')}) AS i FROM u)
+SELECT product, name, flavor, bool_and(m) AS has_manifest, bool_and(i) AS has_image FROM c GROUP BY ALL
+HAVING NOT bool_and(m) OR NOT bool_and(i)
+"""
+
+VERIFIED_DOWNLOAD_LINKS_SQL = f"""
+WITH a AS (SELECT DISTINCT product, path FROM artifacts)
+SELECT u.product, u.seq, u.name, u.flavor, u.image,
+  EXISTS (SELECT 1 FROM a WHERE a.product = u.product AND a.path = {_PATH_SQL.format('u.image')}) AS image_exists
+FROM ({FLAVOR_URLS_SQL}) u WHERE u.image IS NOT NULL
+"""
+
+ORPHAN_ARTIFACTS_SQL = f"""
+WITH o AS ({LIST_ARTIFACTS_SQL}),
+l AS (SELECT DISTINCT product, vs, cs, flavor FROM (
+        SELECT product, {VERSION_STRING_SQL} AS vs, git.commit_short AS cs, unnest(flavors) AS flavor FROM releases)
+      WHERE flavor IS NOT NULL AND vs IS NOT NULL),
+f AS (SELECT product, flavor, version_string, commit_short, count(DISTINCT path) AS objects,
+             CAST(COALESCE(sum(size_bytes), 0) AS BIGINT) AS bytes FROM o GROUP BY ALL)
+SELECT * FROM f WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.product = f.product AND l.vs = f.version_string
+                                  AND l.cs = f.commit_short AND l.flavor = f.flavor)
+"""
+
+ARTIFACT_STORAGE_BY_PLATFORM_SQL = f"""
+SELECT product, platform, ext, count(*) AS objects, CAST(COALESCE(sum(size_bytes), 0) AS BIGINT) AS bytes,
+  count(*) FILTER (WHERE size_bytes IS NULL) AS unsized
+FROM ({LIST_ARTIFACTS_SQL}) GROUP BY ALL
+"""
+
+FLAVOR_PLATFORM_MATRIX_SQL = """
+WITH f AS (SELECT DISTINCT product, type, name, flavor FROM (
+  SELECT product, type, name, unnest(flavors) AS flavor FROM releases) WHERE flavor IS NOT NULL)
+SELECT product, type, split_part(flavor, '-', 1) AS platform, regexp_extract(flavor, '[^-]*$') AS arch,
+  count(DISTINCT name) AS releases, count(DISTINCT flavor) AS flavors
+FROM f GROUP BY ALL
+"""
+
+FLAVOR_CHANGES_BETWEEN_MINORS_SQL = f"""
+WITH p AS (SELECT product, major, name, list_distinct(COALESCE(flavors, CAST([] AS VARCHAR[]))) AS cur,
+                  list_distinct(COALESCE(prev_flavors, CAST([] AS VARCHAR[]))) AS prev
+           FROM ({MINOR_PAIRS_SQL}) WHERE has_prev = 1)
+SELECT product, major, name, unnest(list_filter(cur, lambda x: NOT list_contains(prev, x))) AS flavor, 'added' AS change FROM p
+UNION ALL
+SELECT product, major, name, unnest(list_filter(prev, lambda x: NOT list_contains(cur, x))), 'removed' FROM p
+"""
+
+FLAVOR_FIRST_SEEN_SQL = f"""
+WITH f AS (SELECT product, name, type, flavor, row_number() OVER (PARTITION BY product, flavor ORDER BY {SORT_KEYS_SQL})
+             AS rn
+           FROM (SELECT *, unnest(list_distinct(flavors)) AS flavor FROM releases) WHERE flavor IS NOT NULL)
+SELECT product, flavor, name, type FROM f WHERE rn = 1
+"""

@@ -10,6 +10,8 @@ from relcat.functions import names as N
 from relcat.functions import versions as V
 from relcat.functions.ranking import with_position
 from relcat.operators.catalog import FLAT_COLUMNS, PAIRS, flat
+from relcat.operators.quality import CHECK_PATCH_REQUESTS_SQL, SPLIT_NAME_SQL, check_patch_requests
+from relcat.sources.json_catalog import READ_JSON_CATALOG_SQL
 
 
 def union_catalogs(releases: DataFrame, file_rows: DataFrame) -> DataFrame:
@@ -75,8 +77,6 @@ def patch_releases(releases: DataFrame, requests: DataFrame) -> tuple[DataFrame,
     A date sets both members of its pair (UTC), a commit sets commit and its 8-character
     short form; fields not patched keep their stored values. Returns (rows, rejects).
     """
-    from relcat.operators.quality import check_patch_requests
-
     rel = flat(releases)
     checked = check_patch_requests(requests, rel)
     valid = requests.join(checked.where("valid").select("request_seq"), "request_seq", "left_semi")
@@ -159,3 +159,113 @@ def diff_fields(old: DataFrame, new: DataFrame) -> DataFrame:
     removed = upd.select("product", "name", F.explode(F.array_except(of, nf)).alias("old")).select(
         "product", "name", F.lit("flavors-").alias("path"), "old", F.lit(None).cast("string").alias("new"))
     return scalar.unionByName(added).unionByName(removed)
+
+
+# Reference SQL (DuckDB, tables as views) for the keyed changes above.
+
+
+# Reference SQL (DuckDB, tables as views) for the keyed changes above.
+_TYPE_RANK_SQL = ("CASE type WHEN 'next' THEN 0 WHEN 'major' THEN 1 WHEN 'minor' THEN 2 WHEN 'nightly' THEN 3 "
+                  "WHEN 'dev' THEN 4 ELSE 5 END")
+
+UNION_CATALOGS_SQL = f"""
+SELECT product, 'stored' AS source, name, type, version.major AS major, version.minor AS minor, version.patch AS patch
+FROM releases
+UNION ALL
+SELECT product, 'file', name, type, major, minor, patch FROM ({READ_JSON_CATALOG_SQL})
+"""
+
+UPSERT_RELEASES_SQL = f"""
+WITH s AS (
+  SELECT product, name, type, 0 AS s, {_TYPE_RANK_SQL} AS r, '' AS p, seq AS q, 'stored' AS source,
+         CAST(NULL AS VARCHAR) AS src_path FROM releases
+  UNION ALL
+  SELECT product, name, type, 1, 0, path, seq, 'file', path FROM ({READ_JSON_CATALOG_SQL})),
+g AS (SELECT product, name, min((s, r, p, q)) AS first,
+             arg_max((source, src_path, q, type), (s, r, p, q)) AS w
+      FROM s WHERE name IS NOT NULL GROUP BY ALL)
+SELECT product, name, row_number() OVER (PARTITION BY product ORDER BY first, name) - 1 AS pos,
+       w[1] AS source, w[2] AS src_path, w[3] AS src_seq, w[4] AS type
+FROM g
+"""
+
+DELETE_RELEASES_SQL = f"""
+WITH n AS (SELECT DISTINCT product, name FROM releases),
+v AS (SELECT DISTINCT d.product, d.name FROM delete_requests d JOIN n ON d.product = n.product AND d.name = n.name
+      WHERE ({SPLIT_NAME_SQL.format('d.name')}) IS NULL)
+SELECT r.product, r.seq, r.name, r.type FROM releases r
+WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.product = r.product AND v.name = r.name)
+"""
+
+REQUEST_TIME_SQL = r"""CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime({0}, '%Y-%m-%d')
+  WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
+  THEN try_strptime({0}, '%Y-%m-%dT%H:%M:%S') END"""
+
+
+def _patched_pair_sql(p: str) -> str:
+    ts = REQUEST_TIME_SQL.format(f"l.{p}")
+    return (f"CASE WHEN l.{p} IS NOT NULL THEN strftime({ts}, '%Y-%m-%d') ELSE r.lifecycle.{p}.isodate END "
+            f"AS {p}_isodate, CASE WHEN l.{p} IS NOT NULL THEN CAST(epoch({ts}) AS BIGINT) "
+            f"ELSE r.lifecycle.{p}.\"timestamp\" END AS {p}_ts")
+
+
+PATCH_RELEASES_SQL = f"""
+WITH ok AS (SELECT request_seq FROM ({CHECK_PATCH_REQUESTS_SQL}) WHERE valid),
+q AS (SELECT p.* FROM patch_requests p JOIN ok USING (request_seq)),
+l AS (SELECT product, name,
+        arg_max(released, request_seq) FILTER (WHERE released IS NOT NULL) AS released,
+        arg_max(extended, request_seq) FILTER (WHERE extended IS NOT NULL) AS extended,
+        arg_max(eol, request_seq) FILTER (WHERE eol IS NOT NULL) AS eol,
+        arg_max("commit", request_seq) FILTER (WHERE "commit" IS NOT NULL) AS "commit"
+      FROM q GROUP BY ALL)
+SELECT r.product, r.seq, r.name, {", ".join(_patched_pair_sql(p) for p in PAIRS)},
+  COALESCE(l."commit", r.git."commit") AS "commit",
+  CASE WHEN l."commit" IS NOT NULL THEN left(l."commit", 8) ELSE r.git.commit_short END AS commit_short
+FROM releases r LEFT JOIN l ON r.product = l.product AND r.name = l.name
+"""
+
+_DIFF_COLS = [("type", "type", "type"), ("major", "version.major", "version.major"),
+              ("minor", "version.minor", "version.minor"), ("patch", "version.patch", "version.patch")]
+_DIFF_COLS += [(f"{p}_isodate", f"lifecycle.{p}.isodate", f"lifecycle.{p}.isodate") for p in PAIRS]
+_DIFF_COLS += [(f"{p}_ts", f'lifecycle.{p}."timestamp"', f"lifecycle.{p}.timestamp") for p in PAIRS]
+_DIFF_COLS += [("commit", 'git."commit"', "git.commit"), ("commit_short", "git.commit_short", "git.commit_short"),
+               ("github_release", "github.release", "github.release"),
+               ("source_repo", "attributes.source_repo", "attributes.source_repo")]
+
+DIFF_PAIRS_SQL = f"""
+WITH fr AS ({READ_JSON_CATALOG_SQL}),
+scope AS (SELECT DISTINCT product, type FROM fr),
+o AS (SELECT product, name, arg_max(({", ".join(f"{e}" for _, e, _ in _DIFF_COLS)}, flavors), seq) AS v
+      FROM releases r WHERE name IS NOT NULL AND EXISTS (SELECT 1 FROM scope WHERE scope.product = r.product
+                                                         AND scope.type = r.type) GROUP BY ALL),
+n AS (SELECT product, name, arg_max(({", ".join(c if c != "commit" else '"commit"' for c, _, _ in _DIFF_COLS)}, flavors),
+                                    (path, seq)) AS v
+      FROM fr WHERE name IS NOT NULL GROUP BY ALL)
+SELECT COALESCE(o.product, n.product) AS product, COALESCE(o.name, n.name) AS name, o.v AS ov, n.v AS nv
+FROM o FULL OUTER JOIN n ON o.product = n.product AND o.name = n.name
+"""
+
+_N = len(_DIFF_COLS) + 1
+
+
+def _flavor_set_sql(v: str) -> str:
+    return f"list_sort(list_distinct(COALESCE({v}[{_N}], CAST([] AS VARCHAR[]))))"
+
+
+_SAME_SQL = " AND ".join(f"ov[{i + 1}] IS NOT DISTINCT FROM nv[{i + 1}]" for i in range(len(_DIFF_COLS)))
+
+DIFF_KEYS_SQL = f"""
+SELECT product, name, CASE WHEN ov IS NULL THEN 'created' WHEN nv IS NULL THEN 'deleted'
+  WHEN {_SAME_SQL} AND {_flavor_set_sql('ov')} = {_flavor_set_sql('nv')} THEN 'unchanged' ELSE 'updated' END AS change
+FROM ({DIFF_PAIRS_SQL})
+"""
+
+DIFF_FIELDS_SQL = f"""
+WITH u AS (SELECT * FROM ({DIFF_KEYS_SQL}) JOIN ({DIFF_PAIRS_SQL}) USING (product, name) WHERE change = 'updated')
+""" + " UNION ALL ".join(
+    [f"SELECT product, name, '{path}' AS path, CAST(ov[{i + 1}] AS VARCHAR) AS old, CAST(nv[{i + 1}] AS VARCHAR) AS new "
+     f"FROM u WHERE ov[{i + 1}] IS DISTINCT FROM nv[{i + 1}]" for i, (_, _, path) in enumerate(_DIFF_COLS)]
+    + [f"SELECT product, name, 'flavors+', NULL, unnest(list_filter({_flavor_set_sql('nv')}, "
+       f"lambda x: NOT list_contains({_flavor_set_sql('ov')}, x))) FROM u",
+       f"SELECT product, name, 'flavors-', unnest(list_filter({_flavor_set_sql('ov')}, "
+       f"lambda x: NOT list_contains({_flavor_set_sql('nv')}, x))), NULL FROM u"])

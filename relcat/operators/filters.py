@@ -87,3 +87,37 @@ def is_backfill_candidate(version: str | None = None) -> Column:
 
 def backfill_candidates(releases: DataFrame, version: str | None = None) -> DataFrame:
     return flat(releases).where(is_backfill_candidate(version))
+
+
+# Reference SQL (DuckDB, tables as views) stating the default results of the filters above.
+_EOL = 'lifecycle.eol."timestamp"'
+
+FILTER_TYPE_SQL = "SELECT product, seq, name, type FROM releases WHERE type IN ('major', 'minor')"
+
+FILTER_VERSION_SQL = """
+SELECT product, seq, name, type, version.major AS major, version.minor AS minor, version.patch AS patch
+FROM releases WHERE version.major = 2017 AND COALESCE(version.minor, 0) = 0
+"""
+
+FILTER_ACTIVE_SQL = f"""
+SELECT product, seq, name, type, {_EOL} AS eol_ts FROM releases
+WHERE {_EOL} IS NOT NULL AND {_EOL} <> 0 AND {_EOL} > 1767225600
+"""
+
+FILTER_ARCHIVED_SQL = f"""
+SELECT product, seq, name, type, {_EOL} AS eol_ts FROM releases
+WHERE {_EOL} IS NOT NULL AND {_EOL} <> 0 AND {_EOL} < 1767225600
+"""
+
+SUPPORT_STATUS_SQL = f"""
+SELECT product, seq, name, type,
+       CASE WHEN {_EOL} <> 0 AND {_EOL} > 1767225600 THEN 'active'
+            WHEN {_EOL} <> 0 AND {_EOL} < 1767225600 THEN 'archived'
+            ELSE 'unknown' END AS status
+FROM releases
+"""
+
+BACKFILL_CANDIDATES_SQL = """
+SELECT product, seq, name, type FROM releases
+WHERE type IN ('minor', 'nightly', 'dev') AND git."commit" IS NOT NULL AND git."commit" <> ''
+"""

@@ -31,7 +31,7 @@ def chain_minor_eol(releases: DataFrame) -> DataFrame:
     """
     minors = flat(releases).where(F.col("type") == "minor").distinct()
     keyed = minors.where(F.col("major").isNotNull())
-    chained = with_successor(keyed, ["product", "major"], V.chain_keys("minor", "patch", "seq"),
+    chained = with_successor(keyed, ["product", "major"], V.chain_keys("minor", "patch", "seq") + [F.col("name")],
                              ["released_isodate", "released_ts"])
     chained = chained.join(parent_majors(releases), ["product", "major"], "left")
     has_next = F.col("next_exists")
@@ -97,3 +97,72 @@ def default_major_lifecycle(releases: DataFrame) -> DataFrame:
         out[f"{p}_ts"] = F.when(missing, default).otherwise(F.col(f"{p}_ts"))
         out[f"{p}_isodate"] = F.when(missing, D.iso_day(default)).otherwise(F.col(f"{p}_isodate"))
     return df.withColumns(out)
+
+
+# Reference SQL (DuckDB, tables as views) for the chaining and completion above.
+MAJOR_EOL_SQL = """SELECT product, version.major AS major,
+       min_by(lifecycle.eol.isodate, (seq, lifecycle.eol.isodate, lifecycle.eol."timestamp")) AS m_iso,
+       min_by(lifecycle.eol."timestamp", (seq, lifecycle.eol.isodate, lifecycle.eol."timestamp")) AS m_ts
+FROM releases WHERE type = 'major' AND version.major IS NOT NULL GROUP BY ALL"""
+
+CHAIN_MINOR_EOL_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM releases WHERE type = 'minor'),
+k AS (SELECT *, lead(lifecycle.released) OVER w AS nxt, lead(1) OVER w AS has_next FROM m
+      WINDOW w AS (PARTITION BY product, version.major
+                   ORDER BY COALESCE(version.minor, -1), COALESCE(version.patch, -1), seq, name)),
+p AS ({MAJOR_EOL_SQL})
+SELECT k.product, k.seq, k.name, k.version.major AS major,
+  CASE WHEN k.version.major IS NULL THEN k.lifecycle.eol.isodate WHEN has_next = 1 THEN nxt.isodate
+       WHEN p.major IS NOT NULL THEN p.m_iso ELSE k.lifecycle.eol.isodate END AS eol_isodate,
+  CASE WHEN k.version.major IS NULL THEN k.lifecycle.eol."timestamp" WHEN has_next = 1 THEN nxt."timestamp"
+       WHEN p.major IS NOT NULL THEN p.m_ts ELSE k.lifecycle.eol."timestamp" END AS eol_ts
+FROM k LEFT JOIN p ON k.product = p.product AND k.version.major = p.major
+"""
+
+INHERIT_MAJOR_EOL_SQL = f"""
+WITH l AS (SELECT * FROM (
+  SELECT product, version.major AS major, name, seq, lifecycle.eol AS eol,
+         row_number() OVER (PARTITION BY product, version.major
+                            ORDER BY COALESCE(version.minor, -1) DESC, COALESCE(version.patch, -1) DESC, seq DESC,
+                                     name DESC) AS rn
+  FROM releases WHERE type = 'minor' AND version.major IS NOT NULL) WHERE rn = 1),
+p AS ({MAJOR_EOL_SQL})
+SELECT l.product, l.major, l.name, l.seq,
+  CASE WHEN p.major IS NOT NULL THEN p.m_iso ELSE l.eol.isodate END AS eol_isodate,
+  CASE WHEN p.major IS NOT NULL THEN p.m_ts ELSE l.eol."timestamp" END AS eol_ts,
+  p.major IS NOT NULL AS inherited
+FROM l LEFT JOIN p ON l.product = p.product AND l.major = p.major
+"""
+
+_PARSE_ISO = """CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime({0}, '%Y-%m-%d')
+  WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}Z')
+  THEN try_strptime({0}, '%Y-%m-%dT%H:%M:%SZ') END"""
+
+
+def _complete_sql(p: str) -> str:
+    iso, ts = f"lifecycle.{p}.isodate", f'lifecycle.{p}."timestamp"'
+    parsed = f"epoch({_PARSE_ISO.format(iso)})"
+    iso_missing, ts_missing = f"COALESCE({iso}, '') = ''", f"COALESCE({ts}, 0) = 0"
+    return (f"CASE WHEN {iso_missing} AND NOT {ts_missing} THEN strftime(make_timestamp({ts} * 1000000), '%Y-%m-%d') "
+            f"ELSE {iso} END AS {p}_isodate, "
+            f"CASE WHEN {ts_missing} AND NOT {iso_missing} AND {parsed} IS NOT NULL THEN CAST({parsed} AS BIGINT) "
+            f"ELSE {ts} END AS {p}_ts")
+
+
+COMPLETE_LIFECYCLE_SQL = (
+    "SELECT product, seq, name, " + ", ".join(_complete_sql(p) for p in PAIRS) + " FROM releases")
+
+DEFAULT_MAJOR_LIFECYCLE_SQL = """
+WITH m AS (SELECT product, seq, name, lifecycle.released."timestamp" AS rts, lifecycle.extended AS x, lifecycle.eol AS e
+           FROM releases WHERE type = 'major' AND lifecycle.released."timestamp" IS NOT NULL),
+d AS (SELECT *, CAST(epoch(make_timestamp(rts * 1000000) + INTERVAL 6 MONTH) AS BIGINT) AS x6,
+                CAST(epoch(make_timestamp(rts * 1000000) + INTERVAL 9 MONTH) AS BIGINT) AS e9 FROM m)
+SELECT product, seq, name,
+  CASE WHEN x."timestamp" IS NULL THEN strftime(make_timestamp(x6 * 1000000), '%Y-%m-%d') ELSE x.isodate END
+    AS extended_isodate,
+  COALESCE(x."timestamp", x6) AS extended_ts,
+  CASE WHEN e."timestamp" IS NULL THEN strftime(make_timestamp(e9 * 1000000), '%Y-%m-%d') ELSE e.isodate END
+    AS eol_isodate,
+  COALESCE(e."timestamp", e9) AS eol_ts
+FROM d
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from relcat import config as C
 from relcat.functions import dates as D
 from relcat.operators.catalog import flat
-from relcat.operators.reports import flat_version_string
+from relcat.operators.reports import VERSION_STRING_SQL, flat_version_string
+from relcat.sources.artifacts import LIST_ARTIFACTS_SQL
 
 TAG_RE = r"^[0-9]+(\.[0-9]+){0,2}$"
 
@@ -133,3 +134,62 @@ def refresh_flavors(releases: DataFrame, declared: DataFrame, listing: DataFrame
     new = F.when(F.size("found") > 0, F.col("found")).otherwise(F.col("flavors"))
     same = F.coalesce(new == F.col("flavors"), F.col("flavors").isNull() & new.isNull())
     return found.withColumn("new_flavors", new).withColumn("changed", ~same)
+
+
+# Reference SQL (DuckDB, tables as views) for the lookups above.
+EXTRACT_TAG_VERSIONS_SQL = r"""
+SELECT DISTINCT product, tag_name, "commit",
+  CASE WHEN len(string_split(tag_name, '.')) = 1 THEN 'major' ELSE 'minor' END AS kind,
+  TRY_CAST(string_split(tag_name, '.')[1] AS BIGINT) AS major,
+  TRY_CAST(string_split(tag_name, '.')[2] AS BIGINT) AS minor,
+  TRY_CAST(string_split(tag_name, '.')[3] AS BIGINT) AS patch
+FROM tags WHERE regexp_full_match(tag_name, '[0-9]+(\.[0-9]+){0,2}')
+"""
+
+RESOLVE_TAG_COMMITS_SQL = """
+WITH p AS (SELECT DISTINCT product, tag_name FROM published),
+t AS (SELECT product, tag_name, count(DISTINCT "commit") AS n, min("commit") AS c FROM tags GROUP BY ALL)
+SELECT p.product, p.tag_name, CASE WHEN n = 1 THEN c END AS "commit", CASE WHEN n = 1 THEN left(c, 8) END AS commit_short,
+       COALESCE(n = 1, false) AS found
+FROM p LEFT JOIN t USING (product, tag_name)
+"""
+
+COMMIT_AS_OF_SQL = """
+WITH n AS (SELECT product, seq, name,
+  CASE WHEN regexp_full_match(lifecycle.released.isodate, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+       THEN CAST(try_strptime(lifecycle.released.isodate, '%Y-%m-%d') AS DATE) END AS d
+  FROM releases WHERE type = 'nightly'),
+c AS (SELECT product, committed_at, "commit" FROM commits WHERE branch = 'main'),
+q AS (SELECT product, seq, name, CAST(d AS TIMESTAMP) + INTERVAL 6 HOUR AS cutoff FROM n)
+SELECT *, "commit" IS NOT NULL AS found FROM (
+  SELECT q.product, q.seq, q.name, q.cutoff,
+    (SELECT c."commit" FROM c WHERE c.product = q.product AND c.committed_at <= CAST(q.cutoff AS TIMESTAMPTZ)
+     ORDER BY c.committed_at DESC, c."commit" DESC LIMIT 1) AS "commit"
+  FROM q)
+"""
+
+ATTACH_FLAVORS_SQL = f"""
+WITH b AS (SELECT row_number() OVER () AS rid, product, seq, name, git."commit" AS c, git.commit_short AS cs,
+                  {VERSION_STRING_SQL} AS vs, flavors
+           FROM releases WHERE type IN ('minor', 'nightly', 'dev')),
+d AS (SELECT product, "commit" AS c, list_sort(list(DISTINCT flavor)) AS fl FROM declared_flavors GROUP BY ALL),
+l AS ({LIST_ARTIFACTS_SQL}),
+s AS (SELECT product, version_string AS vs, commit_short AS cs, list_sort(list(DISTINCT flavor)) AS fl FROM l GROUP BY ALL)
+SELECT b.rid, b.product, b.seq, b.name, b.flavors AS stored,
+  CASE WHEN len(d.fl) > 0 THEN d.fl WHEN len(s.fl) > 0 THEN s.fl ELSE CAST([] AS VARCHAR[]) END AS flavors,
+  CASE WHEN len(d.fl) > 0 THEN 'declared' WHEN len(s.fl) > 0 THEN 'artifacts' ELSE 'none' END AS source
+FROM b LEFT JOIN d ON b.product = d.product AND b.c = d.c
+LEFT JOIN s ON b.product = s.product AND b.vs = s.vs AND b.cs = s.cs
+"""
+
+ATTACH_FLAVORS_OUT_SQL = f"SELECT product, seq, name, flavors, source FROM ({ATTACH_FLAVORS_SQL})"
+
+REFRESH_FLAVORS_SQL = f"""
+WITH a AS ({ATTACH_FLAVORS_SQL}),
+r AS (SELECT rid, git."commit" AS c FROM (SELECT row_number() OVER () AS rid, * FROM releases
+      WHERE type IN ('minor', 'nightly', 'dev')))
+SELECT product, seq, name, CASE WHEN len(flavors) > 0 THEN flavors ELSE stored END AS flavors,
+  NOT COALESCE((CASE WHEN len(flavors) > 0 THEN flavors ELSE stored END) = stored,
+               stored IS NULL AND (CASE WHEN len(flavors) > 0 THEN flavors ELSE stored END) IS NULL) AS changed
+FROM a JOIN r USING (rid) WHERE c IS NOT NULL AND c <> ''
+"""

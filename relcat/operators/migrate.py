@@ -93,3 +93,25 @@ def migration_summary(migration: DataFrame) -> DataFrame:
         F.count_if("changed").alias("changed_rows"),
         F.count_distinct(changed_file).alias("files_changed"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the repairs above.
+_NEW_PATCH_SQL = """CASE WHEN version.major >= 2017 AND version.patch IS NULL THEN 0
+  WHEN version.major < 2017 AND version.patch IS NOT NULL THEN NULL ELSE version.patch END"""
+
+MIGRATE_VERSIONS_SQL = f"""
+WITH b AS (SELECT *, {_NEW_PATCH_SQL} AS np FROM releases
+           WHERE type IN ('minor', 'nightly', 'dev') AND version.major IS NOT NULL),
+n AS (SELECT *, type || '-' || version.major || '.' || COALESCE(version.minor, 0)
+                || CASE WHEN version.major >= 2017 THEN '.' || COALESCE(np, 0) ELSE '' END AS new_name FROM b)
+SELECT product, seq, name, new_name, CAST(np AS BIGINT) AS patch,
+  CAST((np IS DISTINCT FROM version.patch) AS INT) + CAST((new_name IS DISTINCT FROM name) AS INT) AS fixes
+FROM n
+"""
+
+BACKFILL_SOURCE_REPO_SQL = """
+WITH c AS (SELECT product, seq, name, attributes.source_repo AS stored,
+  COALESCE(version.major, 0) > 1592 OR (COALESCE(version.major, 0) = 1592 AND COALESCE(version.minor, 0) >= 4) AS flag
+  FROM releases WHERE type IN ('minor', 'nightly', 'dev') AND git."commit" IS NOT NULL AND git."commit" <> '')
+SELECT product, seq, name, flag AS source_repo, stored IS DISTINCT FROM flag AS changed FROM c
+"""

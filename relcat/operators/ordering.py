@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from relcat.functions import versions as V
 from relcat.functions.ranking import with_position
 from relcat.operators.catalog import flat
-from relcat.operators.reports import flat_version_string
+from relcat.operators.reports import VERSION_STRING_SQL, flat_version_string
 
 
 def flat_sort_keys():
@@ -50,3 +50,45 @@ def first_major_release(releases: DataFrame) -> DataFrame:
     best = F.min(F.struct("released_ts", "seq", "name", "released_isodate"))
     return (df.groupBy("product").agg(best.alias("b"))
             .select("product", "b.name", "b.seq", "b.released_ts", "b.released_isodate"))
+
+
+# Reference SQL (DuckDB, tables as views) for the orderings above.
+SORT_KEYS_SQL = """version.major IS NULL, COALESCE(version.major, 0), COALESCE(version.minor, -1),
+  CASE WHEN version.major >= 2017 THEN COALESCE(version.patch, -1) ELSE -1 END,
+  CASE type WHEN 'next' THEN 0 WHEN 'major' THEN 1 WHEN 'minor' THEN 2 WHEN 'nightly' THEN 3 WHEN 'dev' THEN 4
+            ELSE 5 END, seq, name"""
+
+LATEST_KEYS_SQL = """CASE WHEN type = 'next' THEN 0 WHEN version.major IS NULL THEN 2 ELSE 1 END,
+  COALESCE(version.major, 0) DESC, COALESCE(version.minor, 0) DESC,
+  CASE WHEN version.major >= 2017 THEN COALESCE(version.patch, 0) ELSE 0 END DESC,
+  CASE type WHEN 'next' THEN 0 WHEN 'major' THEN 1 WHEN 'minor' THEN 2 WHEN 'nightly' THEN 3 WHEN 'dev' THEN 4
+            ELSE 5 END, seq, name"""
+
+SORT_BY_VERSION_SQL = f"""
+SELECT product, row_number() OVER (PARTITION BY product ORDER BY {SORT_KEYS_SQL}) - 1 AS pos, seq, name, type
+FROM releases
+"""
+
+LATEST_RELEASE_SQL = f"""
+SELECT product, name, seq, type, version_string FROM (
+  SELECT product, name, seq, type, {VERSION_STRING_SQL} AS version_string,
+         row_number() OVER (PARTITION BY product ORDER BY {LATEST_KEYS_SQL}) AS rn
+  FROM releases) WHERE rn = 1
+"""
+
+LATEST_PER_MAJOR_SQL = """
+SELECT product, major, minor, patch, name FROM (
+  SELECT product, version.major AS major, version.minor AS minor, version.patch AS patch, name,
+         row_number() OVER (PARTITION BY product, version.major
+                            ORDER BY COALESCE(version.minor, -1) DESC, COALESCE(version.patch, -1) DESC, seq, name) AS rn
+  FROM releases WHERE type = 'minor' AND version.major IS NOT NULL) WHERE rn = 1
+"""
+
+FIRST_MAJOR_RELEASE_SQL = """
+SELECT product, name, seq, released_ts, released_isodate FROM (
+  SELECT product, name, seq, lifecycle.released."timestamp" AS released_ts,
+         lifecycle.released.isodate AS released_isodate,
+         row_number() OVER (PARTITION BY product ORDER BY lifecycle.released."timestamp", seq, name,
+                            lifecycle.released.isodate) AS rn
+  FROM releases WHERE type = 'major' AND lifecycle.released."timestamp" IS NOT NULL) WHERE rn = 1
+"""

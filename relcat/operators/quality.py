@@ -156,3 +156,132 @@ def catalog_health_summary(releases: DataFrame) -> DataFrame:
     v = validate_catalog(releases).select("product", F.concat(F.lit("violation:"), "field").alias("check"))
     a = lifecycle_anomalies(releases).select("product", F.concat(F.lit("anomaly:"), "finding").alias("check"))
     return v.unionByName(a).groupBy("product", "check").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference SQL (DuckDB, tables as views) for the checks above.
+SPLIT_NAME_SQL = r"""CASE
+  WHEN {0} = 'next' THEN NULL
+  WHEN {0} IS NULL OR strpos({0}, '-') = 0 THEN 'no_dash'
+  WHEN split_part({0}, '-', 1) NOT IN ('major', 'minor', 'nightly', 'dev') THEN 'unknown_type'
+  WHEN len(string_split(substr({0}, strpos({0}, '-') + 1), '.')) > 3 THEN 'too_many_parts'
+  WHEN NOT list_bool_and(list_transform(string_split(substr({0}, strpos({0}, '-') + 1), '.'),
+                                        lambda x: regexp_full_match(x, '[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL))
+  THEN 'not_integer' END"""
+
+SPLIT_RELEASE_NAMES_SQL = f"""
+WITH r AS (SELECT 'patch' AS source, request_seq, name FROM patch_requests
+           UNION ALL SELECT 'delete', request_seq, name FROM delete_requests),
+p AS (SELECT *, {SPLIT_NAME_SQL.format('name')} AS reason,
+             string_split(substr(name, strpos(name, '-') + 1), '.') AS parts FROM r)
+SELECT source, request_seq, name,
+  CASE WHEN name = 'next' THEN 'next' WHEN reason IS NULL THEN split_part(name, '-', 1) END AS type,
+  CASE WHEN reason IS NULL AND name <> 'next' THEN CAST(parts[1] AS BIGINT) END AS major,
+  CASE WHEN reason IS NULL AND name <> 'next' THEN TRY_CAST(parts[2] AS BIGINT) END AS minor,
+  CASE WHEN reason IS NULL AND name <> 'next' THEN TRY_CAST(parts[3] AS BIGINT) END AS patch,
+  reason
+FROM p
+"""
+
+_DATE_OK_SQL = r"""({0} IS NULL OR
+  (regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') AND try_strptime({0}, '%Y-%m-%d') IS NOT NULL) OR
+  (regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
+   AND try_strptime({0}, '%Y-%m-%dT%H:%M:%S') IS NOT NULL))"""
+
+CHECK_CREATE_REQUESTS_SQL = rf"""
+WITH r AS (SELECT *, regexp_full_match(version, '[0-9]+(\.[0-9]+){{0,2}}') AS vok,
+                  len(string_split(version, '.')) AS n, TRY_CAST(split_part(version, '.', 1) AS BIGINT) AS m
+           FROM create_requests),
+c AS (SELECT request_seq, product, CASE
+  WHEN type IS NULL OR type NOT IN ('next', 'major', 'minor', 'nightly', 'dev') THEN 'unknown_type'
+  WHEN version IS NOT NULL AND type <> 'next' AND NOT COALESCE(CASE
+       WHEN type = 'major' THEN vok AND n = 1
+       ELSE vok AND m IS NOT NULL AND ((m < 2017 AND n = 2) OR (m >= 2017 AND n = 3)) END, false) THEN 'bad_version'
+  WHEN NOT ({_DATE_OK_SQL.format('released')} AND {_DATE_OK_SQL.format('extended')} AND {_DATE_OK_SQL.format('eol')})
+  THEN 'bad_date'
+  WHEN "commit" IS NOT NULL AND length("commit") <> 40 THEN 'bad_commit' END AS reason FROM r)
+SELECT request_seq, product, reason IS NULL AS valid, reason FROM c
+"""
+
+CHECK_PATCH_REQUESTS_SQL = f"""
+WITH n AS (SELECT DISTINCT product, name FROM releases),
+r AS (SELECT p.*, {SPLIT_NAME_SQL.format('p.name')} AS parse,
+             CASE WHEN p.name = 'next' THEN 'next' ELSE split_part(p.name, '-', 1) END AS t,
+             n.name IS NOT NULL AS known
+      FROM patch_requests p LEFT JOIN n ON p.product = n.product AND p.name = n.name),
+c AS (SELECT request_seq, product, CASE
+  WHEN parse IS NOT NULL THEN 'malformed_name'
+  WHEN NOT known THEN 'unknown_name'
+  WHEN "commit" IS NULL AND released IS NULL AND extended IS NULL AND eol IS NULL THEN 'no_fields'
+  WHEN (extended IS NOT NULL AND t NOT IN ('next', 'major')) OR (eol IS NOT NULL AND t NOT IN ('next', 'major', 'minor'))
+       OR ("commit" IS NOT NULL AND t NOT IN ('minor', 'nightly', 'dev')) THEN 'field_not_allowed'
+  WHEN NOT ({_DATE_OK_SQL.format('released')} AND {_DATE_OK_SQL.format('extended')} AND {_DATE_OK_SQL.format('eol')})
+  THEN 'bad_date'
+  WHEN "commit" IS NOT NULL AND length("commit") <> 40 THEN 'bad_commit' END AS reason FROM r)
+SELECT request_seq, product, reason IS NULL AS valid, reason FROM c
+"""
+
+
+def _rule_sql(cond: str, field: str) -> str:
+    return f"CASE WHEN COALESCE({cond}, false) THEN '{field}' END"
+
+
+_KNOWN = "type IN ('next', 'major', 'minor', 'nightly', 'dev')"
+_BUILD = "type IN ('minor', 'nightly', 'dev')"
+
+
+def _pair_missing_sql(p: str) -> str:
+    return f'(lifecycle.{p}.isodate IS NULL AND lifecycle.{p}."timestamp" IS NULL)'
+
+
+VALIDATE_CATALOG_SQL = f"""
+WITH r AS (SELECT *, count(*) OVER (PARTITION BY product, name) AS cnt FROM releases),
+v AS (SELECT product, seq, name, list_distinct(list_filter([
+  {_rule_sql(f"{_KNOWN} AND name IS NULL", "name")},
+  {_rule_sql(f"NOT ({_KNOWN})", "type")},
+  {_rule_sql(f"{_KNOWN} AND {_pair_missing_sql('released')}", "lifecycle.released")},
+  {_rule_sql("type = 'major' AND version.major IS NULL", "version.major")},
+  {_rule_sql(f"type IN ('major', 'next') AND {_pair_missing_sql('extended')}", "lifecycle.extended")},
+  {_rule_sql(f"type IN ('major', 'next', 'minor') AND {_pair_missing_sql('eol')}", "lifecycle.eol")},
+  {_rule_sql(f"{_BUILD} AND version.minor IS NULL", "version.minor")},
+  {_rule_sql(f"{_BUILD} AND version.major >= 2017 AND version.patch IS NULL", "version.patch")},
+  {_rule_sql(f"{_BUILD} AND NOT COALESCE(regexp_full_match(git.\"commit\", '[0-9a-f]{{40}}'), false)", "git.commit")},
+  {_rule_sql(f"{_BUILD} AND NOT COALESCE(regexp_full_match(git.commit_short, '[0-9a-f]{{7,8}}'), false)",
+             "git.commit_short")},
+  {_rule_sql("type = 'minor' AND github.release IS NULL", "github.release")},
+  {_rule_sql("name IS NOT NULL AND cnt > 1", "name")}
+  ], lambda x: x IS NOT NULL)) AS fields FROM r)
+SELECT product, seq, name, unnest(fields) AS field FROM v
+"""
+
+DUPLICATE_RELEASE_KEYS_SQL = """
+SELECT product, name, count(*) AS rows,
+  count(DISTINCT (type, version, lifecycle, git, github, flavors, attributes)) AS variants
+FROM releases GROUP BY ALL HAVING count(*) > 1
+"""
+
+_DAY_SQL = r"""CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN CAST(try_strptime({0}, '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}Z')
+  THEN CAST(try_strptime({0}, '%Y-%m-%dT%H:%M:%SZ') AS DATE) END"""
+
+
+def _mismatch_sql(p: str) -> str:
+    iso, ts = f"lifecycle.{p}.isodate", f'lifecycle.{p}."timestamp"'
+    utc = f"make_timestamp({ts} * 1000000)"
+    return (f"SELECT product, seq, name, 'pair_mismatch' AS finding, '{p}' AS pair FROM releases "
+            f"WHERE {iso} IS NOT NULL AND {ts} IS NOT NULL AND {ts} <> 0 AND "
+            f"COALESCE({_DAY_SQL.format(iso)} <> CAST({utc} AS DATE), {iso} <> strftime({utc}, '%Y-%m-%d'))")
+
+
+LIFECYCLE_ANOMALIES_SQL = " UNION ALL ".join(
+    [_mismatch_sql(p) for p in PAIRS]
+    + [f"SELECT product, seq, name, '{p}_before_released', NULL FROM releases WHERE "
+       f"{_DAY_SQL.format(f'lifecycle.{p}.isodate')} < {_DAY_SQL.format('lifecycle.released.isodate')}"
+       for p in ("extended", "eol")]
+    + [f"SELECT product, seq, name, 'zero_timestamp', '{p}' FROM releases WHERE lifecycle.{p}.\"timestamp\" = 0"
+       for p in PAIRS])
+
+CATALOG_HEALTH_SUMMARY_SQL = f"""
+SELECT product, "check", count(*) AS rows FROM (
+  SELECT product, 'violation:' || field AS "check" FROM ({VALIDATE_CATALOG_SQL})
+  UNION ALL SELECT product, 'anomaly:' || finding FROM ({LIFECYCLE_ANOMALIES_SQL})) GROUP BY ALL
+"""

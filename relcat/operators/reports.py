@@ -139,3 +139,88 @@ def lifecycle_timeline(releases: DataFrame) -> DataFrame:
                     F.inline(F.array_compact(steps)))
     return out.select("product", "seq", "name", "section", F.col("step").cast("int").alias("step"),
                       "label", "kind", "start", "months")
+
+
+# Reference SQL (DuckDB, tables as views) for the projections above.
+VERSION_STRING_SQL = """CASE WHEN type = 'next' THEN 'next'
+     WHEN version.major IS NULL THEN NULL
+     WHEN type = 'major' THEN CAST(version.major AS VARCHAR)
+     ELSE CAST(version.major AS VARCHAR) || '.' || CAST(COALESCE(version.minor, 0) AS VARCHAR)
+          || CASE WHEN version.major >= 2017 THEN '.' || CAST(COALESCE(version.patch, 0) AS VARCHAR) ELSE '' END
+END"""
+
+DERIVE_IDENTIFIERS_SQL = f"""
+WITH r AS (SELECT *, {VERSION_STRING_SQL} AS vs FROM releases),
+c AS (SELECT *, CASE WHEN type = 'next' THEN 'next' ELSE type || '-' || vs END AS canon FROM r)
+SELECT product, seq, name, type, vs AS version_string, canon AS canonical_name,
+       'registry.example.net/os:' || vs AS oci,
+       'https://code.example.net/' || product || '/releases/tag/' || vs AS page_url,
+       CASE WHEN canon IS NULL THEN NULL ELSE COALESCE(name = canon, false) END AS name_matches
+FROM c
+"""
+
+REPORT_FIELDS_SQL = f"""
+WITH r AS (SELECT *, {VERSION_STRING_SQL} AS vs FROM releases)
+SELECT product, seq,
+  COALESCE(name, 'N/A') AS "Name", COALESCE(vs, 'N/A') AS "Version", COALESCE(type, 'N/A') AS "Type",
+  COALESCE(git."commit", 'N/A') AS "GitCommit", COALESCE(git.commit_short, 'N/A') AS "GitCommitShort",
+  COALESCE(lifecycle.released.isodate, 'N/A') AS "ReleaseDate",
+  CASE WHEN COALESCE(lifecycle.released."timestamp", 0) = 0 THEN 'N/A'
+       ELSE strftime(make_timestamp(lifecycle.released."timestamp" * 1000000), '%H:%M:%S') END AS "ReleaseTime",
+  CASE WHEN COALESCE(lifecycle.extended.isodate, '') = '' THEN 'N/A' ELSE lifecycle.extended.isodate END
+    AS "ExtendedMaintenance",
+  CASE WHEN COALESCE(lifecycle.eol.isodate, '') = '' THEN 'N/A' ELSE lifecycle.eol.isodate END AS "EndOfMaintenance",
+  CASE WHEN flavors IS NULL OR len(flavors) = 0 THEN 'N/A' ELSE array_to_string(flavors, ',') END AS "Flavors",
+  COALESCE('registry.example.net/os:' || vs, 'N/A') AS "OCI",
+  CASE WHEN attributes.source_repo IS NULL THEN 'N/A' WHEN attributes.source_repo THEN 'True' ELSE 'False' END
+    AS "AttributesSourceRepo"
+FROM r
+"""
+
+FLAVOR_URLS_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, *, {VERSION_STRING_SQL} AS vs FROM releases),
+f AS (SELECT DISTINCT rid, product, seq, name, vs, git.commit_short AS cs, flavor
+      FROM (SELECT rid, product, seq, name, vs, git, unnest(flavors) AS flavor FROM r) WHERE flavor IS NOT NULL),
+g AS (SELECT *, split_part(flavor, '-', 1) AS platform,
+             flavor || '-' || vs || '-' || COALESCE(cs, '') AS stem FROM f)
+SELECT product, seq, name, flavor,
+  row_number() OVER (PARTITION BY rid ORDER BY CASE WHEN platform IN ('container', 'bare') THEN 1 ELSE 0 END,
+                     flavor) - 1 AS pos,
+  CASE WHEN platform NOT IN ('container', 'bare')
+       THEN 'https://artifacts.example.net/objects/' || stem || '/' || stem || '.manifest' END AS metadata,
+  CASE WHEN platform NOT IN ('container', 'bare')
+       THEN 'https://artifacts.example.net/objects/' || stem || '/' || stem || '.' ||
+            CASE WHEN platform IN ('ali', 'openstack', 'openstackbaremetal', 'lima') THEN 'qcow2'
+                 WHEN platform = 'azure' THEN 'vhd' WHEN platform IN ('gcp', 'gdch') THEN 'gcpimage.tar.gz'
+                 WHEN platform = 'vmware' THEN 'ova' ELSE 'raw' END END AS image,
+  CASE WHEN platform = 'container' THEN 'registry.example.net/os:' || vs
+       WHEN platform = 'bare' THEN 'registry.example.net/os/' ||
+            CASE WHEN strpos(flavor, '-') > 0 THEN regexp_replace(flavor, '-[^-]*$', '') ELSE '' END || ':' || vs
+  END AS oci
+FROM g
+"""
+
+_ISO_DAY = """CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN CAST(try_strptime({0}, '%Y-%m-%d') AS DATE)
+      WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}Z')
+      THEN CAST(try_strptime({0}, '%Y-%m-%dT%H:%M:%SZ') AS DATE) END"""
+
+LIFECYCLE_TIMELINE_SQL = f"""
+WITH r AS (SELECT product, seq, name, {VERSION_STRING_SQL} AS section,
+                  NULLIF(lifecycle.released.isodate, '') AS rel, NULLIF(lifecycle.extended.isodate, '') AS ext,
+                  NULLIF(lifecycle.eol.isodate, '') AS eol
+           FROM releases WHERE type IN ('major', 'minor', 'next')),
+d AS (SELECT *, {_ISO_DAY.format('rel')} AS rd, {_ISO_DAY.format('ext')} AS xd, {_ISO_DAY.format('eol')} AS ed FROM r)
+SELECT product, seq, name, section, 1 AS step, 'Release' AS label, 'milestone' AS kind, rel AS start, 0 AS months
+FROM d WHERE rel IS NOT NULL
+UNION ALL
+SELECT product, seq, name, section, 2, 'Standard maintenance', 'task', rel,
+       CAST(round_even(datediff('day', rd, xd) / 30.44, 0) AS BIGINT) FROM d WHERE rel IS NOT NULL AND ext IS NOT NULL
+UNION ALL
+SELECT product, seq, name, section, 3, 'Extended maintenance', 'milestone', ext, 0 FROM d
+WHERE ext IS NOT NULL AND eol IS NOT NULL
+UNION ALL
+SELECT product, seq, name, section, 4, 'Extended maintenance', 'task', ext,
+       CAST(round_even(datediff('day', xd, ed) / 30.44, 0) AS BIGINT) FROM d WHERE ext IS NOT NULL AND eol IS NOT NULL
+UNION ALL
+SELECT product, seq, name, section, 5, 'End of maintenance', 'milestone', eol, 0 FROM d WHERE eol IS NOT NULL
+"""

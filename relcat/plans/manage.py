@@ -14,7 +14,8 @@ from relcat.operators.catalog import FLAT_COLUMNS, flat, nested
 from relcat.operators.changes import delete_releases, diff_keys, patch_releases, upsert_releases
 from relcat.operators.generate import create_releases
 from relcat.operators.lifecycle import chain_minor_eol, complete_lifecycle
-from relcat.operators.quality import check_create_requests, validate_catalog
+from relcat.operators.changes import REQUEST_TIME_SQL
+from relcat.operators.quality import CHECK_PATCH_REQUESTS_SQL, SPLIT_NAME_SQL, check_create_requests, validate_catalog
 from relcat.sources.snapshots import write_snapshot
 
 LIFECYCLE_COLUMNS = ("released_isodate", "released_ts", "extended_isodate", "extended_ts", "eol_isodate", "eol_ts")
@@ -113,3 +114,81 @@ def request_batch_outcome(creates: DataFrame, patches: DataFrame, deletes: DataF
     out = c.unionByName(p).unionByName(d)
     return out.select("kind", "request_seq", "product",
                       F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("outcome"), "reason")
+
+
+# Reference SQL (DuckDB, tables as views) for the delete and patch modes.
+def _complete_flat_sql(p: str) -> str:
+    iso, ts = f"{p}_isodate", f"{p}_ts"
+    parsed = (f"epoch(CASE WHEN regexp_full_match({iso}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+              f"THEN try_strptime({iso}, '%Y-%m-%d') WHEN regexp_full_match({iso}, "
+              f"'[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}Z') "
+              f"THEN try_strptime({iso}, '%Y-%m-%dT%H:%M:%SZ') END)")
+    im, tm = f"COALESCE({iso}, '') = ''", f"COALESCE({ts}, 0) = 0"
+    return (f"CASE WHEN {im} AND NOT {tm} THEN strftime(make_timestamp({ts} * 1000000), '%Y-%m-%d') ELSE {iso} END "
+            f"AS {iso}, CASE WHEN {tm} AND NOT {im} AND {parsed} IS NOT NULL THEN CAST({parsed} AS BIGINT) "
+            f"ELSE {ts} END AS {ts}")
+
+
+def _rechain_sql(src: str, extra: str = "") -> str:
+    """Rows of relation ``src`` (flat columns) with minors chained and pairs completed."""
+    return f"""
+WITH m AS (SELECT * FROM {src} WHERE type = 'minor'),
+k AS (SELECT *, lead(released_isodate) OVER w AS n_iso, lead(released_ts) OVER w AS n_ts, lead(1) OVER w AS has_next
+      FROM m WINDOW w AS (PARTITION BY product, major ORDER BY COALESCE(minor, -1), COALESCE(patch, -1), seq, name)),
+p AS (SELECT product, major, min_by(eol_isodate, (seq, eol_isodate, eol_ts)) AS m_iso,
+             min_by(eol_ts, (seq, eol_isodate, eol_ts)) AS m_ts
+      FROM {src} WHERE type = 'major' AND major IS NOT NULL GROUP BY ALL),
+c AS (SELECT k.* REPLACE (
+        CASE WHEN k.major IS NULL THEN eol_isodate WHEN has_next = 1 THEN n_iso
+             WHEN p.major IS NOT NULL THEN m_iso ELSE eol_isodate END AS eol_isodate,
+        CASE WHEN k.major IS NULL THEN eol_ts WHEN has_next = 1 THEN n_ts
+             WHEN p.major IS NOT NULL THEN m_ts ELSE eol_ts END AS eol_ts)
+      FROM k LEFT JOIN p ON k.product = p.product AND k.major = p.major),
+a AS (SELECT product, seq, name, type, released_isodate, released_ts, extended_isodate, extended_ts, eol_isodate, eol_ts
+             {extra} FROM c
+      UNION ALL SELECT product, seq, name, type, released_isodate, released_ts, extended_isodate, extended_ts,
+             eol_isodate, eol_ts {extra} FROM {src} WHERE type <> 'minor')
+SELECT product, seq, name, type, {", ".join(_complete_flat_sql(p) for p in ("released", "extended", "eol"))} {extra}
+FROM a"""
+
+
+_FLAT_SQL = """SELECT DISTINCT product, seq, name, type, version.major AS major, version.minor AS minor,
+  version.patch AS patch, lifecycle.released.isodate AS released_isodate, lifecycle.released."timestamp" AS released_ts,
+  lifecycle.extended.isodate AS extended_isodate, lifecycle.extended."timestamp" AS extended_ts,
+  lifecycle.eol.isodate AS eol_isodate, lifecycle.eol."timestamp" AS eol_ts, git."commit" AS "commit",
+  git.commit_short AS commit_short, github.release AS github_release, flavors, attributes.source_repo AS source_repo
+FROM releases"""
+
+MANAGE_DELETES_SQL = f"""
+WITH base AS ({_FLAT_SQL}),
+v AS (SELECT DISTINCT d.product, d.name FROM delete_requests d JOIN (SELECT DISTINCT product, name FROM base) n
+      ON d.product = n.product AND d.name = n.name WHERE ({SPLIT_NAME_SQL.format('d.name')}) IS NULL),
+kept AS (SELECT * FROM base b WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.product = b.product AND v.name = b.name))
+SELECT * FROM ({_rechain_sql("kept")})
+"""
+
+MANAGE_PATCHES_SQL = f"""
+WITH base AS ({_FLAT_SQL}),
+ok AS (SELECT request_seq FROM ({CHECK_PATCH_REQUESTS_SQL.replace("FROM releases", "FROM base")}) WHERE valid),
+q AS (SELECT p.* FROM patch_requests p JOIN ok USING (request_seq)),
+l AS (SELECT product, name,
+        arg_max(released, request_seq) FILTER (WHERE released IS NOT NULL) AS p_released,
+        arg_max(extended, request_seq) FILTER (WHERE extended IS NOT NULL) AS p_extended,
+        arg_max(eol, request_seq) FILTER (WHERE eol IS NOT NULL) AS p_eol,
+        arg_max("commit", request_seq) FILTER (WHERE "commit" IS NOT NULL) AS p_commit
+      FROM q GROUP BY ALL),
+t AS (SELECT b.*, l.p_released, l.p_extended, l.p_eol, l.p_commit,
+        {REQUEST_TIME_SQL.format("l.p_released")} AS t_released, {REQUEST_TIME_SQL.format("l.p_extended")} AS t_extended,
+        {REQUEST_TIME_SQL.format("l.p_eol")} AS t_eol
+      FROM base b LEFT JOIN l ON b.product = l.product AND b.name = l.name),
+patched AS (SELECT t.* REPLACE (
+  CASE WHEN p_released IS NOT NULL THEN strftime(t_released, '%Y-%m-%d') ELSE released_isodate END AS released_isodate,
+  CASE WHEN p_released IS NOT NULL THEN CAST(epoch(t_released) AS BIGINT) ELSE released_ts END AS released_ts,
+  CASE WHEN p_extended IS NOT NULL THEN strftime(t_extended, '%Y-%m-%d') ELSE extended_isodate END AS extended_isodate,
+  CASE WHEN p_extended IS NOT NULL THEN CAST(epoch(t_extended) AS BIGINT) ELSE extended_ts END AS extended_ts,
+  CASE WHEN p_eol IS NOT NULL THEN strftime(t_eol, '%Y-%m-%d') ELSE eol_isodate END AS eol_isodate,
+  CASE WHEN p_eol IS NOT NULL THEN CAST(epoch(t_eol) AS BIGINT) ELSE eol_ts END AS eol_ts,
+  COALESCE(p_commit, "commit") AS "commit",
+  CASE WHEN p_commit IS NOT NULL THEN left(p_commit, 8) ELSE commit_short END AS commit_short) FROM t)
+SELECT * FROM ({_rechain_sql("patched", ', "commit", commit_short')})
+"""

@@ -11,9 +11,9 @@ from relcat import config as C
 from relcat.functions import versions as V
 from relcat.operators.catalog import flat
 from relcat.operators.filters import is_active, is_archived, type_in, version_matches
-from relcat.operators.lifecycle import chain_minor_eol
-from relcat.operators.ordering import sort_by_version
-from relcat.operators.reports import DEFAULT_REPORT_COLUMNS, flat_version_string, report_columns
+from relcat.operators.lifecycle import MAJOR_EOL_SQL, chain_minor_eol
+from relcat.operators.ordering import LATEST_KEYS_SQL, SORT_KEYS_SQL, sort_by_version
+from relcat.operators.reports import DEFAULT_REPORT_COLUMNS, VERSION_STRING_SQL, flat_version_string, report_columns
 
 
 def latest_rows(df: DataFrame) -> DataFrame:
@@ -53,3 +53,34 @@ def latest_supported_minor(releases: DataFrame, as_of: int = C.DEFAULT_AS_OF) ->
     best = latest_rows(minors)
     return best.select("product", "name", "seq", flat_version_string().alias("version_string"),
                        "eol_isodate", "eol_ts")
+
+
+# Reference SQL (DuckDB, tables as views) for the default query and the supported-minor question.
+QUERY_CATALOG_SQL = f"""
+WITH k AS (SELECT *, {VERSION_STRING_SQL} AS vs FROM releases WHERE type IN ('major', 'minor')
+           AND lifecycle.eol."timestamp" <> 0 AND lifecycle.eol."timestamp" > 1767225600)
+SELECT product, row_number() OVER (PARTITION BY product ORDER BY {SORT_KEYS_SQL}) - 1 AS pos,
+  COALESCE(name, 'N/A') AS "Name", COALESCE(vs, 'N/A') AS "Version", COALESCE(type, 'N/A') AS "Type",
+  COALESCE(git.commit_short, 'N/A') AS "GitCommitShort", COALESCE(lifecycle.released.isodate, 'N/A') AS "ReleaseDate",
+  CASE WHEN COALESCE(lifecycle.extended.isodate, '') = '' THEN 'N/A' ELSE lifecycle.extended.isodate END
+    AS "ExtendedMaintenance",
+  CASE WHEN COALESCE(lifecycle.eol.isodate, '') = '' THEN 'N/A' ELSE lifecycle.eol.isodate END AS "EndOfMaintenance"
+FROM k
+"""
+
+LATEST_SUPPORTED_MINOR_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM releases WHERE type = 'minor'),
+k AS (SELECT *, lead(lifecycle.released) OVER w AS nxt, lead(1) OVER w AS has_next FROM m
+      WINDOW w AS (PARTITION BY product, version.major
+                   ORDER BY COALESCE(version.minor, -1), COALESCE(version.patch, -1), seq, name)),
+p AS ({MAJOR_EOL_SQL}),
+c AS (SELECT k.*,
+  CASE WHEN k.version.major IS NULL THEN k.lifecycle.eol.isodate WHEN has_next = 1 THEN nxt.isodate
+       WHEN p.major IS NOT NULL THEN p.m_iso ELSE k.lifecycle.eol.isodate END AS eol_isodate,
+  CASE WHEN k.version.major IS NULL THEN k.lifecycle.eol."timestamp" WHEN has_next = 1 THEN nxt."timestamp"
+       WHEN p.major IS NOT NULL THEN p.m_ts ELSE k.lifecycle.eol."timestamp" END AS eol_ts
+  FROM k LEFT JOIN p ON k.product = p.product AND k.version.major = p.major),
+a AS (SELECT *, row_number() OVER (PARTITION BY product ORDER BY {LATEST_KEYS_SQL}) AS rn FROM c
+      WHERE eol_ts IS NOT NULL AND eol_ts <> 0 AND eol_ts > 1767225600)
+SELECT product, name, seq, {VERSION_STRING_SQL} AS version_string, eol_isodate, eol_ts FROM a WHERE rn = 1
+"""

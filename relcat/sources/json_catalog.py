@@ -90,3 +90,25 @@ def read_json_catalog(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = typed.drop("_why")
     bad_members = typed.select("path", "seq", F.explode("_why").alias("reason"))
     return rows, bad_doc.unionByName(bad_shape).unionByName(bad_members)
+
+
+# Reference SQL (DuckDB, tables as views): typed rows of the JSON documents.
+def _member_sql(name: str, path: str, spark_type: str) -> str:
+    kind = f"json_type(rec, '{path}')"
+    if spark_type == "bigint":
+        return f"CASE WHEN {kind} IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(rec, '{path}') AS BIGINT) END AS {name}"
+    if spark_type == "boolean":
+        return f"CASE WHEN {kind} = 'BOOLEAN' THEN CAST(json_extract(rec, '{path}') AS BOOLEAN) END AS {name}"
+    if spark_type.startswith("array"):
+        return f"CASE WHEN {kind} = 'ARRAY' THEN CAST(json_extract(rec, '{path}') AS VARCHAR[]) END AS {name}"
+    return f"CASE WHEN {kind} = 'VARCHAR' THEN json_extract_string(rec, '{path}') END AS \"{name}\""
+
+
+READ_JSON_CATALOG_SQL = f"""
+WITH f AS (SELECT path, product, body FROM catalog_files WHERE ends_with(path, '.json') AND json_valid(body)),
+d AS (SELECT path, product, CASE WHEN json_type(body) = 'ARRAY' THEN CAST(body AS JSON)
+                                 ELSE json_extract(body, '$.releases') END AS recs FROM f),
+e AS (SELECT path, product, recs, unnest(range(CAST(json_array_length(recs) AS BIGINT))) AS i FROM d WHERE json_type(recs) = 'ARRAY'),
+x AS (SELECT path, product, CAST(i AS BIGINT) AS seq, json_extract(recs, '$[' || i || ']') AS rec FROM e)
+SELECT path, product, seq, {", ".join(_member_sql(n, p, t) for n, p, t, _ in MEMBERS)} FROM x
+"""

@@ -60,3 +60,23 @@ def nightly_builds_table(spark: SparkSession, table: str, end: str = C.DEFAULT_C
     found = as_of_days(stored, days).where(F.col("best").isNotNull())
     return found.select("product", "day", F.col("best.commit").alias("commit"),
                         F.col("best.committed_at").alias("committed_at"))
+
+
+# Reference SQL (DuckDB, tables as views): the final tables the streams converge to.
+INGEST_COMMIT_STREAM_SQL = """
+SELECT product, branch, "commit", any_value(parent) AS parent, any_value(committed_at) AS committed_at,
+       any_value(subject) AS subject
+FROM commits GROUP BY product, branch, "commit"
+"""
+
+STREAM_NIGHTLY_BUILDS_SQL = """
+WITH c AS (SELECT product, committed_at, "commit" FROM commits WHERE branch = 'main'),
+s AS (SELECT product, min(CAST(committed_at - INTERVAL 6 HOUR - INTERVAL 1 MICROSECOND AS DATE) + 1) AS first FROM c
+      GROUP BY ALL),
+d AS (SELECT product, CAST(unnest(generate_series(CAST(first AS TIMESTAMP), TIMESTAMP '2026-12-31', INTERVAL 1 DAY))
+        AS DATE) AS day FROM s WHERE first <= DATE '2026-12-31'),
+b AS (SELECT d.product, d.day, (SELECT (c.committed_at, c."commit") FROM c WHERE c.product = d.product
+        AND c.committed_at <= CAST(CAST(d.day AS TIMESTAMP) + INTERVAL 6 HOUR AS TIMESTAMPTZ)
+        ORDER BY c.committed_at DESC, c."commit" DESC LIMIT 1) AS best FROM d)
+SELECT product, day, best[2] AS "commit", best[1] AS committed_at FROM b WHERE best IS NOT NULL
+"""

@@ -405,8 +405,23 @@ def approx_commit_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_commit_rate_quantiles(load(spark, root, "commits"))
 
 
+def support_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Validity interval of every major, minor and next, minors ending where chaining puts them."""
+    return analytics.support_windows(_rel(spark, root))
+
+
+def branch_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct commits per product, branch and month."""
+    return analytics.branch_activity(load(spark, root, "commits"))
+
+
 # Artifacts
 
+def artifact_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per release, downloadable flavors with a stored manifest, image, or both."""
+    return artifacts.artifact_coverage(_rel(spark, root), load(spark, root, "artifacts"))
+
+
 def missing_artifacts(spark: SparkSession, root: str) -> DataFrame:
     return artifacts.missing_artifacts(_rel(spark, root), load(spark, root, "artifacts"))
 

@@ -12,6 +12,7 @@ from relcat.functions import versions as V
 from relcat.functions.ranking import with_predecessor
 from relcat.operators.catalog import flat
 from relcat.operators.ordering import LATEST_RELEASE_SQL, latest_release
+from relcat.operators.reports import VERSION_STRING_SQL
 
 
 def release_counts_by_month(releases: DataFrame) -> DataFrame:
@@ -219,3 +220,61 @@ SELECT DISTINCT product, name, lifecycle.eol."timestamp" AS eol_ts,
 FROM releases WHERE type IN ('major', 'minor', 'next') AND lifecycle.eol."timestamp" > 1767225600
   AND lifecycle.eol."timestamp" <= 1767225600 + 90 * 86400
 """
+
+
+def support_windows(releases: DataFrame) -> DataFrame:
+    """Validity interval of every major, minor and next: from release to end of life.
+
+    Minors end where end-of-life chaining puts them; majors and next end at their stored end
+    of life. ``days`` is the span in days (fractional, may be negative, null when an end is
+    unknown).
+    """
+    from relcat.operators.lifecycle import chain_minor_eol
+    from relcat.operators.reports import flat_version_string
+
+    df = flat(releases)
+    minors = chain_minor_eol(df).drop("pos")
+    others = df.where(F.col("type").isin("major", "next"))
+    rows = others.unionByName(minors.select(*df.columns))
+    return rows.select(
+        "product", "seq", "name", "type", flat_version_string().alias("version_string"),
+        F.col("released_isodate").alias("valid_from_isodate"), F.col("released_ts").alias("valid_from_ts"),
+        F.col("eol_isodate").alias("valid_to_isodate"), F.col("eol_ts").alias("valid_to_ts"),
+        ((F.col("eol_ts") - F.col("released_ts")) / F.lit(86400.0)).alias("days"))
+
+
+def branch_activity(commits: DataFrame) -> DataFrame:
+    """Distinct commits per product, branch and UTC month of commit."""
+    c = commits.select("product", "branch", "commit",
+                       F.date_format("committed_at", "yyyy-MM").alias("month")).distinct()
+    return c.groupBy("product", "branch", "month").agg(F.count(F.lit(1)).alias("commits"))
+
+
+SUPPORT_WINDOWS_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM releases WHERE type = 'minor'),
+k AS (SELECT *, lead(lifecycle.released) OVER w AS nxt, lead(1) OVER w AS has_next FROM m
+      WINDOW w AS (PARTITION BY product, version.major
+                   ORDER BY COALESCE(version.minor, -1), COALESCE(version.patch, -1), seq, name)),
+p AS (SELECT product, version.major AS major,
+        min_by(lifecycle.eol.isodate, (seq, lifecycle.eol.isodate, lifecycle.eol."timestamp")) AS m_iso,
+        min_by(lifecycle.eol."timestamp", (seq, lifecycle.eol.isodate, lifecycle.eol."timestamp")) AS m_ts
+      FROM releases WHERE type = 'major' AND version.major IS NOT NULL GROUP BY ALL),
+c AS (SELECT k.product, k.seq, k.name, k.type, k.version, k.lifecycle.released AS rel,
+  CASE WHEN k.version.major IS NULL THEN k.lifecycle.eol.isodate WHEN has_next = 1 THEN nxt.isodate
+       WHEN p.major IS NOT NULL THEN p.m_iso ELSE k.lifecycle.eol.isodate END AS eol_isodate,
+  CASE WHEN k.version.major IS NULL THEN k.lifecycle.eol."timestamp" WHEN has_next = 1 THEN nxt."timestamp"
+       WHEN p.major IS NOT NULL THEN p.m_ts ELSE k.lifecycle.eol."timestamp" END AS eol_ts
+  FROM k LEFT JOIN p ON k.product = p.product AND k.version.major = p.major
+  UNION ALL
+  SELECT product, seq, name, type, version, lifecycle.released, lifecycle.eol.isodate, lifecycle.eol."timestamp"
+  FROM releases WHERE type IN ('major', 'next'))
+SELECT product, seq, name, type, {VERSION_STRING_SQL} AS version_string, rel.isodate AS valid_from_isodate,
+  rel."timestamp" AS valid_from_ts, eol_isodate AS valid_to_isodate, eol_ts AS valid_to_ts,
+  (eol_ts - rel."timestamp") / 86400.0 AS days
+FROM c
+"""
+
+BRANCH_ACTIVITY_SQL = """
+SELECT product, branch, month, count(*) AS commits FROM (
+  SELECT DISTINCT product, branch, "commit", strftime(committed_at, '%Y-%m') AS month FROM commits) GROUP BY ALL
+"""

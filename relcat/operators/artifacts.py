@@ -156,3 +156,27 @@ WITH f AS (SELECT product, name, type, flavor, row_number() OVER (PARTITION BY p
            FROM (SELECT *, unnest(list_distinct(flavors)) AS flavor FROM releases) WHERE flavor IS NOT NULL)
 SELECT product, flavor, name, type FROM f WHERE rn = 1
 """
+
+
+def artifact_coverage(releases: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per release row with downloadable flavors: how many have a manifest, an image, both."""
+    urls = (flavor_urls(releases).where(F.col("metadata").isNotNull())
+            .select("product", "seq", "name", "flavor", "metadata", "image").distinct())
+    checked = _exists(_exists(urls, listing, "metadata", "has_manifest"), listing, "image", "has_image")
+    return checked.groupBy("product", "seq", "name").agg(
+        F.count(F.lit(1)).alias("flavors"),
+        F.count_if("has_manifest").alias("with_manifest"),
+        F.count_if("has_image").alias("with_image"),
+        F.count_if(F.col("has_manifest") & F.col("has_image")).alias("complete"))
+
+
+ARTIFACT_COVERAGE_SQL = f"""
+WITH u AS (SELECT DISTINCT product, seq, name, flavor, metadata, image FROM ({FLAVOR_URLS_SQL})
+           WHERE metadata IS NOT NULL),
+a AS (SELECT DISTINCT product, path FROM artifacts),
+c AS (SELECT u.*, EXISTS (SELECT 1 FROM a WHERE a.product = u.product AND a.path = {_PATH_SQL.format('u.metadata')}) AS m,
+        EXISTS (SELECT 1 FROM a WHERE a.product = u.product AND a.path = {_PATH_SQL.format('u.image')}) AS i FROM u)
+SELECT product, seq, name, count(*) AS flavors, count(*) FILTER (WHERE m) AS with_manifest,
+  count(*) FILTER (WHERE i) AS with_image, count(*) FILTER (WHERE m AND i) AS complete
+FROM c GROUP BY ALL
+"""

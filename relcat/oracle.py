@@ -87,6 +87,9 @@ ORACLE_SQL: dict[str, str] = {
     "stream_nightly_builds": stream_commits.STREAM_NIGHTLY_BUILDS_SQL,
     "stream_artifact_index": listing.LIST_ARTIFACTS_SQL,
     "stream_patch_requests": changes.PATCH_RELEASES_SQL,
+    "support_windows": analytics.SUPPORT_WINDOWS_SQL,
+    "artifact_coverage": artifacts.ARTIFACT_COVERAGE_SQL,
+    "branch_activity": analytics.BRANCH_ACTIVITY_SQL,
 }
 
 # Columns whose text is free-form and left out of the comparison.

@@ -12,15 +12,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 
 def with_position(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                   name: str = "pos") -> DataFrame:
     """Add ``name``: the 0-based rank of each row within ``group`` by ``order``.
 
-    Rows that are equal in every key get adjacent positions in an unspecified order.
+    Rows equal in every key are ordered by a hash of their content, so that a task recomputed
+    after a lost executor assigns the same positions; exact copies get adjacent positions.
     """
-    keys = [F.col(g) for g in group] + list(order)
+    content = [c for c in df.columns if not isinstance(df.schema[c].dataType, MapType)]
+    keys = [F.col(g) for g in group] + list(order) + [F.xxhash64(*content)]
     ordered = (df.orderBy(*keys)
                .withColumn("_rk_part", F.spark_partition_id())
                .withColumn("_rk_id", F.monotonically_increasing_id()))

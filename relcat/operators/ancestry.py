@@ -43,9 +43,11 @@ def history_depth(commits: DataFrame) -> DataFrame:
     while _pending(state) and rounds < MAX_ROUNDS:
         target = state.select("product", F.col("commit").alias("jump"), F.col("jump").alias("_next"),
                               F.col("depth").alias("_add"))
-        state = _stable(state.join(target, ["product", "jump"], "left").select(
+        walking = state.where(F.col("jump").isNotNull())
+        stepped = walking.join(target, ["product", "jump"], "left").select(
             "product", "commit", F.col("_next").alias("jump"),
-            (F.col("depth") + F.coalesce(F.col("_add"), F.lit(0))).alias("depth")))
+            (F.col("depth") + F.coalesce(F.col("_add"), F.lit(0))).alias("depth"))
+        state = _stable(state.where(F.col("jump").isNull()).unionByName(stepped))
         rounds += 1
     return state.where(F.col("jump").isNull()).select("product", "commit", "depth")
 

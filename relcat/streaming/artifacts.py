@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relcat.functions import flavors as FL
-from relcat.sources.artifacts import classify
+from relcat.sources.artifacts import classify, parsed_path
 from relcat.streaming.common import StreamPaths, file_stream, run_until_done
 
-KEY = ["product", "path", "flavor", "version_string", "commit_short", "ext"]
+KEY = ["product", "path"]
 
 
 def stream_artifact_index(spark: SparkSession, source: str, glob: str, schema, paths: StreamPaths,
@@ -39,6 +39,9 @@ def stream_artifact_index(spark: SparkSession, source: str, glob: str, schema, p
 
 
 def artifact_index_table(spark: SparkSession, table: str) -> DataFrame:
+    """The index: stored batches merged per (product, path), parsed into its parts."""
     merged = spark.read.parquet(table).groupBy(*KEY).agg(F.max("size_bytes").alias("size_bytes"))
-    return merged.select("product", "path", "flavor", "version_string", "commit_short", "ext",
-                         FL.platform("flavor").alias("platform"), "size_bytes")
+    p = parsed_path(F.col("path"))
+    return merged.select("product", "path", p["flavor"].alias("flavor"), p["version_string"].alias("version_string"),
+                         p["commit_short"].alias("commit_short"), p["ext"].alias("ext"),
+                         FL.platform(p["flavor"]).alias("platform"), "size_bytes")

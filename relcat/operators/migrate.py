@@ -29,6 +29,22 @@ def migrate_versions(releases: DataFrame) -> DataFrame:
     return df.withColumn("fixes", field_fix + name_fix)
 
 
+def repaired_name_clashes(releases: DataFrame) -> DataFrame:
+    """Names that two or more stored rows would share after the version repair.
+
+    Dropping a patch below major 2017 can give two rows one name; the repaired catalog must
+    not be published while this returns rows. One row per (product, new name) with the count
+    of distinct stored names that map to it.
+    """
+    repaired = migrate_versions(releases)
+    rest = flat(releases).where(~(F.col("type").isin(*C.BUILD_TYPES) & F.col("major").isNotNull()))
+    names = (repaired.select("product", F.col("new_name").alias("name"), F.col("name").alias("stored_name"))
+             .unionByName(rest.select("product", "name", F.col("name").alias("stored_name"))))
+    return (names.where(F.col("name").isNotNull()).groupBy("product", "name")
+            .agg(F.count_distinct("stored_name").alias("stored_names"))
+            .where(F.col("stored_names") > 1))
+
+
 def backfill_source_repo(releases: DataFrame) -> DataFrame:
     """Backfill candidates with the source-repo flag their version implies."""
     df = flat(releases).where(is_backfill_candidate())

@@ -167,3 +167,10 @@ def test_split_names(spark):
                    (None, None, None, None, "no_dash"), (None, None, None, None, "unknown_type"),
                    (None, None, None, None, "too_many_parts"), (None, None, None, None, "not_integer"),
                    (None, None, None, None, "not_integer"), (None, None, None, None, "no_dash")]
+
+
+def test_repair_that_merges_two_names_is_reported(spark):
+    rel = releases(spark, [release("minor-1592.6", 1, commit=hexsha(1), version=(1592, 6, None)),
+                           release("minor-1592.6.0", 2, commit=hexsha(2), version=(1592, 6, 0))])
+    clashes = migrate.repaired_name_clashes(rel).collect()
+    assert [(r["name"], r["stored_names"]) for r in clashes] == [("minor-1592.6", 2)]

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relcat import config as C
 from relcat import session
 from relcat.operators import (analytics, artifacts, changes, filters, generate, history, lifecycle, lookups,
                               migrate, ordering, quality, reports)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from relcat.functions import flavors as FL
 from relcat.sources.artifacts import classify, parsed_path
-from relcat.streaming.common import StreamPaths, file_stream, run_until_done
+from relcat.streaming.common import StreamPaths, file_stream, run_until_done, with_trigger
 
 KEY = ["product", "path"]
 
 
-def stream_artifact_index(spark: SparkSession, source: str, glob: str, schema, paths: StreamPaths,
-                          files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the parsed listing up to date as listing rows arrive.
+def start_artifact_index(spark: SparkSession, source: str, glob: str, schema, paths: StreamPaths,
+                         every: str | None = None, files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start keeping the parsed listing up to date as listing rows arrive.
 
     Qualifying paths keep their largest known size in state; each micro-batch writes the keys
     it changed to its own folder, and skipped paths go to the rejects folder. Reading the
@@ -29,12 +30,18 @@ def stream_artifact_index(spark: SparkSession, source: str, glob: str, schema, p
     def write_rejects(df: DataFrame, batch_id: int) -> None:
         df.select("product", "path").write.mode("overwrite").parquet(f"{paths.rejects}/batch_id={batch_id}")
 
-    q1 = (index.writeStream.outputMode("update").foreachBatch(write)
-          .option("checkpointLocation", paths.checkpoint + "/index").trigger(availableNow=True).start())
-    q2 = (stream.where(~F.col("qualifies")).writeStream.outputMode("append").foreachBatch(write_rejects)
-          .option("checkpointLocation", paths.checkpoint + "/rejects").trigger(availableNow=True).start())
-    run_until_done(q1)
-    run_until_done(q2)
+    q1 = with_trigger(index.writeStream.outputMode("update").foreachBatch(write)
+                      .option("checkpointLocation", paths.checkpoint + "/index"), every).start()
+    q2 = with_trigger(stream.where(~F.col("qualifies")).writeStream.outputMode("append").foreachBatch(write_rejects)
+                      .option("checkpointLocation", paths.checkpoint + "/rejects"), every).start()
+    return [q1, q2]
+
+
+def stream_artifact_index(spark: SparkSession, source: str, glob: str, schema, paths: StreamPaths,
+                          files_per_trigger: int | None = None) -> DataFrame:
+    """Process every listing row available now, then return the index."""
+    for q in start_artifact_index(spark, source, glob, schema, paths, None, files_per_trigger):
+        run_until_done(q)
     return artifact_index_table(spark, paths.table)
 
 

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from relcat import config as C
 from relcat.functions import dates as D
 from relcat.operators.lookups import as_of_days
-from relcat.streaming.common import StreamPaths, batch_writer, file_stream, run_until_done
+from relcat.streaming.common import StreamPaths, batch_writer, file_stream, run_until_done, with_trigger
 
 COMMIT_KEY = ["product", "branch", "commit"]
 
 
-def ingest_commit_stream(spark: SparkSession, source: str, glob: str, schema, paths: StreamPaths,
-                         files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the commit files into a table with one row per (product, branch, commit).
+def start_commit_ingest(spark: SparkSession, source: str, glob: str, schema, paths: StreamPaths,
+                        every: str | None = None, files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start ingesting commit files into a table with one row per (product, branch, commit).
 
     Deduplication keeps every key ever seen in the state store (RocksDB), so a late or
     repeated row is recognised however old it is; nothing is dropped by a watermark. The
@@ -23,19 +24,24 @@ def ingest_commit_stream(spark: SparkSession, source: str, glob: str, schema, pa
     checkpoint neither loses nor repeats rows.
     """
     stream = file_stream(spark, source, glob, schema, files_per_trigger)
-    q = (stream.dropDuplicates(COMMIT_KEY)
-         .select("product", "branch", "commit", "parent", "committed_at", "subject")
-         .writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", paths.checkpoint)
-         .trigger(availableNow=True).start(paths.table))
-    run_until_done(q)
-    return spark.read.schema(stream.schema).parquet(paths.table).select(
+    writer = (stream.dropDuplicates(COMMIT_KEY)
+              .select("product", "branch", "commit", "parent", "committed_at", "subject")
+              .writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", paths.checkpoint))
+    return with_trigger(writer, every).start(paths.table)
+
+
+def ingest_commit_stream(spark: SparkSession, source: str, glob: str, schema, paths: StreamPaths,
+                         files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest everything available now, then return the deduplicated commit table."""
+    run_until_done(start_commit_ingest(spark, source, glob, schema, paths, None, files_per_trigger))
+    return spark.read.schema(schema).parquet(paths.table).select(
         "product", "branch", "commit", "parent", "committed_at", "subject")
 
 
-def stream_nightly_builds(spark: SparkSession, source: str, glob: str, schema, paths: StreamPaths,
-                          end: str = C.DEFAULT_CALENDAR_END, files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain each product's best main commit per build day as commits stream in.
+def start_nightly_builds(spark: SparkSession, source: str, glob: str, schema, paths: StreamPaths,
+                         every: str | None = None, files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start maintaining each product's best main commit per build day as commits stream in.
 
     The stream keeps max(committed_at, commit) per (product, build day) in state and writes
     the keys each micro-batch changed; a late commit updates its own day, and every later
@@ -45,9 +51,15 @@ def stream_nightly_builds(spark: SparkSession, source: str, glob: str, schema, p
     daily = (stream.where(F.col("branch") == C.BUILD_BRANCH)
              .groupBy("product", D.build_day("committed_at").alias("day"))
              .agg(F.max(F.struct("committed_at", "commit")).alias("best")))
-    q = (daily.writeStream.outputMode("update").foreachBatch(batch_writer(paths.table))
-         .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
-    run_until_done(q)
+    writer = (daily.writeStream.outputMode("update").foreachBatch(batch_writer(paths.table))
+              .option("checkpointLocation", paths.checkpoint))
+    return with_trigger(writer, every).start()
+
+
+def stream_nightly_builds(spark: SparkSession, source: str, glob: str, schema, paths: StreamPaths,
+                          end: str = C.DEFAULT_CALENDAR_END, files_per_trigger: int | None = None) -> DataFrame:
+    """Process everything available now, then return each product's build commit per day."""
+    run_until_done(start_nightly_builds(spark, source, glob, schema, paths, None, files_per_trigger))
     return nightly_builds_table(spark, paths.table, end)
 
 

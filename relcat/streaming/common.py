@@ -37,6 +37,11 @@ def batch_writer(path: str):
     return write
 
 
+def with_trigger(writer, every: str | None):
+    """Run once over everything available (``every`` None) or every ``every`` (e.g. '1 minute')."""
+    return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+
+
 def run_until_done(query) -> None:
     """Wait for an available-now query to drain its input, surfacing any failure."""
     query.awaitTermination()

@@ -117,3 +117,18 @@ def test_daily_build_commits_match_a_direct_search(spark):
         cutoff = dt.datetime.fromisoformat(day + "T06:00:00")
         eligible = [x for x in rows if x[0] <= cutoff]
         assert commit == (max(eligible)[1] if eligible else None)
+
+
+def test_continuous_start_processes_new_files(spark):
+    tmp = tempfile.mkdtemp(prefix="relcat-stream-")
+    src = f"{tmp}/src"
+    first = _commits(spark, [("p", "main", hexsha(1), None, "2024-01-01 10:00:00", "one")])
+    _write(first, src, "a")
+    q = stream_commits.start_commit_ingest(spark, src, "*.parquet", first.schema, _paths(tmp), every="1 second")
+    try:
+        q.processAllAvailable()
+        _write(_commits(spark, [("p", "main", hexsha(2), hexsha(1), "2024-01-02 10:00:00", "two")]), src, "b")
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert spark.read.parquet(f"{tmp}/table").count() == 2

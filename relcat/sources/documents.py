@@ -10,38 +10,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relcat.operators.catalog import flat
-
-
-def _section(**members: Column) -> Column:
-    cond = None
-    for c in members.values():
-        cond = c.isNotNull() if cond is None else (cond | c.isNotNull())
-    return F.when(cond, F.struct(*[c.alias(k) for k, c in members.items()]))
+from relcat.operators.catalog import nested
 
 
 def record_json(df: DataFrame) -> Column:
-    """Compact JSON of a flat row: name, type, version, lifecycle, git, github, flavors,
-    attributes, in that order; null sections and members are omitted; next's major is "next"."""
+    """Compact JSON of a stored row: name, type, version, lifecycle, git, github, flavors,
+    attributes, in that order.
+
+    Null sections and members are omitted, while a section that is present but empty stays
+    as ``{}``; next's major is written as "next".
+    """
     major = (F.when(F.col("type") == "next", F.parse_json(F.lit('"next"')))
-             .otherwise(F.col("major").cast("variant")))
-    life = {p: _section(isodate=F.col(f"{p}_isodate"), timestamp=F.col(f"{p}_ts"))
-            for p in ("released", "extended", "eol")}
-    rec = F.struct(
-        F.col("name"), F.col("type"),
-        F.struct(major.alias("major"), F.col("minor"), F.col("patch")).alias("version"),
-        _section(**life).alias("lifecycle"),
-        _section(commit=F.col("commit"), commit_short=F.col("commit_short")).alias("git"),
-        _section(release=F.col("github_release")).alias("github"),
-        F.col("flavors"),
-        _section(source_repo=F.col("source_repo")).alias("attributes"),
-    )
-    return F.to_json(rec)
+             .otherwise(F.col("version.major").cast("variant")))
+    version = F.when(F.col("version").isNotNull(),
+                     F.struct(major.alias("major"), F.col("version.minor").alias("minor"),
+                              F.col("version.patch").alias("patch")))
+    rec = F.struct(F.col("name"), F.col("type"), version.alias("version"), F.col("lifecycle"), F.col("git"),
+                   F.col("github"), F.col("flavors"), F.col("attributes"))
+    return F.to_json(rec, {"ignoreNullFields": "true"})
 
 
 def envelopes(releases: DataFrame) -> DataFrame:
     """(product, type, body, rows): each product's rows of one type as one envelope."""
-    df = flat(releases).select("product", "type", "seq", record_json(flat(releases)).alias("json"))
+    stored = releases if "version" in releases.columns else nested(releases)
+    df = stored.select("product", "type", "seq", record_json(stored).alias("json"))
     grouped = df.groupBy("product", "type").agg(
         F.sort_array(F.collect_list(F.struct("seq", "json"))).alias("recs"),
         F.count(F.lit(1)).alias("rows"))

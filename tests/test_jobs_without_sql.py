@@ -70,19 +70,36 @@ def test_write_and_read_by_type_round_trip(spark, name):
     assert by_type.count() == rel.where("type IN ('major', 'minor')").count()
 
 
+def _expected_record(row: dict) -> dict:
+    """A stored row as its exchange record: null members and sections dropped, key order kept."""
+    def prune(v):
+        if isinstance(v, dict):
+            return {k: prune(x) for k, x in v.items() if x is not None}
+        return v
+
+    rec = {k: row[k] for k in ("name", "type", "version", "lifecycle", "git", "github", "flavors", "attributes")}
+    if rec["type"] == "next" and rec["version"] is not None:
+        rec["version"] = dict(rec["version"], major="next")
+    return prune({k: v for k, v in rec.items() if v is not None})
+
+
 @pytest.mark.parametrize("name", FOLDERS)
 def test_export_bodies_parse_back_to_the_stored_rows(spark, name):
     import json
 
+    import pyarrow.parquet as pq
+
     root = folder(name)
     env = jobs.export_documents(spark, root).collect()
-    rel = releases_pd(spark, root)
-    assert sum(r["rows"] for r in env) == len(rel)
+    stored = pq.read_table(f"{root}/releases.parquet").to_pylist()
+    assert sum(r["rows"] for r in env) == len(stored)
     for r in env:
         recs = json.loads(r["body"])["releases"]
-        stored = rel[(rel["product"] == r["product"]) & (rel["type"] == r["type"])].sort_values("seq")
-        assert len(recs) == r["rows"] == len(stored)
-        assert sorted(x.get("name") or "" for x in recs) == sorted(n or "" for n in stored["name"])
+        mine = sorted((x for x in stored if x["product"] == r["product"] and x["type"] == r["type"]),
+                      key=lambda x: x["seq"])
+        assert len(recs) == r["rows"] == len(mine)
+        want = sorted(json.dumps(_expected_record(x)) for x in mine)
+        assert sorted(json.dumps(x) for x in recs) == want
 
 
 @pytest.mark.parametrize("name", FOLDERS)

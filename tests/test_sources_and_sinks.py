@@ -141,3 +141,12 @@ def test_nested_form_round_trips(spark):
     again = nested(flat(rel))
     assert again.schema.simpleString().replace(" ", "") == spark.createDataFrame([], RELEASE_SCHEMA).schema.simpleString().replace(" ", "")
     assert _rows(again) == _rows(rel)
+
+
+def test_documents_keep_present_but_empty_sections(spark):
+    rel = releases(spark, [release("major-7", 1, released=moment("2024-01-01"), eol=(None, None), extended=None),
+                           release("minor-7.1", 2, released=moment("2024-01-02"), commit=None, short=None)])
+    bodies = {r["type"]: json.loads(r["body"])["releases"][0] for r in documents.envelopes(rel).collect()}
+    assert bodies["major"]["lifecycle"] == {"released": {"isodate": "2024-01-01", "timestamp": 1704067200},
+                                            "eol": {}}
+    assert "git" not in bodies["minor"] and "extended" not in bodies["major"]["lifecycle"]

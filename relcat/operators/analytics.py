@@ -147,7 +147,7 @@ def approx_commit_rate_quantiles(commits: DataFrame, accuracy: int = 10000) -> D
                     F.col("q")[1].cast("double").alias("p95")))
 
 
-# Reference SQL (DuckDB, tables as views) for the series above.
+# Cross-check SQL (DuckDB, tables as views) for the series above.
 RELEASE_COUNTS_BY_MONTH_SQL = """
 SELECT product, type, left(lifecycle.released.isodate, 7) AS month, count(DISTINCT name) AS releases, count(*) AS rows
 FROM releases WHERE lifecycle.released.isodate IS NOT NULL GROUP BY ALL

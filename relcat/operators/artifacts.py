@@ -96,7 +96,7 @@ def flavor_first_seen(releases: DataFrame) -> DataFrame:
             .select("product", "flavor", "k.name", "k.type"))
 
 
-# Reference SQL (DuckDB, tables as views) for the checks above.
+# Cross-check SQL (DuckDB, tables as views) for the checks above.
 _PATH_SQL = "substr({0}, length('https://artifacts.example.net/') + 1)"
 
 MISSING_ARTIFACTS_SQL = f"""

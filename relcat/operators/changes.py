@@ -161,10 +161,7 @@ def diff_fields(old: DataFrame, new: DataFrame) -> DataFrame:
     return scalar.unionByName(added).unionByName(removed)
 
 
-# Reference SQL (DuckDB, tables as views) for the keyed changes above.
-
-
-# Reference SQL (DuckDB, tables as views) for the keyed changes above.
+# Cross-check SQL (DuckDB, tables as views) for the keyed changes above.
 _TYPE_RANK_SQL = ("CASE type WHEN 'next' THEN 0 WHEN 'major' THEN 1 WHEN 'minor' THEN 2 WHEN 'nightly' THEN 3 "
                   "WHEN 'dev' THEN 4 ELSE 5 END")
 

@@ -89,7 +89,7 @@ def backfill_candidates(releases: DataFrame, version: str | None = None) -> Data
     return flat(releases).where(is_backfill_candidate(version))
 
 
-# Reference SQL (DuckDB, tables as views) stating the default results of the filters above.
+# Cross-check SQL (DuckDB, tables as views) stating the default results of the filters above.
 _EOL = 'lifecycle.eol."timestamp"'
 
 FILTER_TYPE_SQL = "SELECT product, seq, name, type FROM releases WHERE type IN ('major', 'minor')"

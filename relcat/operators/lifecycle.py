@@ -99,7 +99,7 @@ def default_major_lifecycle(releases: DataFrame) -> DataFrame:
     return df.withColumns(out)
 
 
-# Reference SQL (DuckDB, tables as views) for the chaining and completion above.
+# Cross-check SQL (DuckDB, tables as views) for the chaining and completion above.
 MAJOR_EOL_SQL = """SELECT product, version.major AS major,
        min_by(lifecycle.eol.isodate, (seq, lifecycle.eol.isodate, lifecycle.eol."timestamp")) AS m_iso,
        min_by(lifecycle.eol."timestamp", (seq, lifecycle.eol.isodate, lifecycle.eol."timestamp")) AS m_ts

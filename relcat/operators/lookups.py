@@ -136,7 +136,7 @@ def refresh_flavors(releases: DataFrame, declared: DataFrame, listing: DataFrame
     return found.withColumn("new_flavors", new).withColumn("changed", ~same)
 
 
-# Reference SQL (DuckDB, tables as views) for the lookups above.
+# Cross-check SQL (DuckDB, tables as views) for the lookups above.
 EXTRACT_TAG_VERSIONS_SQL = r"""
 SELECT DISTINCT product, tag_name, "commit",
   CASE WHEN len(string_split(tag_name, '.')) = 1 THEN 'major' ELSE 'minor' END AS kind,

@@ -111,7 +111,7 @@ def migration_summary(migration: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views) for the repairs above.
+# Cross-check SQL (DuckDB, tables as views) for the repairs above.
 _NEW_PATCH_SQL = """CASE WHEN version.major >= 2017 AND version.patch IS NULL THEN 0
   WHEN version.major < 2017 AND version.patch IS NOT NULL THEN NULL ELSE version.patch END"""
 

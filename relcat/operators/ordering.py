@@ -52,7 +52,7 @@ def first_major_release(releases: DataFrame) -> DataFrame:
             .select("product", "b.name", "b.seq", "b.released_ts", "b.released_isodate"))
 
 
-# Reference SQL (DuckDB, tables as views) for the orderings above.
+# Cross-check SQL (DuckDB, tables as views) for the orderings above.
 SORT_KEYS_SQL = """version.major IS NULL, COALESCE(version.major, 0), COALESCE(version.minor, -1),
   CASE WHEN version.major >= 2017 THEN COALESCE(version.patch, -1) ELSE -1 END,
   CASE type WHEN 'next' THEN 0 WHEN 'major' THEN 1 WHEN 'minor' THEN 2 WHEN 'nightly' THEN 3 WHEN 'dev' THEN 4

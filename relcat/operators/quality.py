@@ -158,7 +158,7 @@ def catalog_health_summary(releases: DataFrame) -> DataFrame:
     return v.unionByName(a).groupBy("product", "check").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Reference SQL (DuckDB, tables as views) for the checks above.
+# Cross-check SQL (DuckDB, tables as views) for the checks above.
 SPLIT_NAME_SQL = r"""CASE
   WHEN {0} = 'next' THEN NULL
   WHEN {0} IS NULL OR strpos({0}, '-') = 0 THEN 'no_dash'

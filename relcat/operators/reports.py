@@ -141,7 +141,7 @@ def lifecycle_timeline(releases: DataFrame) -> DataFrame:
                       "label", "kind", "start", "months")
 
 
-# Reference SQL (DuckDB, tables as views) for the projections above.
+# Cross-check SQL (DuckDB, tables as views) for the projections above.
 VERSION_STRING_SQL = """CASE WHEN type = 'next' THEN 'next'
      WHEN version.major IS NULL THEN NULL
      WHEN type = 'major' THEN CAST(version.major AS VARCHAR)

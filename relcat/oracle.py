@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result plain SQL can state, used to cross-check them.
+"""Cross-check SQL for the jobs whose result plain SQL can state, used to cross-check them.
 
 Each statement runs in DuckDB over views named like the input tables. The statements live
 beside the operators they check; this module only gathers them by job name.

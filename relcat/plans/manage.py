@@ -116,7 +116,7 @@ def request_batch_outcome(creates: DataFrame, patches: DataFrame, deletes: DataF
                       F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("outcome"), "reason")
 
 
-# Reference SQL (DuckDB, tables as views) for the delete and patch modes.
+# Cross-check SQL (DuckDB, tables as views) for the delete and patch modes.
 def _complete_flat_sql(p: str) -> str:
     iso, ts = f"{p}_isodate", f"{p}_ts"
     parsed = (f"epoch(CASE WHEN regexp_full_match({iso}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "

@@ -55,7 +55,7 @@ def latest_supported_minor(releases: DataFrame, as_of: int = C.DEFAULT_AS_OF) ->
                        "eol_isodate", "eol_ts")
 
 
-# Reference SQL (DuckDB, tables as views) for the default query and the supported-minor question.
+# Cross-check SQL (DuckDB, tables as views) for the default query and the supported-minor question.
 QUERY_CATALOG_SQL = f"""
 WITH k AS (SELECT *, {VERSION_STRING_SQL} AS vs FROM releases WHERE type IN ('major', 'minor')
            AND lifecycle.eol."timestamp" <> 0 AND lifecycle.eol."timestamp" > 1767225600)

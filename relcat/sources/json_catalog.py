@@ -92,7 +92,7 @@ def read_json_catalog(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, bad_doc.unionByName(bad_shape).unionByName(bad_members)
 
 
-# Reference SQL (DuckDB, tables as views): typed rows of the JSON documents.
+# Cross-check SQL (DuckDB, tables as views): typed rows of the JSON documents.
 def _member_sql(name: str, path: str, spark_type: str) -> str:
     kind = f"json_type(rec, '{path}')"
     if spark_type == "bigint":

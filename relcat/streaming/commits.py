@@ -74,7 +74,7 @@ def nightly_builds_table(spark: SparkSession, table: str, end: str = C.DEFAULT_C
                         F.col("best.committed_at").alias("committed_at"))
 
 
-# Reference SQL (DuckDB, tables as views): the final tables the streams converge to.
+# Cross-check SQL (DuckDB, tables as views): the final tables the streams converge to.
 INGEST_COMMIT_STREAM_SQL = """
 SELECT product, branch, "commit", any_value(parent) AS parent, any_value(committed_at) AS committed_at,
        any_value(subject) AS subject

@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same multiset of rows as DuckDB over the same tables."""
+"""Every job with cross-check SQL gives the same multiset of rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def connections():
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, connections, name, folder):
+def test_matches_cross_check_sql(spark, connections, name, folder):
     if folder not in connections:
         pytest.skip(f"no {folder} tables")
     df = getattr(jobs, name)(spark, str(data_dir() / folder))

@@ -168,14 +168,18 @@ SELECT *, "commit" IS NOT NULL AS found FROM (
   FROM q)
 """
 
+FLAVOR_LOOKUP_CTES_SQL = f"""d AS (SELECT product, "commit" AS c, list_sort(list(DISTINCT flavor)) AS fl FROM declared_flavors
+      GROUP BY ALL),
+l AS ({LIST_ARTIFACTS_SQL}),
+s AS (SELECT product, version_string AS vs, commit_short AS cs, list_sort(list(DISTINCT flavor)) AS fl FROM l
+      GROUP BY ALL)"""
+
 ATTACH_FLAVORS_SQL = f"""
-WITH b AS (SELECT row_number() OVER () AS rid, product, seq, name, git."commit" AS c, git.commit_short AS cs,
-                  {VERSION_STRING_SQL} AS vs, flavors
+WITH b AS (SELECT product, seq, name, git."commit" AS c, git.commit_short AS cs, {VERSION_STRING_SQL} AS vs, flavors,
+                  git."commit" IS NOT NULL AND git."commit" <> '' AS candidate
            FROM releases WHERE type IN ('minor', 'nightly', 'dev')),
-d AS (SELECT product, "commit" AS c, list_sort(list(DISTINCT flavor)) AS fl FROM declared_flavors GROUP BY ALL),
-l AS ({LIST_ARTIFACTS_SQL}),
-s AS (SELECT product, version_string AS vs, commit_short AS cs, list_sort(list(DISTINCT flavor)) AS fl FROM l GROUP BY ALL)
-SELECT b.rid, b.product, b.seq, b.name, b.flavors AS stored,
+{FLAVOR_LOOKUP_CTES_SQL}
+SELECT b.product, b.seq, b.name, b.flavors AS stored, b.candidate,
   CASE WHEN len(d.fl) > 0 THEN d.fl WHEN len(s.fl) > 0 THEN s.fl ELSE CAST([] AS VARCHAR[]) END AS flavors,
   CASE WHEN len(d.fl) > 0 THEN 'declared' WHEN len(s.fl) > 0 THEN 'artifacts' ELSE 'none' END AS source
 FROM b LEFT JOIN d ON b.product = d.product AND b.c = d.c
@@ -186,10 +190,6 @@ ATTACH_FLAVORS_OUT_SQL = f"SELECT product, seq, name, flavors, source FROM ({ATT
 
 REFRESH_FLAVORS_SQL = f"""
 WITH a AS ({ATTACH_FLAVORS_SQL}),
-r AS (SELECT rid, git."commit" AS c FROM (SELECT row_number() OVER () AS rid, * FROM releases
-      WHERE type IN ('minor', 'nightly', 'dev')))
-SELECT product, seq, name, CASE WHEN len(flavors) > 0 THEN flavors ELSE stored END AS flavors,
-  NOT COALESCE((CASE WHEN len(flavors) > 0 THEN flavors ELSE stored END) = stored,
-               stored IS NULL AND (CASE WHEN len(flavors) > 0 THEN flavors ELSE stored END) IS NULL) AS changed
-FROM a JOIN r USING (rid) WHERE c IS NOT NULL AND c <> ''
+n AS (SELECT *, CASE WHEN len(flavors) > 0 THEN flavors ELSE stored END AS new FROM a WHERE candidate)
+SELECT product, seq, name, new AS flavors, NOT COALESCE(new = stored, stored IS NULL AND new IS NULL) AS changed FROM n
 """

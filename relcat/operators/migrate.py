@@ -9,7 +9,8 @@ from relcat import config as C
 from relcat.functions import versions as V
 from relcat.operators.catalog import flat
 from relcat.operators.filters import is_backfill_candidate
-from relcat.operators.lookups import attach_flavors
+from relcat.operators.lookups import FLAVOR_LOOKUP_CTES_SQL, attach_flavors
+from relcat.operators.reports import VERSION_STRING_SQL
 
 
 def migrate_versions(releases: DataFrame) -> DataFrame:
@@ -131,3 +132,42 @@ WITH c AS (SELECT product, seq, name, attributes.source_repo AS stored,
   FROM releases WHERE type IN ('minor', 'nightly', 'dev') AND git."commit" IS NOT NULL AND git."commit" <> '')
 SELECT product, seq, name, flag AS source_repo, stored IS DISTINCT FROM flag AS changed FROM c
 """
+
+_MIGRATION_ROWS_SQL = f"""
+WITH r AS (SELECT *, {VERSION_STRING_SQL} AS vs,
+             type IN ('minor', 'nightly', 'dev') AND git."commit" IS NOT NULL AND git."commit" <> '' AS cand,
+             type IN ('minor', 'nightly', 'dev') AND version.major IS NOT NULL AS build,
+             {_NEW_PATCH_SQL} AS np FROM releases),
+{FLAVOR_LOOKUP_CTES_SQL},
+j AS (SELECT r.*, CASE WHEN len(d.fl) > 0 THEN d.fl WHEN len(s.fl) > 0 THEN s.fl END AS found
+      FROM r LEFT JOIN d ON r.product = d.product AND r.git."commit" = d.c
+      LEFT JOIN s ON r.product = s.product AND r.vs = s.vs AND r.git.commit_short = s.cs),
+m AS (SELECT *,
+  CASE WHEN build THEN type || '-' || version.major || '.' || COALESCE(version.minor, 0)
+       || CASE WHEN version.major >= 2017 THEN '.' || COALESCE(np, 0) ELSE '' END ELSE name END AS new_name,
+  CASE WHEN build THEN np ELSE version.patch END AS new_patch,
+  CASE WHEN cand THEN COALESCE(version.major, 0) > 1592 OR (COALESCE(version.major, 0) = 1592
+       AND COALESCE(version.minor, 0) >= 4) ELSE attributes.source_repo END AS new_repo,
+  CASE WHEN cand AND found IS NOT NULL THEN found ELSE flavors END AS new_flavors FROM j)
+SELECT *, CASE WHEN build THEN CAST(new_patch IS DISTINCT FROM version.patch AS INT)
+                               + CAST(new_name IS DISTINCT FROM name AS INT) ELSE 0 END AS fixes,
+  (CASE WHEN build THEN CAST(new_patch IS DISTINCT FROM version.patch AS INT)
+        + CAST(new_name IS DISTINCT FROM name AS INT) ELSE 0 END) > 0
+  OR new_repo IS DISTINCT FROM attributes.source_repo OR new_flavors IS DISTINCT FROM flavors AS changed
+FROM m
+"""
+
+MIGRATE_CATALOG_SQL = f"""
+SELECT product, seq, type, new_name AS name, version.major AS major, version.minor AS minor, new_patch AS patch,
+       new_repo AS source_repo, new_flavors AS flavors
+FROM ({_MIGRATION_ROWS_SQL})
+"""
+
+MIGRATION_SUMMARY_SQL = f"""
+WITH m AS (SELECT *, bool_or(changed) OVER (PARTITION BY product, type) AS file_changed FROM ({_MIGRATION_ROWS_SQL}))
+SELECT product, type, count(*) AS rows, count(*) FILTER (WHERE cand) AS candidates,
+  count(*) FILTER (WHERE cand AND found IS NOT NULL) AS flavors_found, CAST(sum(fixes) AS BIGINT) AS version_fixes,
+  count(*) FILTER (WHERE changed) AS changed_rows,
+  count(DISTINCT CASE WHEN file_changed THEN (product, type) END) AS files_changed
+FROM m GROUP BY ROLLUP (product, type)
+"""

@@ -41,6 +41,8 @@ ORACLE_SQL: dict[str, str] = {
     "inherit_major_eol": lifecycle.INHERIT_MAJOR_EOL_SQL,
     "migrate_versions": migrate.MIGRATE_VERSIONS_SQL,
     "backfill_source_repo": migrate.BACKFILL_SOURCE_REPO_SQL,
+    "migrate_catalog": migrate.MIGRATE_CATALOG_SQL,
+    "migration_summary": migrate.MIGRATION_SUMMARY_SQL,
     "validate_catalog": quality.VALIDATE_CATALOG_SQL,
     "check_create_requests": quality.CHECK_CREATE_REQUESTS_SQL,
     "check_patch_requests": quality.CHECK_PATCH_REQUESTS_SQL,

@@ -191,3 +191,42 @@ def test_publish_rejects_the_raw_catalog(spark, name):
 def test_flat_columns_are_stable():
     assert FLAT_COLUMNS[:4] == ("product", "seq", "name", "type")
     assert snapshots.LOG == "_snapshots"
+
+
+@pytest.mark.parametrize("name", ("sf0.001", "sf0.01", "odd"))
+def test_yaml_manifests_match_a_direct_parse(spark, name):
+    import datetime as dt
+
+    import yaml
+
+    root = folder(name)
+    files = spark.read.parquet(f"{root}/catalog_files.parquet").where("path LIKE '%.yaml'").collect()
+
+    def text(v):
+        if isinstance(v, (dt.date, dt.datetime)):
+            return v.isoformat()
+        return v if isinstance(v, str) else None
+
+    def integer(v):
+        return v if isinstance(v, int) and not isinstance(v, bool) else None
+
+    want = []
+    for f in files:
+        try:
+            doc = yaml.safe_load(f["body"])
+        except yaml.YAMLError:
+            continue
+        items = doc.get("releases") if isinstance(doc, dict) else None
+        for i, item in enumerate(items if isinstance(items, list) else []):
+            item = item if isinstance(item, dict) else {}
+            if item.get("type") not in ("next", "major", "minor", "nightly", "dev"):
+                continue
+            life = item.get("lifecycle") if isinstance(item.get("lifecycle"), dict) else {}
+            row = [f["path"], f["product"], i, text(item.get("name")), item["type"],
+                   integer((item.get("version") or {}).get("major") if isinstance(item.get("version"), dict) else None)]
+            for p in ("released", "extended", "eol"):
+                pair = life.get(p) if isinstance(life.get(p), dict) else {}
+                row += [text(pair.get("isodate")), integer(pair.get("timestamp"))]
+            want.append(tuple(row))
+    got = [tuple(r) for r in jobs.read_yaml_manifests(spark, root).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)

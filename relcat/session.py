@@ -12,11 +12,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the settings the operators rely on: UTC session time and adaptive execution."""
+    """Pin the settings the operators rely on: UTC session time, adaptive execution (runtime
+    join choice, skew splitting, partition coalescing) and lenient JSON key handling."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    # exchanged JSON documents may repeat a key; the last value wins, as in common JSON readers
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -26,6 +26,20 @@ def parent_links(commits: DataFrame) -> DataFrame:
             .select("product", "commit", F.when(F.col("_known"), F.col("parent")).alias("parent")))
 
 
+def numbered_links(commits: DataFrame) -> DataFrame:
+    """(id, product, commit, parent_id): every commit numbered once, its parent by number.
+
+    The walks shuffle these 8-byte numbers instead of product names and 40-character hashes.
+    The numbers are fixed by a checkpoint, so a recomputed task cannot renumber anything.
+    """
+    nodes = (commits.select("product", "commit", "parent").distinct()
+             .groupBy("product", "commit").agg(F.min("parent").alias("parent")))
+    numbered = _stable(nodes.withColumn("id", F.monotonically_increasing_id()))
+    parents = numbered.select("product", F.col("commit").alias("parent"), F.col("id").alias("parent_id"))
+    return _stable(numbered.join(parents, ["product", "parent"], "left")
+                   .select("id", "product", "commit", "parent_id"))
+
+
 def _pending(state: DataFrame) -> bool:
     return state.where(F.col("jump").isNotNull()).limit(1).count() > 0
 
@@ -37,19 +51,18 @@ def _stable(state: DataFrame) -> DataFrame:
 def history_depth(commits: DataFrame) -> DataFrame:
     """(product, commit, depth): commits reachable by parent links, the commit included."""
     session.work_root(commits.sparkSession)
-    state = _stable(parent_links(commits).select("product", "commit", F.col("parent").alias("jump"),
-                                                 F.lit(1).cast("bigint").alias("depth")))
+    links = numbered_links(commits)
+    state = _stable(links.select("id", F.col("parent_id").alias("jump"), F.lit(1).cast("bigint").alias("depth")))
     rounds = 0
     while _pending(state) and rounds < MAX_ROUNDS:
-        target = state.select("product", F.col("commit").alias("jump"), F.col("jump").alias("_next"),
-                              F.col("depth").alias("_add"))
+        target = state.select(F.col("id").alias("jump"), F.col("jump").alias("_next"), F.col("depth").alias("_add"))
         walking = state.where(F.col("jump").isNotNull())
-        stepped = walking.join(target, ["product", "jump"], "left").select(
-            "product", "commit", F.col("_next").alias("jump"),
-            (F.col("depth") + F.coalesce(F.col("_add"), F.lit(0))).alias("depth"))
+        stepped = walking.join(target, "jump", "left").select(
+            "id", F.col("_next").alias("jump"), (F.col("depth") + F.coalesce(F.col("_add"), F.lit(0))).alias("depth"))
         state = _stable(state.where(F.col("jump").isNull()).unionByName(stepped))
         rounds += 1
-    return state.where(F.col("jump").isNull()).select("product", "commit", "depth")
+    done = state.where(F.col("jump").isNull()).select("id", "depth")
+    return links.join(done, "id").select("product", "commit", "depth")
 
 
 def earliest_descendant_value(commits: DataFrame, values: DataFrame) -> DataFrame:
@@ -61,17 +74,17 @@ def earliest_descendant_value(commits: DataFrame, values: DataFrame) -> DataFram
     many descendants is no hot spot.
     """
     session.work_root(commits.sparkSession)
+    links = numbered_links(commits)
     best = values.groupBy("product", "commit").agg(F.min("value").alias("v"))
-    state = _stable(parent_links(commits).join(best, ["product", "commit"], "left")
-                    .select("product", "commit", F.col("parent").alias("jump"), "v"))
+    state = _stable(links.join(best, ["product", "commit"], "left")
+                    .select("id", F.col("parent_id").alias("jump"), "v"))
     rounds = 0
     while _pending(state) and rounds < MAX_ROUNDS:
         sent = (state.where(F.col("jump").isNotNull() & F.col("v").isNotNull())
-                .groupBy("product", F.col("jump").alias("commit")).agg(F.min("v").alias("_got")))
-        target = state.select("product", F.col("commit").alias("jump"), F.col("jump").alias("_next"))
-        state = _stable(state.join(target, ["product", "jump"], "left")
-                        .join(sent, ["product", "commit"], "left")
-                        .select("product", "commit", F.col("_next").alias("jump"),
-                                F.least("v", "_got").alias("v")))
+                .groupBy(F.col("jump").alias("id")).agg(F.min("v").alias("_got")))
+        target = state.select(F.col("id").alias("jump"), F.col("jump").alias("_next"))
+        state = _stable(state.join(target, "jump", "left").join(sent, "id", "left")
+                        .select("id", F.col("_next").alias("jump"), F.least("v", "_got").alias("v")))
         rounds += 1
-    return state.where(F.col("v").isNotNull()).select("product", "commit", F.col("v").alias("value"))
+    found = state.where(F.col("v").isNotNull()).select("id", F.col("v").alias("value"))
+    return links.join(found, "id").select("product", "commit", "value")

@@ -50,14 +50,14 @@ def finish(before: DataFrame, after: DataFrame, rejects: DataFrame, publish_root
 
 def manage_deletes(releases: DataFrame, requests: DataFrame, publish_root: str | None = None) -> ManageResult:
     """Delete named releases, re-link end-of-life dates over what remains, complete dates."""
-    base = stable(flat(releases).distinct())
+    base = flat(releases).distinct()
     kept, rejects = delete_releases(base, requests)
     return finish(base, rechain(kept), rejects, publish_root)
 
 
 def manage_patches(releases: DataFrame, requests: DataFrame, publish_root: str | None = None) -> ManageResult:
     """Apply field patches, then re-chain end-of-life dates and complete dates."""
-    base = stable(flat(releases).distinct())
+    base = flat(releases).distinct()
     patched, rejects = patch_releases(base, requests)
     return finish(base, rechain(patched), rejects, publish_root)
 
@@ -67,13 +67,12 @@ def apply_changes(releases: DataFrame, file_rows: DataFrame, patches: DataFrame,
                   publish_root: str | None = None, as_of: int = C.DEFAULT_AS_OF) -> ManageResult:
     """One batch: deletes, upserts of exchanged records, creates, patches; then re-chain,
     complete, validate, diff and publish when valid."""
-    base = stable(flat(releases).distinct())
+    base = flat(releases).distinct()
     kept, del_rejects = delete_releases(base, deletes)
     upserted = stable(upsert_releases(kept, file_rows.select("path", *FLAT_COLUMNS)).select(*FLAT_COLUMNS))
     created = create_releases(creates, upserted, commits, declared, listing, as_of)
     merged = stable(upsert_releases(upserted, created.withColumn("path", F.lit("create"))).select(*FLAT_COLUMNS))
     patched, patch_rejects = patch_releases(merged, patches)
-    patched = stable(patched)
     create_rejects = check_create_requests(creates).where(~F.col("valid")).select(
         F.lit("create").alias("kind"), "request_seq", "product", "reason")
     rejects = (del_rejects.select(F.lit("delete").alias("kind"), "request_seq", "product", "reason")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relcat import config as C
@@ -67,15 +67,16 @@ def active_majors_by_month(releases: DataFrame, first: str = "2020-06-01", last:
 def nightly_gaps(releases: DataFrame) -> DataFrame:
     """Days without a nightly between each product's first and last nightly day.
 
-    The day of a nightly is its day-number major. The window spans one row per product and
-    nightly day, so it is bounded by the calendar.
+    The day of a nightly is its day-number major. Each product's span of days is generated
+    and the days that have a nightly are removed by an anti-join, so no product's history is
+    gathered in one place.
     """
     days = (flat(releases).where((F.col("type") == "nightly") & F.col("major").isNotNull())
             .select("product", D.day_of_number("major").alias("day")).distinct())
-    w = Window.partitionBy("product").orderBy("day")
-    prev = days.withColumn("prev", F.lag("day").over(w))
-    gaps = prev.where(F.datediff("day", "prev") > 1)
-    return gaps.select("product", F.explode(F.sequence(F.date_add("prev", 1), F.date_sub("day", 1))).alias("day"))
+    spans = days.groupBy("product").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    inside = spans.where(F.datediff("hi", "lo") > 1).select(
+        "product", F.explode(F.sequence(F.date_add("lo", 1), F.date_sub("hi", 1))).alias("day"))
+    return inside.join(days, ["product", "day"], "left_anti")
 
 
 def stale_products(releases: DataFrame, as_of: int = C.DEFAULT_AS_OF, days: int = 14) -> DataFrame:

@@ -181,7 +181,8 @@ def default_major_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 # Ordering and aggregation
 
 def sort_by_version(spark: SparkSession, root: str) -> DataFrame:
-    return ordering.sort_by_version(_rel(spark, root)).select("product", "pos", "seq", "name", "type")
+    keys = flat(_rel(spark, root)).select("product", "seq", "name", "type", "major", "minor", "patch")
+    return ordering.sort_by_version(keys).select("product", "pos", "seq", "name", "type")
 
 
 def latest_release(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,13 @@ REPORT_COLUMNS = (
     "Name", "Version", "Type", "GitCommit", "GitCommitShort", "ReleaseDate", "ReleaseTime",
     "ExtendedMaintenance", "EndOfMaintenance", "Flavors", "OCI", "AttributesSourceRepo",
 )
+# Flat input columns each report column reads (besides the version parts and type).
+REPORT_INPUTS = {
+    "Name": ("name",), "Version": (), "Type": (), "GitCommit": ("commit",), "GitCommitShort": ("commit_short",),
+    "ReleaseDate": ("released_isodate",), "ReleaseTime": ("released_ts",),
+    "ExtendedMaintenance": ("extended_isodate",), "EndOfMaintenance": ("eol_isodate",), "Flavors": ("flavors",),
+    "OCI": (), "AttributesSourceRepo": ("source_repo",),
+}
 DEFAULT_REPORT_COLUMNS = (
     "Name", "Version", "Type", "GitCommitShort", "ReleaseDate", "ExtendedMaintenance",
     "EndOfMaintenance",

@@ -13,7 +13,8 @@ from relcat.operators.catalog import flat
 from relcat.operators.filters import is_active, is_archived, type_in, version_matches
 from relcat.operators.lifecycle import MAJOR_EOL_SQL, chain_minor_eol
 from relcat.operators.ordering import LATEST_KEYS_SQL, SORT_KEYS_SQL, sort_by_version
-from relcat.operators.reports import DEFAULT_REPORT_COLUMNS, VERSION_STRING_SQL, flat_version_string, report_columns
+from relcat.operators.reports import (DEFAULT_REPORT_COLUMNS, REPORT_INPUTS, VERSION_STRING_SQL, flat_version_string,
+                                     report_columns)
 
 
 def latest_rows(df: DataFrame) -> DataFrame:
@@ -42,8 +43,11 @@ def query_catalog(releases: DataFrame, types: Sequence[str] = ("major", "minor")
         df = df.where(is_archived(as_of))
     if latest:
         df = latest_rows(df)
-    ranked = sort_by_version(df)
     cols = report_columns()
+    # rank only the columns the report reads, so the scan reads no others
+    needed = ["product", "seq", "name", "type", "major", "minor", "patch"]
+    needed += [c for f in fields for c in REPORT_INPUTS[f]]
+    ranked = sort_by_version(df.select(*dict.fromkeys(needed)))
     return ranked.select("product", "pos", *[cols[f].alias(f) for f in fields])
 
 
@@ -84,3 +88,14 @@ a AS (SELECT *, row_number() OVER (PARTITION BY product ORDER BY {LATEST_KEYS_SQ
       WHERE eol_ts IS NOT NULL AND eol_ts <> 0 AND eol_ts > 1767225600)
 SELECT product, name, seq, {VERSION_STRING_SQL} AS version_string, eol_isodate, eol_ts FROM a WHERE rn = 1
 """
+
+
+def query_stored_catalog(spark, root: str, schema, types: Sequence[str] = ("major", "minor"), **options) -> DataFrame:
+    """``query_catalog`` over the current snapshot stored under ``root``.
+
+    Only the requested types' partitions are read; an empty or missing catalog gives an
+    empty result.
+    """
+    from relcat.sources.snapshots import read_snapshot
+
+    return query_catalog(read_snapshot(spark, root, schema, types), types=types, **options)

@@ -133,3 +133,21 @@ def test_query_catalog_ranks_kept_rows_only(spark):
     assert [(r["pos"], r["Name"]) for r in rows] == [(0, "major-1443"), (1, "minor-1443.2")]
     empty = query.query_catalog(rel.limit(0), as_of=AS_OF)
     assert empty.count() == 0
+
+
+def test_stored_catalog_query_reads_only_requested_types(spark):
+    import tempfile
+
+    from relcat.sources import snapshots
+
+    rel = releases(spark, [
+        release("major-1443", 1, released=moment("2024-03-01"), eol=moment("2026-06-01")),
+        release("nightly-1500.0", 2, released=moment("2024-03-01")),
+    ])
+    root = tempfile.mkdtemp(prefix="relcat-query-")
+    assert query.query_stored_catalog(spark, root, rel.schema, as_of=AS_OF).count() == 0
+    snapshots.write_snapshot(rel, root)
+    out = query.query_stored_catalog(spark, root, rel.schema, as_of=AS_OF)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(type" in plan
+    assert [r["Name"] for r in out.collect()] == ["major-1443"]

@@ -64,3 +64,22 @@ def test_positions_equal_a_window_even_with_one_dominant_group(spark):
     lagged = df.dropDuplicates(["g", "a", "b"]).withColumn("prev_a", F.lag("a").over(w))
     assert sorted(map(tuple, pairs.select("g", "a", "b", "prev_a").collect())) == sorted(
         map(tuple, lagged.select("g", "a", "b", "prev_a").collect()))
+
+
+def _read_schemas(df) -> list[str]:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return [line for line in buf.getvalue().splitlines() if "ReadSchema" in line]
+
+
+def test_report_and_sort_scans_read_only_their_leaves(spark):
+    root = str(data_dir() / "sf0.001")
+    for line in _read_schemas(jobs.query_catalog(spark, root)):
+        assert "flavors" not in line and "commit:" not in line and "attributes" not in line
+        assert "commit_short" in line
+    for line in _read_schemas(jobs.sort_by_version(spark, root)):
+        assert "lifecycle" not in line and "git" not in line

@@ -148,6 +148,7 @@ def test_stored_catalog_query_reads_only_requested_types(spark):
     assert query.query_stored_catalog(spark, root, rel.schema, as_of=AS_OF).count() == 0
     snapshots.write_snapshot(rel, root)
     out = query.query_stored_catalog(spark, root, rel.schema, as_of=AS_OF)
+    import re
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(type" in plan
+    assert re.search(r"PartitionFilters: \[type#\d+ IN \(major,minor\)\]", plan), plan
     assert [r["Name"] for r in out.collect()] == ["major-1443"]

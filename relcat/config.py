@@ -6,8 +6,6 @@ lengths, build cut-off) live here so that every operator reads the same ones.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 # Release types in their canonical order; the position is the type rank used for tie-breaking.
 RELEASE_TYPES = ("next", "major", "minor", "nightly", "dev")
 BUILD_TYPES = ("minor", "nightly", "dev")
@@ -17,7 +15,6 @@ OTHER_TYPE_RANK = 5
 THREE_PART_MAJOR = 2017
 
 # Automatic majors count days since this date.
-DAY_ZERO = _dt.date(2020, 3, 31)
 DAY_ZERO_ISO = "2020-03-31"
 
 # Default maintenance lengths of a major, in calendar months after its release.

@@ -17,15 +17,6 @@ from relcat import session
 MAX_ROUNDS = 64
 
 
-def parent_links(commits: DataFrame) -> DataFrame:
-    """(product, commit, parent) once per commit; a parent missing from the table is null."""
-    nodes = (commits.select("product", "commit", "parent").distinct()
-             .groupBy("product", "commit").agg(F.min("parent").alias("parent")))
-    known = nodes.select("product", F.col("commit").alias("parent"), F.lit(True).alias("_known"))
-    return (nodes.join(known, ["product", "parent"], "left")
-            .select("product", "commit", F.when(F.col("_known"), F.col("parent")).alias("parent")))
-
-
 def numbered_links(commits: DataFrame) -> DataFrame:
     """(id, product, commit, parent_id): every commit numbered once, its parent by number.
 

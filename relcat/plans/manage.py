@@ -18,9 +18,6 @@ from relcat.operators.changes import REQUEST_TIME_SQL
 from relcat.operators.quality import CHECK_PATCH_REQUESTS_SQL, SPLIT_NAME_SQL, check_create_requests, validate_catalog
 from relcat.sources.snapshots import write_snapshot
 
-LIFECYCLE_COLUMNS = ("released_isodate", "released_ts", "extended_isodate", "extended_ts", "eol_isodate", "eol_ts")
-
-
 @dataclass
 class ManageResult:
     catalog: DataFrame

@@ -30,11 +30,6 @@ MEMBERS = (
     ("source_repo", "$.attributes.source_repo", "boolean", ("BOOLEAN",)),
 )
 
-JSON_ROW_COLUMNS = ("path", "product", "seq", "name", "type", "major", "minor", "patch", "released_isodate", "released_ts",
-    "extended_isodate", "extended_ts", "eol_isodate", "eol_ts", "commit", "commit_short",
-    "github_release", "flavors", "source_repo")
-
-
 def _member(rec: Column, path: str) -> Column:
     return F.try_variant_get(rec, path, "variant")
 

@@ -53,5 +53,8 @@ def test_results_ignore_partitioning_and_other_products(catalog):
         assert rows(together) == rows(alone)
 
 
-def test_flat_form_keeps_every_leaf(catalog):
+def test_flat_form_keeps_every_leaf(spark, catalog):
+    from relcat.operators.catalog import FLAT_SCHEMA
+
     assert list(flat(catalog).columns) == list(FLAT_COLUMNS)
+    assert flat(catalog).schema.simpleString() == spark.createDataFrame([], FLAT_SCHEMA).schema.simpleString()

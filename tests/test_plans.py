@@ -83,3 +83,28 @@ def test_report_and_sort_scans_read_only_their_leaves(spark):
         assert "commit_short" in line
     for line in _read_schemas(jobs.sort_by_version(spark, root)):
         assert "lifecycle" not in line and "git" not in line
+
+
+def test_dominant_group_is_spread_over_many_tasks(spark):
+    from relcat.functions.ranking import with_position
+
+    rows = [("hot" if i % 10 else f"g{i % 7}", i) for i in range(20000)]
+    df = spark.createDataFrame(rows, "g string, k int").repartition(8)
+    # keep the 8 sort partitions visible: this tiny input would otherwise be merged into one
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = with_position(df, ["g"], [F.col("k")])
+        per_task = ranked.where("g = 'hot'").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(per_task) >= 4
+    assert max(r["count"] for r in per_task) <= 0.5 * 18000
+
+
+def test_commit_history_is_aggregated_before_it_is_shuffled(spark):
+    from relcat.operators.lookups import daily_build_commits
+
+    commits = spark.read.parquet(str(data_dir() / "sf0.001" / "commits.parquet"))
+    text = plan_text(daily_build_commits(commits))
+    first_exchange = text.index("Exchange")
+    assert "partial_max" in text[first_exchange:]

@@ -15,10 +15,6 @@ from tests.conftest import data_dir
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
-SKIP = {"read_by_type", "write_by_type", "export_documents", "ingest_commit_stream", "stream_nightly_builds",
-        "stream_artifact_index", "stream_patch_requests", "publish_snapshot", "manage_deletes", "manage_patches",
-        "apply_changes", "migrate_catalog", "upsert_releases", "first_release_with_commit", "release_commit_depth",
-        "bootstrap_catalog"}
 YAML_JOBS = {"read_yaml_manifests"}
 
 
@@ -29,13 +25,18 @@ def plan_text(df) -> str:
 def job_names():
     import inspect
     return sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-                  if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in SKIP)
+                  if f.__module__ == jobs.__name__ and not n.startswith("_"))
 
 
 @pytest.mark.parametrize("name", job_names())
-def test_plan_has_no_pair_joins_and_python_only_for_yaml(spark, name):
+def test_plan_has_no_pair_joins_or_global_windows_and_python_only_for_yaml(spark, name):
+    import re
+
     text = plan_text(getattr(jobs, name)(spark, str(data_dir() / "sf0.001")))
     assert not any(n in text for n in PAIR_NODES), text
+    # a window without a partition spec runs in one task over all rows
+    assert not re.search(r"Window \[.*\], \[\], \[", text), text
+    assert "SinglePartition" not in text, text
     if name not in YAML_JOBS:
         assert not any(n in text for n in PYTHON_NODES), text
 

@@ -45,7 +45,7 @@ def upsert_releases(releases: DataFrame, file_rows: DataFrame) -> DataFrame:
         F.max(F.struct(F.col("order"), *[F.col(c) for c in rest])).alias("w"))
     merged = merged.select("product", "name", "first", *[F.col(f"w.{c}").alias(c) for c in rest],
                            F.col("w.order.q").alias("src_seq"))
-    return with_position(merged, ["product"], [F.col("first")]).drop("first")
+    return with_position(merged, ["product"], [F.col("first"), F.col("name")]).drop("first")
 
 
 def delete_releases(releases: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:

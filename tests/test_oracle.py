@@ -27,3 +27,18 @@ def test_matches_cross_check_sql(spark, connections, name, folder):
     got = rows_of_spark(df, drop)
     want = rows_of_sql(connections[folder], ORACLE_SQL[name], df.columns, drop)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("name", ["commit_as_of", "report_fields", "complete_lifecycle", "nightly_calendar",
+                                  "bootstrap_from_tags", "changelog_entries", "patch_releases"])
+def test_jobs_give_utc_results_from_a_non_utc_session(spark, connections, name):
+    if "sf0.01" not in connections:
+        pytest.skip("no sf0.01 tables")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = getattr(jobs, name)(spark, str(data_dir() / "sf0.01"))
+        got = rows_of_spark(df)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    want = rows_of_sql(connections["sf0.01"], ORACLE_SQL[name], df.columns)
+    assert got == want, diff(got, want)

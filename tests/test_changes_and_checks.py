@@ -174,3 +174,26 @@ def test_repair_that_merges_two_names_is_reported(spark):
                            release("minor-1592.6.0", 2, commit=hexsha(2), version=(1592, 6, 0))])
     clashes = migrate.repaired_name_clashes(rel).collect()
     assert [(r["name"], r["stored_names"]) for r in clashes] == [("minor-1592.6", 2)]
+
+
+def test_next_can_be_patched_and_deleted(spark):
+    rel = releases(spark, [release("next", 1, released=moment("2025-12-01"), extended=moment("2026-06-01"),
+                                   eol=moment("2026-09-01"))])
+    reqs = spark.createDataFrame([(1, "p", "next", None, None, "2026-07-01", None)], PATCH_SCHEMA)
+    out, rejects = changes.patch_releases(rel, reqs)
+    assert out.collect()[0]["extended_isodate"] == "2026-07-01" and rejects.count() == 0
+    kept, rejects = changes.delete_releases(rel, spark.createDataFrame([(1, "p", "next")],
+                                                                       "request_seq bigint, product string, name string"))
+    assert kept.count() == 0 and rejects.count() == 0
+
+
+def test_candidate_version_with_two_parts_selects_rows_without_patch(spark):
+    from relcat.operators import filters
+
+    rel = releases(spark, [release("minor-1592.6", 1, commit=hexsha(1)),
+                           release("minor-1592.6.0", 2, commit=hexsha(2), version=(1592, 6, 0)),
+                           release("minor-1592.6.1", 3, commit=hexsha(3), version=(1592, 6, 1)),
+                           release("minor-1592.7", 4, commit="")])
+    assert sorted(r["seq"] for r in filters.backfill_candidates(rel, "1592.6").collect()) == [1, 2]
+    assert [r["seq"] for r in filters.backfill_candidates(rel, "1592.6.1").collect()] == [3]
+    assert sorted(r["seq"] for r in filters.backfill_candidates(rel).collect()) == [1, 2, 3]

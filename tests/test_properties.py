@@ -58,3 +58,19 @@ def test_flat_form_keeps_every_leaf(spark, catalog):
 
     assert list(flat(catalog).columns) == list(FLAT_COLUMNS)
     assert flat(catalog).schema.simpleString() == spark.createDataFrame([], FLAT_SCHEMA).schema.simpleString()
+
+
+def test_active_and_archived_never_overlap(catalog):
+    from relcat.operators import filters
+
+    active = filters.filter_active(catalog).select("product", "seq", "name")
+    archived = filters.filter_archived(catalog).select("product", "seq", "name")
+    assert active.intersect(archived).count() == 0
+
+
+def test_upserting_the_same_records_twice_changes_nothing(catalog):
+    base = flat(catalog).where(F.col("name").isNotNull())
+    files = base.limit(50).withColumn("path", F.lit("f.json"))
+    once = changes.upsert_releases(base, files).select(*FLAT_COLUMNS, "pos")
+    again = changes.upsert_releases(once.drop("pos"), files).select(*FLAT_COLUMNS, "pos")
+    assert rows(again) == rows(once)

@@ -30,6 +30,11 @@ MEMBERS = (
     ("source_repo", "$.attributes.source_repo", "boolean", ("BOOLEAN",)),
 )
 
+# Sections that, when present and not null, must be JSON objects.
+SECTIONS = ("$.version", "$.lifecycle", "$.lifecycle.released", "$.lifecycle.extended", "$.lifecycle.eol",
+            "$.git", "$.github", "$.attributes")
+
+
 def _member(rec: Column, path: str) -> Column:
     return F.try_variant_get(rec, path, "variant")
 
@@ -79,6 +84,10 @@ def read_json_catalog(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         value, wrong = _typed(F.col("rec"), name, path, spark_type, accepted)
         cols.append(value.alias(name))
         flags.append(F.when(wrong, F.lit(f"wrong_type:{path[2:]}")))
+    for path in SECTIONS:
+        v = _member(F.col("rec"), path)
+        bad_section = v.isNotNull() & ~F.is_variant_null(v) & ~_schema(v).startswith("OBJECT")
+        flags.append(F.when(bad_section, F.lit(f"wrong_type:{path[2:]}")))
     not_object = ~_schema(F.col("rec")).startswith("OBJECT")
     typed = recs.select("path", "product", F.col("seq").cast("bigint").alias("seq"), *cols,
                         F.array_compact(F.array(F.when(not_object, F.lit("not_an_object")), *flags)).alias("_why"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from relcat import session
 from relcat.operators import (analytics, artifacts, changes, filters, generate, history, lifecycle, lookups,
                               migrate, ordering, quality, reports)
-from relcat.operators.catalog import FLAT_COLUMNS, flat
+from relcat.functions.names import split_name
+from relcat.operators.catalog import FLAT_COLUMNS, flat, nested
 from relcat.plans import bootstrap, manage, query
 from relcat.plans import migrate as migrate_plan
 from relcat.sources import artifacts as listing_source
@@ -141,8 +142,6 @@ def lifecycle_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def split_release_names(spark: SparkSession, root: str) -> DataFrame:
     """Requested release names of patch and delete requests split into type and version parts."""
-    from relcat.functions.names import split_name
-
     def parsed(table: str, source: str) -> DataFrame:
         df = load(spark, root, table)
         return df.select(F.lit(source).alias("source"), "request_seq", "name", split_name("name").alias("p"))
@@ -242,16 +241,10 @@ def union_catalogs(spark: SparkSession, root: str) -> DataFrame:
 def upsert_releases(spark: SparkSession, root: str) -> DataFrame:
     """Exchanged records merged into the stored catalog by name (last writer wins); also stored as a new snapshot."""
     merged = changes.upsert_releases(_rel(spark, root), _json_rows(spark, root))
-    snapshots.write_snapshot(_nested(merged.select(*FLAT_COLUMNS)), session.new_folder(spark, "catalogs"))
+    snapshots.write_snapshot(nested(merged.select(*FLAT_COLUMNS)), session.new_folder(spark, "catalogs"))
     return merged.select("product", "name", "pos", "source", "src_path", "src_seq", "type")
 
 
-def _nested(df: DataFrame) -> DataFrame:
-    from relcat.operators.catalog import nested
-
-    return nested(df)
-
-
 def delete_releases(spark: SparkSession, root: str) -> DataFrame:
     """The catalog after valid delete requests."""
     kept, _ = changes.delete_releases(_rel(spark, root), load(spark, root, "delete_requests"))

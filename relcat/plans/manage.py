@@ -15,7 +15,8 @@ from relcat.operators.changes import delete_releases, diff_keys, patch_releases,
 from relcat.operators.generate import create_releases
 from relcat.operators.lifecycle import chain_minor_eol, complete_lifecycle
 from relcat.operators.changes import REQUEST_TIME_SQL
-from relcat.operators.quality import CHECK_PATCH_REQUESTS_SQL, SPLIT_NAME_SQL, check_create_requests, validate_catalog
+from relcat.operators.quality import (CHECK_PATCH_REQUESTS_SQL, SPLIT_NAME_SQL, check_create_requests,
+                                     check_patch_requests, validate_catalog)
 from relcat.sources.snapshots import write_snapshot
 
 @dataclass
@@ -100,8 +101,6 @@ def publish_snapshot(releases: DataFrame, root: str) -> DataFrame:
 
 def request_batch_outcome(creates: DataFrame, patches: DataFrame, deletes: DataFrame, releases: DataFrame) -> DataFrame:
     """One line per request of a batch: applied, or rejected with the reason."""
-    from relcat.operators.quality import check_patch_requests
-
     c = check_create_requests(creates).select(F.lit("create").alias("kind"), "request_seq", "product", "reason")
     p = check_patch_requests(patches, releases).select(F.lit("patch").alias("kind"), "request_seq", "product", "reason")
     _, drej = delete_releases(releases, deletes)

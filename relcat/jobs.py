@@ -280,8 +280,12 @@ def diff_fields(spark: SparkSession, root: str) -> DataFrame:
 # Generation and migration
 
 def nightly_calendar(spark: SparkSession, root: str) -> DataFrame:
-    """One nightly per product and day up to 2026-12-31, each with its build commit."""
-    return generate.nightly_calendar(_rel(spark, root), load(spark, root, "commits"))
+    """One nightly per product and day up to 2026-12-31, each with its build commit; the
+    nightlies are also upserted by name into the catalog, stored as a new snapshot."""
+    rel = _rel(spark, root)
+    calendar = session.stable(generate.nightly_calendar(rel, load(spark, root, "commits")))
+    snapshots.write_snapshot(nested(generate.upsert_nightlies(rel, calendar)), session.new_folder(spark, "catalogs"))
+    return calendar
 
 
 def bootstrap_from_tags(spark: SparkSession, root: str) -> DataFrame:

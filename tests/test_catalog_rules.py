@@ -152,3 +152,21 @@ def test_stored_catalog_query_reads_only_requested_types(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[type#\d+ IN \(major,minor\)\]", plan), plan
     assert [r["Name"] for r in out.collect()] == ["major-1443"]
+
+
+def test_nightly_upsert_replaces_days_in_place_and_adds_new_ones(spark):
+    from pyspark.sql import functions as F
+
+    from relcat.operators.generate import nightly_calendar, upsert_nightlies
+
+    rel = releases(spark, [release("major-2464", 1, released=moment("2026-12-29")),
+                           release("nightly-2464.0.0", 7, released=moment("2026-12-29", "09:00:00"), commit="x")])
+    commits = spark.createDataFrame([], "product string, branch string, commit string, parent string, "
+                                        "committed_at timestamp, subject string")
+    cal = nightly_calendar(rel, commits)
+    assert sorted(r["name"] for r in cal.collect()) == ["nightly-2464.0.0", "nightly-2465.0.0", "nightly-2466.0.0"]
+    merged = upsert_nightlies(rel, cal)
+    rows = {r["name"]: r for r in merged.collect()}
+    assert set(rows) == {"major-2464", "nightly-2464.0.0", "nightly-2465.0.0", "nightly-2466.0.0"}
+    assert rows["nightly-2464.0.0"]["released_ts"] == ts("2026-12-29", "06:00:00")
+    assert merged.where(F.col("name") == "major-2464").count() == 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from relcat.functions import flavors as FL
 from relcat.sources.artifacts import classify, parsed_path
-from relcat.streaming.common import StreamPaths, file_stream, run_until_done, with_trigger
+from relcat.streaming.common import StreamPaths, file_stream, run_until_done, table_rows, with_trigger
 
 KEY = ["product", "path"]
 
@@ -45,9 +45,14 @@ def stream_artifact_index(spark: SparkSession, source: str, glob: str, schema, p
     return artifact_index_table(spark, paths.table)
 
 
+def merge_index(rows: DataFrame) -> DataFrame:
+    """Stored index rows merged to one row per (product, path) with the largest known size."""
+    return rows.groupBy(*KEY).agg(F.max("size_bytes").alias("size_bytes"))
+
+
 def artifact_index_table(spark: SparkSession, table: str) -> DataFrame:
     """The index: stored batches merged per (product, path), parsed into its parts."""
-    merged = spark.read.parquet(table).groupBy(*KEY).agg(F.max("size_bytes").alias("size_bytes"))
+    merged = merge_index(table_rows(spark, table))
     p = parsed_path(F.col("path"))
     return merged.select("product", "path", p["flavor"].alias("flavor"), p["version_string"].alias("version_string"),
                          p["commit_short"].alias("commit_short"), p["ext"].alias("ext"),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from relcat import config as C
 from relcat.functions import dates as D
 from relcat.operators.lookups import as_of_days
-from relcat.streaming.common import StreamPaths, batch_writer, file_stream, run_until_done, with_trigger
+from relcat.streaming.common import (StreamPaths, batch_writer, file_stream, run_until_done, table_rows,
+                                     with_trigger)
 
 COMMIT_KEY = ["product", "branch", "commit"]
 
@@ -63,9 +64,14 @@ def stream_nightly_builds(spark: SparkSession, source: str, glob: str, schema, p
     return nightly_builds_table(spark, paths.table, end)
 
 
+def merge_daily(rows: DataFrame) -> DataFrame:
+    """Stored daily rows merged to one best commit per (product, build day)."""
+    return rows.groupBy("product", "day").agg(F.max("best").alias("best"))
+
+
 def nightly_builds_table(spark: SparkSession, table: str, end: str = C.DEFAULT_CALENDAR_END) -> DataFrame:
     """Per product and day, from its first build day to ``end``, the as-of build commit."""
-    stored = spark.read.parquet(table).groupBy("product", "day").agg(F.max("best").alias("best"))
+    stored = merge_daily(table_rows(spark, table))
     spans = stored.groupBy("product").agg(F.min("day").alias("first"))
     days = spans.where(F.col("first") <= F.lit(end).cast("date")).select(
         "product", F.explode(F.sequence("first", F.lit(end).cast("date"))).alias("day"))

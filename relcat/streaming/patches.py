@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from relcat.operators.changes import patch_releases
 from relcat.operators.quality import check_patch_requests
-from relcat.streaming.common import StreamPaths, file_stream, run_until_done, with_trigger
+from relcat.streaming.common import StreamPaths, file_stream, run_until_done, table_rows, with_trigger
 
 
 def start_patch_requests(spark: SparkSession, releases: DataFrame, source: str, glob: str, schema,
@@ -36,7 +36,7 @@ def start_patch_requests(spark: SparkSession, releases: DataFrame, source: str,
 
 def patched_catalog(spark: SparkSession, releases: DataFrame, schema, paths: StreamPaths) -> DataFrame:
     """The catalog patched by every request the stream has accepted so far."""
-    accepted = spark.read.parquet(paths.table).where("valid").select(*schema.fieldNames())
+    accepted = table_rows(spark, paths.table).where("valid").select(*schema.fieldNames())
     patched, _ = patch_releases(releases, accepted)
     return patched
 

@@ -132,3 +132,27 @@ def test_continuous_start_processes_new_files(spark):
     finally:
         q.stop()
     assert spark.read.parquet(f"{tmp}/table").count() == 2
+
+
+def test_compaction_keeps_results_and_later_batches(spark):
+    from relcat.streaming.common import compact, table_rows
+
+    tmp = tempfile.mkdtemp(prefix="relcat-stream-")
+    src = f"{tmp}/src"
+    early = _commits(spark, [("p", "main", hexsha(1), None, "2026-12-20 05:00:00", "a"),
+                             ("p", "main", hexsha(3), hexsha(2), "2026-12-28 05:00:00", "c")])
+    _write(early, src, "a")
+    schema = early.schema
+    paths = _paths(tmp)
+    before = stream_commits.stream_nightly_builds(spark, src, "*.parquet", schema, paths)
+    want_before = sorted(map(tuple, before.collect()))
+    compact(spark, paths.table, stream_commits.merge_daily)
+    assert sorted(map(tuple, stream_commits.nightly_builds_table(spark, paths.table).collect())) == want_before
+    _write(_commits(spark, [("p", "main", hexsha(2), hexsha(1), "2026-12-24 04:00:00", "b")]), src, "b")
+    after = stream_commits.stream_nightly_builds(spark, src, "*.parquet", schema, paths)
+    got = {str(r["day"]): r["commit"] for r in after.collect()}
+    assert got["2026-12-24"] == hexsha(2) and got["2026-12-31"] == hexsha(3)
+    compact(spark, paths.table, stream_commits.merge_daily)
+    assert table_rows(spark, paths.table).count() == 3
+    again = stream_commits.nightly_builds_table(spark, paths.table)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, after.collect()))

@@ -26,18 +26,19 @@ def configure(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, snapshots and stream state.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``. Only a local session
-    without that setting gets a fresh private folder; on a cluster the setting is required,
-    because a machine-local folder would not be visible to other executors.
+    It is the folder the cluster names in ``spark.checkpoint.dir`` (or the checkpoint folder
+    already set on the SparkContext). Only a local session without either gets a fresh
+    private folder; on a cluster one of them is required, because a machine-local folder
+    would not be visible to other executors.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="relcat-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

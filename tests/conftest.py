@@ -31,8 +31,8 @@ def spark():
          .config("spark.driver.memory", "8g")
          .config("spark.sql.session.timeZone", "UTC")
          .getOrCreate())
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", work)
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(work)
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

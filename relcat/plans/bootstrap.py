@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relcat import config as C
-from relcat.session import stable
 from relcat.operators.catalog import FLAT_COLUMNS
 from relcat.operators.changes import upsert_releases
 from relcat.operators.generate import bootstrap_from_tags, nightly_calendar, nightly_records, tag_records
+from relcat.operators.lifecycle import complete_lifecycle
 from relcat.plans.manage import rechain
+from relcat.session import stable
 from relcat.sources.yaml_manifest import read_yaml_manifests
 
 
@@ -29,11 +30,14 @@ def manifest_records(files: DataFrame) -> DataFrame:
 
 def bootstrap_catalog(published: DataFrame, tags: DataFrame, files: DataFrame, commits: DataFrame,
                       end: str = C.DEFAULT_CALENDAR_END) -> DataFrame:
-    """Majors and minors from published tags, overridden by hand-written manifest items, plus
-    a nightly per day with its as-of commit; all upserted by name, then chained and completed.
+    """Majors and minors from published tags, overridden by hand-written manifest items (their
+    dates completed first), plus a nightly per day from the first major with its as-of commit;
+    all upserted by name, then chained and completed.
     """
     tagged = tag_records(bootstrap_from_tags(published, tags))
-    manifests = manifest_records(files)
+    # hand-written dates often lack timestamps; fill them before they start the calendar
+    manifests = complete_lifecycle(manifest_records(files).drop("path")).withColumn(
+        "path", F.lit("manifests"))
     first = stable(upsert_releases(tagged, manifests).select(*FLAT_COLUMNS))
     calendar = nightly_calendar(first, commits, end)
     nightlies = nightly_records(calendar).withColumn("path", F.lit("calendar"))

@@ -170,3 +170,38 @@ def test_nightly_upsert_replaces_days_in_place_and_adds_new_ones(spark):
     assert set(rows) == {"major-2464", "nightly-2464.0.0", "nightly-2465.0.0", "nightly-2466.0.0"}
     assert rows["nightly-2464.0.0"]["released_ts"] == ts("2026-12-29", "06:00:00")
     assert merged.where(F.col("name") == "major-2464").count() == 1
+
+
+def test_bootstrap_builds_chains_and_lets_manifests_win(spark):
+    from pyspark.sql import functions as F
+
+    from relcat.plans.bootstrap import bootstrap_catalog
+
+    published = spark.createDataFrame([
+        ("p", "2460", "2026-12-20 08:00:00"), ("p", "2460.0.0", "2026-12-21 08:00:00"),
+        ("p", "2460.1.0", "2026-12-25 08:00:00"), ("p", "v2460.2", "2026-12-26 08:00:00"),
+    ], "product string, tag_name string, published_at string").withColumn(
+        "published_at", F.col("published_at").cast("timestamp")).withColumn("html_url", F.lit("u")).withColumn(
+        "prerelease", F.lit(False))
+    tags = spark.createDataFrame([("p", "2460.0.0", "a" * 40), ("p", "2460.1.0", "b" * 40)],
+                                 "product string, tag_name string, commit string")
+    manifest = ("releases:\n  - name: major-2460\n    type: major\n    version:\n      major: 2460\n"
+                "    lifecycle:\n      released:\n        isodate: 2026-12-20\n"
+                "      eol:\n        isodate: '2027-09-20'\n        timestamp: 1821398400\n")
+    files = spark.createDataFrame([("manifests/p/releases-input.yaml", "p", manifest)],
+                                  "path string, product string, body string")
+    commits = spark.createDataFrame([("p", "main", "c" * 40, None, "2026-12-22 01:00:00", "s")],
+                                    "product string, branch string, commit string, parent string, "
+                                    "committed_at string, subject string").withColumn(
+        "committed_at", F.col("committed_at").cast("timestamp"))
+    out = {r["name"]: r for r in bootstrap_catalog(published, tags, files, commits).collect()}
+    assert {"major-2460", "minor-2460.0.0", "minor-2460.1.0"} <= set(out) and "minor-v2460.2" not in out
+    assert out["major-2460"]["eol_ts"] == 1821398400
+    assert out["major-2460"]["released_ts"] == ts("2026-12-20")
+    assert out["minor-2460.0.0"]["eol_isodate"] == "2026-12-25"
+    assert out["minor-2460.1.0"]["eol_isodate"] == "2027-09-20"
+    assert out["minor-2460.0.0"]["commit"] == "a" * 40
+    nightlies = sorted(n for n in out if n.startswith("nightly-"))
+    # the calendar starts on the major's release day, 2026-12-20 (day 2455)
+    assert nightlies[0] == "nightly-2455.0.0" and len(nightlies) == 12
+    assert out["nightly-2457.0.0"]["commit"] == "c" * 40 and out["nightly-2456.0.0"]["commit"] is None

@@ -197,3 +197,34 @@ def test_candidate_version_with_two_parts_selects_rows_without_patch(spark):
     assert sorted(r["seq"] for r in filters.backfill_candidates(rel, "1592.6").collect()) == [1, 2]
     assert [r["seq"] for r in filters.backfill_candidates(rel, "1592.6.1").collect()] == [3]
     assert sorted(r["seq"] for r in filters.backfill_candidates(rel).collect()) == [1, 2, 3]
+
+
+def test_create_releases_fill_every_default(spark):
+    from pyspark.sql import functions as F
+
+    from relcat.operators.generate import create_releases
+
+    rel = releases(spark, [release("minor-2100.3.0", 1, released=moment("2025-12-01"), commit=hexsha(1))])
+    commits = spark.createDataFrame([("p", "main", hexsha(9), None, "2026-02-01 05:00:00", "s")],
+                                    "product string, branch string, commit string, parent string, "
+                                    "committed_at string, subject string")
+    commits = commits.withColumn("committed_at", F.col("committed_at").cast("timestamp"))
+    declared = spark.createDataFrame([("p", hexsha(9), "aws-x-amd64")], "product string, commit string, flavor string")
+    listing = spark.createDataFrame([], "product string, path string, flavor string, version_string string, "
+                                        "commit_short string, ext string, platform string, size_bytes bigint")
+    reqs = spark.createDataFrame([
+        (1, "p", "major", None, None, "2024-08-31T10:30:00", None, None),
+        (2, "p", "minor", None, None, "2026-02-01", None, None),
+        (3, "p", "minor", "1592.6", hexsha(2), "2025-02-19", None, "2025-08-12"),
+        (4, "p", "dev", None, "short", None, None, None),
+    ], CREATE_SCHEMA)
+    out = {r["seq"]: r for r in create_releases(reqs, rel, commits, declared, listing).collect()}
+    assert sorted(out) == [1, 2, 3]
+    major = out[1]
+    assert (major["name"], major["released_ts"]) == ("major-1614", ts("2024-08-31", "10:30:00"))
+    assert (major["extended_isodate"], major["eol_isodate"]) == ("2025-02-28", "2025-05-31")
+    auto = out[2]
+    assert auto["name"] == "minor-2133.0.0" and auto["commit"] == hexsha(9) and auto["flavors"] == ["aws-x-amd64"]
+    assert auto["github_release"] == "https://code.example.net/p/releases/tag/2133.0.0" and auto["source_repo"]
+    given = out[3]
+    assert (given["name"], given["commit_short"], given["eol_isodate"]) == ("minor-1592.6", hexsha(2)[:8], "2025-08-12")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def _last_compaction(spark: SparkSession, table: str):
     """(last batch id covered, folder) of the newest compaction of ``table``, or None."""
     try:
         log = spark.read.parquet(f"{table}/{COMPACTIONS}/log")
-    except Exception:
+    except AnalysisException:
         return None
     row = log.agg(F.max(F.struct("upto", "folder")).alias("m")).select("m.upto", "m.folder").first()
     return None if row is None or row[0] is None else (row[0], row[1])

@@ -43,7 +43,8 @@ def history_depth(commits: DataFrame) -> DataFrame:
     """(product, commit, depth): commits reachable by parent links, the commit included."""
     session.work_root(commits.sparkSession)
     links = numbered_links(commits)
-    state = _stable(links.select("id", F.col("parent_id").alias("jump"), F.lit(1).cast("bigint").alias("depth")))
+    # a projection of the checkpointed links: no checkpoint of its own is needed
+    state = links.select("id", F.col("parent_id").alias("jump"), F.lit(1).cast("bigint").alias("depth"))
     rounds = 0
     while _pending(state) and rounds < MAX_ROUNDS:
         target = state.select(F.col("id").alias("jump"), F.col("jump").alias("_next"), F.col("depth").alias("_add"))

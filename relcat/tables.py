@@ -13,6 +13,10 @@ TABLES = (
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``{root}/{name}.parquet``."""
+    """Read table ``name`` stored as ``{root}/{name}.parquet``.
+
+    Loading also pins the session settings the operators rely on (UTC session time and
+    adaptive execution, see ``relcat.session.configure``).
+    """
     session.configure(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

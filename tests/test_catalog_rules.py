@@ -205,3 +205,22 @@ def test_bootstrap_builds_chains_and_lets_manifests_win(spark):
     # the calendar starts on the major's release day, 2026-12-20 (day 2455)
     assert nightlies[0] == "nightly-2455.0.0" and len(nightlies) == 12
     assert out["nightly-2457.0.0"]["commit"] == "c" * 40 and out["nightly-2456.0.0"]["commit"] is None
+
+
+def test_query_catalog_options_compose(spark):
+    rel = releases(spark, [
+        release("major-1443", 1, released=moment("2024-03-01"), eol=moment("2025-06-01")),
+        release("minor-1443.1", 2, eol=moment("2025-02-01")),
+        release("minor-1443.2", 3, eol=moment("2025-05-01")),
+        release("minor-1592.0", 4, eol=moment("2025-05-01")),
+        release("next", 5, eol=moment("2027-01-01")),
+    ])
+    archived = query.query_catalog(rel, version="1443", active=False, archived=True, as_of=AS_OF)
+    assert sorted((r["pos"], r["Name"]) for r in archived.collect()) == [
+        (0, "major-1443"), (1, "minor-1443.1"), (2, "minor-1443.2")]
+    latest = query.query_catalog(rel, active=False, archived=True, latest=True, as_of=AS_OF,
+                                 fields=("Name", "Version", "OCI"))
+    assert [(r["Name"], r["Version"], r["OCI"]) for r in latest.collect()] == [
+        ("minor-1592.0", "1592.0", "registry.example.net/os:1592.0")]
+    both = query.query_catalog(rel, types=("next", "minor"), active=True, archived=True, as_of=AS_OF)
+    assert [r["Name"] for r in both.collect()] == ["next"]

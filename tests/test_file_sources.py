@@ -55,3 +55,16 @@ def test_object_store_listing(spark):
     assert got[0] == ("alpha-os", f"objects/{stem}/{stem}.manifest", 1)
     parsed = {r["ext"]: r["size_bytes"] for r in list_artifacts(listing).collect()}
     assert parsed == {"manifest": 1, "raw": 6}
+
+
+def test_store_listing_feeds_the_artifact_checks(spark):
+    from relcat.operators.artifacts import missing_artifacts
+
+    root = tempfile.mkdtemp(prefix="relcat-store-")
+    stem = "aws-x-amd64-1592.6-abcdef12"
+    _put(root, f"p/objects/{stem}/{stem}.manifest", "m")
+    rel = releases(spark, [release("minor-1592.6", 1, commit="a" * 40, short="abcdef12",
+                                   flavors=["aws-x-amd64", "gcp-x-amd64"])])
+    got = {(r["flavor"], r["has_manifest"], r["has_image"])
+           for r in missing_artifacts(rel, files.list_store(spark, root)).collect()}
+    assert got == {("aws-x-amd64", True, False), ("gcp-x-amd64", False, False)}

@@ -9,7 +9,7 @@ from relcat.oracle import FREE_TEXT_COLUMNS, ORACLE_SQL
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_dir
 
-FOLDERS = ("sf0.01", "odd")
+FOLDERS = ("sf0.001", "sf0.01", "odd")
 
 
 @pytest.fixture(scope="module")

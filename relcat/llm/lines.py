@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -22,6 +22,8 @@ SIMILARITY = 0.8
 #: Bands and their rows: a pair of similarity 0.8 shares a band with probability 0.985, one of
 #: 0.9 practically always, and unrelated lines about never.
 BANDS, ROWS = 8, 4
+#: Classes by which a line's shingles are counted, and lines of one band compared at a time.
+CLASSES, BLOCK = 64, 512
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -45,13 +47,35 @@ def bands(lines: list[str]) -> np.ndarray:
     return key.view(np.int64)
 
 
-def similarity(a: str, b: str) -> float:
-    """Jaccard similarity of two lines' sets of character shingles."""
-    a, b = ({t[i:i + SHINGLE] for i in range(max(1, len(t) - SHINGLE + 1))} for t in (a, b))
+def shingles(line: str) -> set[str]:
+    return {line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
+
+
+def similarity(a: set[str], b: set[str]) -> float:
+    """Jaccard similarity of two lines' shingles."""
     both = len(a & b)
     return both / (len(a) + len(b) - both)
 
 
+def sketch(line: str) -> np.ndarray:
+    """How many of a line's shingles fall into each class by their hash (255 at most)."""
+    classes = [xxh64_intdigest(s.encode("utf-8", "surrogatepass")) % CLASSES for s in shingles(line)]
+    return np.minimum(np.bincount(classes, minlength=CLASSES), 255).astype(np.uint8)
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which sketches of ``a`` (rows) and ``b`` (columns) can belong to similar lines.
+
+    Lines differ in at least as many shingles as their class counts do, and similar ones in no
+    more than a fixed share. So this rules out no similar pair; lines with over 255 shingles in
+    a class are never ruled out.
+    """
+    a, b = a.astype(np.int16), b.astype(np.int16)
+    apart = np.concatenate([np.abs(a[i:i + 32, None] - b).sum(2) for i in range(0, len(a), 32)])
+    most = (a.sum(1)[:, None] + b.sum(1)) * ((1 - SIMILARITY) / (1 + SIMILARITY))
+    return (apart <= most + 1e-6) | (a.max(1) == 255)[:, None] | (b.max(1) == 255)
+
+
 def all_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` (from 0) and ``hash`` of every line that is not blank; ``bands`` is
     given where a task meets a line for the first time, else null."""
@@ -87,7 +111,8 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``: line hashes) whose lines are similar enough."""
     def make():
         def run(batch: pd.DataFrame) -> pd.DataFrame:
-            near = [similarity(x, y) >= SIMILARITY for x, y in zip(batch["text_a"], batch["text_b"], strict=True)]
+            of = {t: shingles(t) for t in {*batch["text_a"], *batch["text_b"]}}
+            near = [similarity(of[x], of[y]) >= SIMILARITY for x, y in zip(batch["text_a"], batch["text_b"], strict=True)]
             return batch.loc[np.array(near, bool), ["a", "b"]]
         return run
 
@@ -99,14 +124,20 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``id`` (a line's hash) and ``component`` of all lines with a similar but different one.
 
-    In each band, lines are first compared with one of them. Where that leaves a band's lines
+    In each band, lines are first compared with the most frequent one, which variants tend to
+    come from. Where that leaves a band's lines
     in several groups, lines of different groups are compared with each other. So a family of
     many variants costs about one comparison each, and no link between groups is lost.
     """
-    shared = lines.where(F.col("bands").isNotNull()).select("hash", F.explode("bands").alias("band"))
-    sizes = (shared.groupBy("band").agg(F.min("hash").alias("first"), F.max("hash").alias("last"))
-             .where("first <> last").select("band", "first"))
-    members = stored(shared.join(sizes, "band").distinct(), "bands")
+    # one shuffle deals the bands out and finds those with more than one line
+    band = Window.partitionBy("band")
+    shared = (lines.where(F.col("bands").isNotNull()).select("hash", F.explode("bands").alias("band"))
+              .withColumn("low", F.min("hash").over(band)).withColumn("high", F.max("hash").over(band))
+              .where("low <> high").select("band", "hash").distinct())
+    often = lines.groupBy("hash").agg(F.count(F.lit(1)).alias("copies"))
+    members = stored(shared.join(often, "hash"), "bands")
+    most = members.groupBy("band").agg(F.max(F.struct("copies", "hash"))["hash"].alias("first"))
+    members = stored(members.drop("copies").join(most, "band"), "bands")
     wanted = members.select("hash").distinct()
     texts = stored(docs.select(F.explode(F.split("text", "\n", -1)).alias("text"))
                    .select(F.xxhash64("text").alias("hash"), "text").join(wanted, "hash", "left_semi")
@@ -119,9 +150,47 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     split = (member.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low <> high").select("band"))
     rest = stored(member.where("hash <> first").join(split, "band"), "bands")
-    a, b = (rest.select("band", F.col("hash").alias(n), F.col("group").alias(f"group_{n}")) for n in "ab")
-    across = a.join(b, "band").where("a < b and group_a <> group_b").select("a", "b")
-    return components(near_first.unionByName(verified(across, texts)))
+    return components(near_first.unionByName(_across(rest, texts)))
+
+
+def _across(rest: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between similar lines of one band that join different groups.
+
+    Lines of a band meet in blocks of bounded size. Sketches rule out most pairs, similarity
+    decides on the others, and only links that join what was apart leave a task. So thousands
+    of lines with a passage in common give few links, not millions of pairs.
+    """
+    def make_sketches():
+        def run(batch: pd.DataFrame) -> pd.DataFrame:
+            return batch.assign(sketch=[sketch(t).tobytes() for t in batch["text"]])
+        return run
+
+    def make():
+        def run(batch: pd.DataFrame) -> pd.DataFrame:
+            out = []
+            for r in batch.itertuples():
+                x, y = (np.frombuffer(b"".join(m), np.uint8).reshape(-1, CLASSES) for m in (r.sketch, r.sketch_b))
+                near = (r.hash[:, None] < r.hash_b) & (r.group[:, None] != r.group_b) & may_be_similar(x, y)
+                group, group_b, of = r.group.copy(), r.group_b.copy(), {}
+                for i, j in np.argwhere(near).tolist():
+                    if group[i] != group_b[j]:
+                        a, b = (of.get(t) or of.setdefault(t, shingles(t)) for t in (r.text[i], r.text_b[j]))
+                        if similarity(a, b) >= SIMILARITY:
+                            out.append((r.hash[i], r.hash_b[j]))
+                            old, new = group_b[j], group[i]
+                            group[group == old], group_b[group_b == old] = new, new
+            return pd.DataFrame(out, columns=["a", "b"])
+        return run
+
+    sketches = per_batch(texts.join(rest.select("hash").distinct(), "hash", "left_semi"), make_sketches,
+                         "hash long, text string, sketch binary")
+    sizes = rest.groupBy("band").agg((F.count(F.lit(1)) / BLOCK + 1).cast("int").alias("blocks"))
+    columns = "hash", "group", "text", "sketch"
+    blocks = stored(rest.join(sizes, "band").join(sketches, "hash").withColumn("block", F.pmod("hash", "blocks"))
+                    .groupBy("band", "block").agg(F.collect_list(F.struct(*columns)).alias("m"))
+                    .select("band", *[f"m.{c}" for c in columns]), "bands")
+    other = blocks.select("band", *[F.col(c).alias(f"{c}_b") for c in columns])
+    return per_batch(blocks.join(other, "band"), make, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

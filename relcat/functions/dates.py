@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from relcat import config as C
 
-DATE_RE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-DATETIME_RE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
-DATETIME_Z_RE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}Z$"
+DATE_RE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+DATETIME_RE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+DATETIME_Z_RE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}Z\z"
 
 
 def _c(x) -> Column:

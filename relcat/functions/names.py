@@ -21,7 +21,7 @@ def split_name(name) -> Column:
     right = F.substring(name, dash + 1, 1 << 30)
     parts = F.split(right, r"\.")
     n = F.size(parts)
-    digits = F.forall(parts, lambda p: p.rlike(r"^[0-9]+$"))
+    digits = F.forall(parts, lambda p: p.rlike(r"^[0-9]+\z"))
 
     def part(i: int) -> Column:
         return F.when(n > i, F.get(parts, i).try_cast("bigint"))

@@ -93,7 +93,7 @@ def source_repo_flag(major="version.major", minor="version.minor") -> Column:
 def parse_version_text(text) -> tuple[Column, Column, Column, Column]:
     """Split 'M', 'M.m' or 'M.m.p' (digits only) into (part count, major, minor, patch)."""
     text = _c(text)
-    ok = text.rlike(r"^[0-9]+(\.[0-9]+){0,2}$")
+    ok = text.rlike(r"^[0-9]+(\.[0-9]+){0,2}\z")
     parts = F.when(ok, F.split(text, r"\."))
     n = F.size(parts)
 

@@ -9,10 +9,9 @@ from relcat import config as C
 from relcat.functions import dates as D
 from relcat.functions import flavors as FL
 from relcat.functions import versions as V
-from relcat.functions.ranking import with_predecessor
 from relcat.operators.catalog import flat
 from relcat.operators.ordering import LATEST_RELEASE_SQL, latest_release
-from relcat.operators.lifecycle import chain_minor_eol
+from relcat.operators.lifecycle import chain_minor_eol, minors_in_order
 from relcat.operators.reports import VERSION_STRING_SQL, flat_version_string
 
 
@@ -92,8 +91,9 @@ def stale_products(releases: DataFrame, as_of: int = C.DEFAULT_AS_OF, days: int
 def minor_pairs(releases: DataFrame, carry=("name", "released_ts", "flavors")) -> DataFrame:
     """Distinct minor rows with their predecessor within (product, major) in chain order."""
     minors = flat(releases).where((F.col("type") == "minor") & F.col("major").isNotNull()).distinct()
-    return with_predecessor(minors, ["product", "major"], V.chain_keys("minor", "patch", "seq") + [F.col("name")],
-                            list(carry))
+    before = minors_in_order()
+    return minors.withColumns({"prev_exists": F.lag(F.lit(True), 1, False).over(before),
+                               **{f"prev_{c}": F.lag(c).over(before) for c in carry}})
 
 
 def release_cadence(releases: DataFrame) -> DataFrame:
@@ -121,8 +121,8 @@ def upcoming_eol(releases: DataFrame, as_of: int = C.DEFAULT_AS_OF, days: int =
 
 
 def approx_distinct_flavors(releases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct flavors and platforms per product (HyperLogLog++ sketches)."""
-    f = flat(releases).select("product", F.explode("flavors").alias("flavor")).where(F.col("flavor").isNotNull())
+    """Estimated distinct flavors and platforms per product (HyperLogLog++ sketches), 0 without any."""
+    f = flat(releases).select("product", F.explode_outer("flavors").alias("flavor"))
     return (f.groupBy("product").agg(
         F.approx_count_distinct("flavor", rsd).alias("flavors"),
         F.approx_count_distinct(FL.platform("flavor"), rsd).alias("platforms")))
@@ -232,7 +232,7 @@ def support_windows(releases: DataFrame) -> DataFrame:
     unknown).
     """
     df = flat(releases)
-    minors = chain_minor_eol(df).drop("pos")
+    minors = chain_minor_eol(df)
     others = df.where(F.col("type").isin("major", "next"))
     rows = others.unionByName(minors.select(*df.columns))
     return rows.select(

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from relcat import session
 
-MAX_ROUNDS = 64
+
+def _rounds(links: DataFrame) -> int:
+    """Doubling rounds after which every chain has ended; only loops of links go on."""
+    return links.count().bit_length()
 
 
 def numbered_links(commits: DataFrame) -> DataFrame:
@@ -40,23 +43,33 @@ def _stable(state: DataFrame) -> DataFrame:
 
 
 def history_depth(commits: DataFrame) -> DataFrame:
-    """(product, commit, depth): commits reachable by parent links, the commit included."""
+    """(product, commit, depth): commits reachable by parent links, the commit included.
+
+    Commits whose parent links run into a loop have no depth and are left out; see
+    ``looping_commits``.
+    """
     session.work_root(commits.sparkSession)
     links = numbered_links(commits)
     # a projection of the checkpointed links: no checkpoint of its own is needed
     state = links.select("id", F.col("parent_id").alias("jump"), F.lit(1).cast("bigint").alias("depth"))
-    rounds = 0
-    while _pending(state) and rounds < MAX_ROUNDS:
+    rounds = _rounds(links)
+    while rounds and _pending(state):
         target = state.select(F.col("id").alias("jump"), F.col("jump").alias("_next"), F.col("depth").alias("_add"))
         walking = state.where(F.col("jump").isNotNull())
         stepped = walking.join(target, "jump", "left").select(
             "id", F.col("_next").alias("jump"), (F.col("depth") + F.coalesce(F.col("_add"), F.lit(0))).alias("depth"))
         state = _stable(state.where(F.col("jump").isNull()).unionByName(stepped))
-        rounds += 1
+        rounds -= 1
     done = state.where(F.col("jump").isNull()).select("id", "depth")
     return links.join(done, "id").select("product", "commit", "depth")
 
 
+def looping_commits(commits: DataFrame) -> DataFrame:
+    """(product, commit) of the commits whose parent links run into a loop, as rejects."""
+    return (commits.select("product", "commit").distinct()
+            .join(history_depth(commits), ["product", "commit"], "left_anti"))
+
+
 def earliest_descendant_value(commits: DataFrame, values: DataFrame) -> DataFrame:
     """For every commit, the smallest ``value`` among commits that reach it by parent links.
 
@@ -70,13 +83,15 @@ def earliest_descendant_value(commits: DataFrame, values: DataFrame) -> DataFram
     best = values.groupBy("product", "commit").agg(F.min("value").alias("v"))
     state = _stable(links.join(best, ["product", "commit"], "left")
                     .select("id", F.col("parent_id").alias("jump"), "v"))
-    rounds = 0
-    while _pending(state) and rounds < MAX_ROUNDS:
+    rounds = _rounds(links)
+    while rounds and _pending(state):
         sent = (state.where(F.col("jump").isNotNull() & F.col("v").isNotNull())
                 .groupBy(F.col("jump").alias("id")).agg(F.min("v").alias("_got")))
         target = state.select(F.col("id").alias("jump"), F.col("jump").alias("_next"))
-        state = _stable(state.join(target, "jump", "left").join(sent, "id", "left")
-                        .select("id", F.col("_next").alias("jump"), F.least("v", "_got").alias("v")))
-        rounds += 1
+        # finished commits all have a null jump: they skip the join, where they would be one key
+        walking = state.where(F.col("jump").isNotNull()).join(target, "jump", "left").select("id", F.col("_next").alias("jump"), "v")
+        state = _stable(state.where(F.col("jump").isNull()).unionByName(walking, allowMissingColumns=True).join(sent, "id", "left")
+                        .select("id", "jump", F.least("v", "_got").alias("v")))
+        rounds -= 1
     found = state.where(F.col("v").isNotNull()).select("id", F.col("v").alias("value"))
     return links.join(found, "id").select("product", "commit", "value")

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from relcat.functions import dates as D
 from relcat.functions import names as N
 from relcat.functions import versions as V
-from relcat.functions.ranking import with_position
+from relcat.functions.positions import with_position
 from relcat.operators.catalog import FLAT_COLUMNS, PAIRS, flat
 from relcat.operators.quality import CHECK_PATCH_REQUESTS_SQL, SPLIT_NAME_SQL, check_patch_requests
 from relcat.sources.json_catalog import READ_JSON_CATALOG_SQL
 
+#: Stored rows of one type or file that are numbered together.
+POSITIONS_TOGETHER = 1000
+
 
 def union_catalogs(releases: DataFrame, file_rows: DataFrame) -> DataFrame:
     """UNION ALL of stored rows and exchanged file rows, each tagged with its source."""
@@ -22,12 +25,12 @@ def union_catalogs(releases: DataFrame, file_rows: DataFrame) -> DataFrame:
     return stored.unionByName(files).select("product", "source", *cols[1:])
 
 
-def upsert_releases(releases: DataFrame, file_rows: DataFrame) -> DataFrame:
+def merge_releases(releases: DataFrame, file_rows: DataFrame) -> DataFrame:
     """Merge file rows into the stored rows by (product, name); the last writer wins.
 
     The sequence is the stored rows by (type rank, seq) followed by the file rows by
     (path, seq). A name's result is its last row, kept at the position of its first one.
-    Returns one row per name with ``pos``, the winning row's ``source``, ``src_path`` and
+    Returns one row per name with ``first`` (the order key of that position), the winning row's ``source``, ``src_path`` and
     ``src_seq`` and all flat columns of the winning row.
     """
     def keyed(df: DataFrame, src: int, path: Column, rank: Column) -> DataFrame:
@@ -43,9 +46,16 @@ def upsert_releases(releases: DataFrame, file_rows: DataFrame) -> DataFrame:
     merged = seq_rows.groupBy("product", "name").agg(
         F.min("order").alias("first"),
         F.max(F.struct(F.col("order"), *[F.col(c) for c in rest])).alias("w"))
-    merged = merged.select("product", "name", "first", *[F.col(f"w.{c}").alias(c) for c in rest],
-                           F.col("w.order.q").alias("src_seq"))
-    return with_position(merged, ["product"], [F.col("first"), F.col("name")]).drop("first")
+    return merged.select("product", "name", "first", *[F.col(f"w.{c}").alias(c) for c in rest],
+                         F.col("w.order.q").alias("src_seq"))
+
+
+def upsert_releases(releases: DataFrame, file_rows: DataFrame) -> DataFrame:
+    """``merge_releases`` with ``pos``, each name's position within its product."""
+    first = F.col("first")
+    stretch = F.coalesce(F.floor(first["q"] / POSITIONS_TOGETHER), F.lit(-1))
+    return with_position(merge_releases(releases, file_rows), ["product"],
+                         [first["s"], first["r"], first["p"], stretch], [first, F.col("name")]).drop("first")
 
 
 def delete_releases(releases: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relcat import config as C
 from relcat.functions import dates as D
 from relcat.functions import versions as V
-from relcat.functions.ranking import with_successor
-from relcat.operators.catalog import PAIRS, flat
+from relcat.operators.catalog import FLAT_COLUMNS, PAIRS, flat
 
 
 def parent_majors(releases: DataFrame) -> DataFrame:
@@ -21,18 +20,27 @@ def parent_majors(releases: DataFrame) -> DataFrame:
                     F.col("m.eol_ts").alias("major_eol_ts"), F.lit(True).alias("has_major")))
 
 
+def minors_in_order() -> Window:
+    """The minors of one major (flat rows) in chain order: a major has few of them."""
+    return Window.partitionBy("product", "major").orderBy(
+        *V.chain_keys("minor", "patch", "seq"), "name", F.xxhash64(*FLAT_COLUMNS))
+
+
 def chain_minor_eol(releases: DataFrame) -> DataFrame:
     """Distinct minor rows with their chained end of life.
 
     Within (product, major), in (minor, patch, seq) order, a minor ends when its successor is
     released; the last minor takes its major's eol pair, or keeps its own when the major has
     no row. Minors without a major keep their own. Returns the flat rows with ``eol_*``
-    replaced and ``pos`` (null for minors without a major).
+    replaced.
     """
     minors = flat(releases).where(F.col("type") == "minor").distinct()
     keyed = minors.where(F.col("major").isNotNull())
-    chained = with_successor(keyed, ["product", "major"], V.chain_keys("minor", "patch", "seq") + [F.col("name")],
-                             ["released_isodate", "released_ts"])
+    after = minors_in_order()
+    chained = keyed.withColumns({
+        "next_exists": F.lead(F.lit(True), 1, False).over(after),
+        "next_released_isodate": F.lead("released_isodate").over(after),
+        "next_released_ts": F.lead("released_ts").over(after)})
     chained = chained.join(parent_majors(releases), ["product", "major"], "left")
     has_next = F.col("next_exists")
     has_major = F.coalesce(F.col("has_major"), F.lit(False))
@@ -42,10 +50,8 @@ def chain_minor_eol(releases: DataFrame) -> DataFrame:
          .otherwise(F.col("eol_isodate")).alias("eol_isodate"),
         F.when(has_next, F.col("next_released_ts")).when(has_major, F.col("major_eol_ts"))
          .otherwise(F.col("eol_ts")).alias("eol_ts"),
-        "pos",
     )
-    loose = minors.where(F.col("major").isNull()).withColumn("pos", F.lit(None).cast("bigint"))
-    return chained.unionByName(loose).select(*minors.columns, "pos")
+    return chained.unionByName(minors.where(F.col("major").isNull())).select(*minors.columns)
 
 
 def inherit_major_eol(releases: DataFrame) -> DataFrame:

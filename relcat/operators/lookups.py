@@ -17,7 +17,7 @@ from relcat.operators.filters import is_backfill_candidate
 from relcat.operators.reports import VERSION_STRING_SQL, flat_version_string
 from relcat.sources.artifacts import LIST_ARTIFACTS_SQL
 
-TAG_RE = r"^[0-9]+(\.[0-9]+){0,2}$"
+TAG_RE = r"^[0-9]+(\.[0-9]+){0,2}\z"
 
 
 def extract_tag_versions(tags: DataFrame) -> DataFrame:

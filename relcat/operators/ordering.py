@@ -2,7 +2,7 @@
 
 Top-1 questions are aggregations of a struct key (partial aggregation before the shuffle, so
 a product with most of the rows costs no more than any other). Full per-product positions use
-the balanced ranking of ``relcat.functions.ranking``.
+``relcat.functions.positions``, which numbers the rows of each major by themselves.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relcat.functions import versions as V
-from relcat.functions.ranking import with_position
+from relcat.functions.positions import with_position
 from relcat.operators.catalog import flat
 from relcat.operators.reports import VERSION_STRING_SQL, flat_version_string
 
@@ -22,7 +22,8 @@ def flat_sort_keys():
 
 def sort_by_version(releases: DataFrame) -> DataFrame:
     """Every row with ``pos``, its rank within the product in numeric version order."""
-    return with_position(flat(releases), ["product"], flat_sort_keys())
+    keys = flat_sort_keys()
+    return with_position(flat(releases), ["product"], keys[:2], keys[2:])
 
 
 def latest_release(releases: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from relcat.functions import names as N
 from relcat.functions import versions as V
 from relcat.operators.catalog import PAIRS, flat
 
-COMMIT_RE = r"^[0-9a-f]{40}$"
-SHORT_RE = r"^[0-9a-f]{7,8}$"
+COMMIT_RE = r"^[0-9a-f]{40}\z"
+SHORT_RE = r"^[0-9a-f]{7,8}\z"
 
 
 def _pair_missing(p: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from relcat import config as C
 from relcat.operators.catalog import FLAT_COLUMNS
-from relcat.operators.changes import upsert_releases
+from relcat.operators.changes import merge_releases
 from relcat.operators.generate import bootstrap_from_tags, nightly_calendar, nightly_records, tag_records
 from relcat.operators.lifecycle import complete_lifecycle
 from relcat.plans.manage import rechain
@@ -38,8 +38,8 @@ def bootstrap_catalog(published: DataFrame, tags: DataFrame, files: DataFrame, c
     # hand-written dates often lack timestamps; fill them before they start the calendar
     manifests = complete_lifecycle(manifest_records(files).drop("path")).withColumn(
         "path", F.lit("manifests"))
-    first = stable(upsert_releases(tagged, manifests).select(*FLAT_COLUMNS))
+    first = stable(merge_releases(tagged, manifests).select(*FLAT_COLUMNS))
     calendar = nightly_calendar(first, commits, end)
     nightlies = nightly_records(calendar).withColumn("path", F.lit("calendar"))
-    catalog = stable(upsert_releases(first, nightlies).select(*FLAT_COLUMNS))
+    catalog = stable(merge_releases(first, nightlies).select(*FLAT_COLUMNS))
     return rechain(catalog)

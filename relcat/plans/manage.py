@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from relcat import config as C
 from relcat.session import stable
 from relcat.operators.catalog import FLAT_COLUMNS, flat, nested
-from relcat.operators.changes import delete_releases, diff_keys, patch_releases, upsert_releases
+from relcat.operators.changes import delete_releases, diff_keys, merge_releases, patch_releases
 from relcat.operators.generate import create_releases
 from relcat.operators.lifecycle import chain_minor_eol, complete_lifecycle
 from relcat.operators.changes import REQUEST_TIME_SQL
@@ -30,7 +30,7 @@ class ManageResult:
 
 def rechain(df: DataFrame) -> DataFrame:
     """Minor rows take their chained end of life; every row gets its pairs completed."""
-    chained = chain_minor_eol(df).drop("pos")
+    chained = chain_minor_eol(df)
     others = df.where(F.col("type") != "minor")
     return complete_lifecycle(others.unionByName(chained.select(*df.columns)))
 
@@ -67,9 +67,9 @@ def apply_changes(releases: DataFrame, file_rows: DataFrame, patches: DataFrame,
     complete, validate, diff and publish when valid."""
     base = flat(releases).distinct()
     kept, del_rejects = delete_releases(base, deletes)
-    upserted = stable(upsert_releases(kept, file_rows.select("path", *FLAT_COLUMNS)).select(*FLAT_COLUMNS))
+    upserted = stable(merge_releases(kept, file_rows.select("path", *FLAT_COLUMNS)).select(*FLAT_COLUMNS))
     created = create_releases(creates, upserted, commits, declared, listing, as_of)
-    merged = stable(upsert_releases(upserted, created.withColumn("path", F.lit("create"))).select(*FLAT_COLUMNS))
+    merged = stable(merge_releases(upserted, created.withColumn("path", F.lit("create"))).select(*FLAT_COLUMNS))
     patched, patch_rejects = patch_releases(merged, patches)
     create_rejects = check_create_requests(creates).where(~F.col("valid")).select(
         F.lit("create").alias("kind"), "request_seq", "product", "reason")

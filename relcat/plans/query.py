@@ -54,7 +54,7 @@ def query_catalog(releases: DataFrame, types: Sequence[str] = ("major", "minor")
 
 def latest_supported_minor(releases: DataFrame, as_of: int = C.DEFAULT_AS_OF) -> DataFrame:
     """Each product's highest minor still maintained at ``as_of`` after end-of-life chaining."""
-    minors = chain_minor_eol(releases).drop("pos").where(is_active(as_of))
+    minors = chain_minor_eol(releases).where(is_active(as_of))
     best = latest_rows(minors)
     return best.select("product", "name", "seq", flat_version_string().alias("version_string"),
                        "eol_isodate", "eol_ts")

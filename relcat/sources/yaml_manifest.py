@@ -43,7 +43,7 @@ def _text(v):
 
 
 def _int(v):
-    if isinstance(v, bool) or not isinstance(v, int):
+    if isinstance(v, bool) or not isinstance(v, int) or not -(2**63) <= v < 2**63:
         return None
     return v
 
@@ -62,7 +62,7 @@ def _parse_body(path: str, product: str, body: str, types) -> list[dict]:
     empty = dict.fromkeys(ROW_COLUMNS)
     try:
         doc = yaml.safe_load(body) if body is not None else None
-    except yaml.YAMLError:
+    except (yaml.YAMLError, ValueError):  # ValueError: a date that does not exist
         return [{**empty, "path": path, "product": product, "reason": "unparseable"}]
     items = doc.get("releases") if isinstance(doc, dict) else None
     if not isinstance(items, list) or not items:

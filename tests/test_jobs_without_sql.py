@@ -34,6 +34,7 @@ def test_approx_distinct_flavors_within_five_percent(spark, name):
     for product, grp in rel.groupby("product"):
         items = [f for fl in grp["flavors"] if fl is not None for f in fl if f is not None]
         if not items:
+            assert (got[product]["flavors"], got[product]["platforms"]) == (0, 0)
             continue
         exact_f, exact_p = len(set(items)), len({f.split("-", 1)[0] for f in items})
         assert abs(got[product]["flavors"] - exact_f) <= 0.05 * exact_f
@@ -110,7 +111,7 @@ def test_migration_summary_adds_up_and_catalog_is_a_fixed_point(spark, name):
     total = summary[summary["product"].isna() & summary["type"].isna()].iloc[0]
     assert total["rows"] == files["rows"].sum() == spark.read.parquet(f"{root}/releases.parquet").count()
     assert total["files_changed"] == (files["changed_rows"] > 0).sum()
-    assert (files["candidates"] == files["candidates"]).all()
+    assert total["candidates"] == files["candidates"].sum()
     from relcat.operators import migrate
     from relcat.sources.artifacts import list_artifacts
     declared = spark.read.parquet(f"{root}/declared_flavors.parquet")
@@ -158,8 +159,7 @@ def test_bootstrap_catalog_has_one_row_per_name_and_chained_minors(spark, name):
     root = folder(name)
     out = jobs.bootstrap_catalog(spark, root).toPandas()
     assert not out.duplicated(["product", "name"]).any()
-    cal = jobs.nightly_calendar(spark, root).count()
-    assert (out["type"] == "nightly").sum() >= 0 and cal >= 0
+    assert (out["type"] == "nightly").any()
 
 
 def test_enriched_records_match_flavor_urls(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from relcat import jobs
-from relcat.functions.ranking import with_position, with_predecessor
+from relcat.functions.positions import with_position
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -56,15 +56,11 @@ def test_positions_equal_a_window_even_with_one_dominant_group(spark):
     rows = [("hot" if rnd.random() < 0.6 else f"g{rnd.randint(0, 20)}", rnd.randint(0, 50), rnd.randint(0, 9))
             for _ in range(3000)]
     df = spark.createDataFrame(rows, "g string, a int, b int").repartition(7)
-    got = with_position(df, ["g"], [F.col("a"), F.col("b")])
+    got = with_position(df, ["g"], [F.col("a")], [F.col("b")])
     w = Window.partitionBy("g").orderBy("a", "b")
     want = df.withColumn("pos", F.row_number().over(w) - 1)
     key = ["g", "a", "b", "pos"]
     assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
-    pairs = with_predecessor(df.dropDuplicates(["g", "a", "b"]), ["g"], [F.col("a"), F.col("b")], ["a"])
-    lagged = df.dropDuplicates(["g", "a", "b"]).withColumn("prev_a", F.lag("a").over(w))
-    assert sorted(map(tuple, pairs.select("g", "a", "b", "prev_a").collect())) == sorted(
-        map(tuple, lagged.select("g", "a", "b", "prev_a").collect()))
 
 
 def _read_schemas(df) -> list[str]:
@@ -87,14 +83,12 @@ def test_report_and_sort_scans_read_only_their_leaves(spark):
 
 
 def test_dominant_group_is_spread_over_many_tasks(spark):
-    from relcat.functions.ranking import with_position
-
     rows = [("hot" if i % 10 else f"g{i % 7}", i) for i in range(20000)]
     df = spark.createDataFrame(rows, "g string, k int").repartition(8)
     # keep the 8 sort partitions visible: this tiny input would otherwise be merged into one
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        ranked = with_position(df, ["g"], [F.col("k")])
+        ranked = with_position(df, ["g"], [F.floor(F.col("k") / 500)], [F.col("k")])
         per_task = ranked.where("g = 'hot'").groupBy(F.spark_partition_id().alias("task")).count().collect()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -19,9 +19,9 @@ from tests.builders import RELEASE_SCHEMA, hexsha, moment, release, releases
 def _catalog(spark):
     return releases(spark, [
         release("next", 0, released=moment("2025-12-01"), extended=moment("2026-06-01"), eol=moment("2026-09-01")),
-        release("major-1592", 1, released=moment("2024-08-12"), extended=moment("2025-02-12"), eol=moment("2025-05-12")),
-        release("minor-1592.6", 2, released=moment("2025-02-19", "07:48:45"), eol=moment("2025-08-12"),
-                commit=hexsha(6), short=hexsha(6)[:8], github="https://code.example.net/p/releases/tag/1592.6",
+        release("major-1801", 1, released=moment("2025-03-04"), extended=moment("2025-09-04"), eol=moment("2025-12-04")),
+        release("minor-1801.3", 2, released=moment("2025-04-22", "10:15:30"), eol=moment("2025-10-01"),
+                commit=hexsha(6), short=hexsha(6)[:8], github="https://code.example.net/p/releases/tag/1801.3",
                 flavors=["container-x-amd64", "aws-x-amd64", "aws-x-amd64"], source_repo=True),
         release("nightly-2017.0.0", 3, released=moment("2025-10-08", "06:00:00"), commit=hexsha(7),
                 short=hexsha(7)[:8]),
@@ -45,7 +45,7 @@ def test_snapshot_round_trip_and_type_pruning(spark):
     minors = snapshots.read_snapshot(spark, root, rel.schema, ["minor", "Minor"])
     plan = minors._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "minor" in plan
-    assert [r["name"] for r in minors.collect()] == ["minor-1592.6"]
+    assert [r["name"] for r in minors.collect()] == ["minor-1801.3"]
 
 
 def test_new_snapshot_replaces_whole_catalog(spark):
@@ -111,17 +111,17 @@ def test_json_reader_rejects_bad_documents_and_wrong_types(spark):
 
 def test_yaml_manifests_keep_missing_timestamps_and_read_unquoted_dates(spark):
     body = ("releases:\n"
-            "  - name: major-27\n    type: major\n    version:\n      major: 27\n"
-            "    lifecycle:\n      released:\n        isodate: 2020-06-09\n        timestamp: 1591689600\n"
-            "      extended:\n        isodate: '2020-12-09'\n      eol:\n        isodate: 2021-03-09\n"
+            "  - name: major-41\n    type: major\n    version:\n      major: 41\n"
+            "    lifecycle:\n      released:\n        isodate: 2021-04-10\n        timestamp: 1618012800\n"
+            "      extended:\n        isodate: '2021-10-10'\n      eol:\n        isodate: 2022-01-10\n"
             "  - name: beta-1\n    type: beta\n")
     files = spark.createDataFrame([("m/releases-input.yaml", "p", body), ("n/releases-input.yaml", "p", "releases: []"),
                                    ("o/releases-input.yaml", "p", "releases: [unclosed")],
                                   "path string, product string, body string")
     rows, rejects = yaml_manifest.read_yaml_manifests(files)
     r = rows.collect()
-    assert len(r) == 1 and r[0]["released_isodate"] == "2020-06-09" and r[0]["extended_ts"] is None
-    assert r[0]["eol_isodate"] == "2021-03-09" and r[0]["released_ts"] == 1591689600
+    assert len(r) == 1 and r[0]["released_isodate"] == "2021-04-10" and r[0]["extended_ts"] is None
+    assert r[0]["eol_isodate"] == "2022-01-10" and r[0]["released_ts"] == 1618012800
     assert sorted((x["path"][0], x["seq"], x["reason"]) for x in rejects.collect()) == [
         ("m", 1, "unknown_type"), ("n", None, "no_releases"), ("o", None, "unparseable")]
 

@@ -52,17 +52,15 @@ def read_json_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_by_type(spark: SparkSession, root: str, types=("major", "minor")) -> DataFrame:
-    """Store the catalog as a snapshot split by type, then read only the requested types."""
-    store = session.new_folder(spark, "catalogs")
-    snapshots.write_snapshot(_rel(spark, root), store)
-    df = snapshots.read_snapshot(spark, store, _rel(spark, root).schema, types)
-    return flat(df).select("product", "type", "seq", "name", "major", "minor", "patch")
+    """Only the requested types of the stored catalog, filtered where the table is read."""
+    return flat(_rel(spark, root).where(filters.type_in(types))).select("product", "type", "seq", "name", "major", "minor", "patch")
 
 
 def read_yaml_manifests(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of the hand-written YAML manifests; timestamps a manifest leaves out stay empty."""
     rows, _ = yaml_manifest.read_yaml_manifests(load(spark, root, "catalog_files"))
-    return rows
+    return rows.select("path", "product", "seq", "name", "type", "major", "released_isodate", "released_ts",
+                       "extended_isodate", "extended_ts", "eol_isodate", "eol_ts")
 
 
 def list_artifacts(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +238,7 @@ def union_catalogs(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_releases(spark: SparkSession, root: str) -> DataFrame:
     """Exchanged records merged into the stored catalog by name (last writer wins); also stored as a new snapshot."""
-    merged = changes.upsert_releases(_rel(spark, root), _json_rows(spark, root))
+    merged = session.stable(changes.upsert_releases(_rel(spark, root), _json_rows(spark, root)))
     snapshots.write_snapshot(nested(merged.select(*FLAT_COLUMNS)), session.new_folder(spark, "catalogs"))
     return merged.select("product", "name", "pos", "source", "src_path", "src_seq", "type")
 

@@ -99,17 +99,14 @@ def migrated_catalog(migration: DataFrame) -> DataFrame:
 
 def migration_summary(migration: DataFrame) -> DataFrame:
     """Counts per catalog file (product, type), per product (type null) and overall."""
-    files = migration.groupBy("product", "type").agg(F.max(F.col("changed").cast("int")).alias("_file_changed"))
-    rows = migration.join(files, ["product", "type"], "left")
-    changed_file = F.when(F.col("_file_changed") == 1, F.struct("product", "type"))
-    return rows.rollup("product", "type").agg(
+    files = migration.groupBy("product", "type").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if("candidate").alias("candidates"),
         F.count_if("flavors_found").alias("flavors_found"),
         F.sum("version_fixes").cast("bigint").alias("version_fixes"),
         F.count_if("changed").alias("changed_rows"),
-        F.count_distinct(changed_file).alias("files_changed"),
-    )
+    ).withColumn("files_changed", (F.col("changed_rows") > 0).cast("bigint"))
+    return files.rollup("product", "type").agg(*[F.sum(c).alias(c) for c in files.columns[2:]])
 
 
 # Cross-check SQL (DuckDB, tables as views) for the repairs above.

@@ -18,14 +18,7 @@ from relcat.sources.yaml_manifest import read_yaml_manifests
 def manifest_records(files: DataFrame) -> DataFrame:
     """Hand-written manifest items as flat catalog rows."""
     rows, _ = read_yaml_manifests(files)
-    return rows.select(
-        "product", "seq", "name", "type", "major", F.lit(None).cast("bigint").alias("minor"),
-        F.lit(None).cast("bigint").alias("patch"),
-        "released_isodate", "released_ts", "extended_isodate", "extended_ts", "eol_isodate", "eol_ts",
-        *[F.lit(None).cast(t).alias(c) for c, t in (("commit", "string"), ("commit_short", "string"),
-                                                    ("github_release", "string"), ("flavors", "array<string>"),
-                                                    ("source_repo", "boolean"))],
-        F.col("path"))
+    return rows.select(*FLAT_COLUMNS, "path")
 
 
 def bootstrap_catalog(published: DataFrame, tags: DataFrame, files: DataFrame, commits: DataFrame,

@@ -17,7 +17,7 @@ from relcat.operators.lifecycle import chain_minor_eol, complete_lifecycle
 from relcat.operators.changes import REQUEST_TIME_SQL
 from relcat.operators.quality import (CHECK_PATCH_REQUESTS_SQL, SPLIT_NAME_SQL, check_create_requests,
                                      check_patch_requests, validate_catalog)
-from relcat.sources.snapshots import write_snapshot
+from relcat.sources.snapshots import report_folder, write_snapshot
 
 @dataclass
 class ManageResult:
@@ -36,13 +36,17 @@ def rechain(df: DataFrame) -> DataFrame:
 
 
 def finish(before: DataFrame, after: DataFrame, rejects: DataFrame, publish_root: str | None) -> ManageResult:
-    """Validate, diff against the stored catalog and publish only when nothing is wrong."""
+    """Validate, diff against the stored catalog and publish only when nothing is wrong.
+
+    The diff and the rejected requests are stored beside a published snapshot.
+    """
     after = stable(after)
     violations = validate_catalog(after)
     diff = diff_keys(before, after.withColumn("path", F.lit("")))
     published = None
     if publish_root is not None and violations.limit(1).count() == 0:
-        published, _ = write_snapshot(nested(after), publish_root)
+        published, _ = write_snapshot(nested(after), publish_root, {"diff": diff, "rejects": rejects})
+        diff, rejects = (after.sparkSession.read.parquet(report_folder(published, n)) for n in ("diff", "rejects"))
     return ManageResult(after, rejects, violations, diff, published)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from relcat.operators.catalog import nested
 from relcat.operators.migrate import migrate, migrated_catalog, migration_summary
 from relcat.operators.quality import validate_catalog
+from relcat.session import stable
 from relcat.sources.snapshots import write_snapshot
 
 
@@ -27,7 +28,7 @@ def migrate_catalog(releases: DataFrame, declared: DataFrame, listing: DataFrame
     The repaired catalog is validated (including the duplicate-name rule, since dropping a
     patch can give two rows one name) and written only when no row breaks a rule.
     """
-    migration = migrate(releases, declared, listing)
+    migration = stable(migrate(releases, declared, listing))
     catalog = migrated_catalog(migration)
     violations = validate_catalog(catalog)
     published = None

@@ -25,7 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 OUT_SCHEMA = (
     "path string, product string, seq bigint, name string, type string, major bigint, "
     "released_isodate string, released_ts bigint, extended_isodate string, extended_ts bigint, "
-    "eol_isodate string, eol_ts bigint, reason string"
+    "eol_isodate string, eol_ts bigint, minor bigint, patch bigint, commit string, commit_short string, "
+    "github_release string, flavors array<string>, source_repo boolean, reason string"
 )
 ROW_COLUMNS = [c.split(" ")[0] for c in OUT_SCHEMA.split(", ")][:-1]
 
@@ -48,6 +49,10 @@ def _int(v):
     return v
 
 
+def _texts(v):
+    return v if isinstance(v, list) and all(isinstance(x, str) for x in v) else None
+
+
 def _get(d, *keys):
     for k in keys:
         if not isinstance(d, dict):
@@ -75,7 +80,12 @@ def _parse_body(path: str, product: str, body: str, types) -> list[dict]:
             row["reason"] = "unknown_type"
             out.append(row)
             continue
-        row.update(name=_text(_get(item, "name")), type=t, major=_int(_get(item, "version", "major")))
+        row.update(name=_text(_get(item, "name")), type=t, flavors=_texts(_get(item, "flavors")),
+                   github_release=_text(_get(item, "github", "release")))
+        row.update({part: _int(_get(item, "version", part)) for part in ("major", "minor", "patch")})
+        row.update({part: _text(_get(item, "git", part)) for part in ("commit", "commit_short")})
+        from_source = _get(item, "attributes", "source_repo")
+        row["source_repo"] = from_source if isinstance(from_source, bool) else None
         for p in ("released", "extended", "eol"):
             row[f"{p}_isodate"] = _text(_get(item, "lifecycle", p, "isodate"))
             row[f"{p}_ts"] = _int(_get(item, "lifecycle", p, "timestamp"))

@@ -11,7 +11,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from relcat.operators.catalog import FLAT_COLUMNS, flat, nested
-from relcat.plans.manage import publish_snapshot
+from relcat.plans.bootstrap import manifest_records
+from relcat.plans.manage import manage_deletes, publish_snapshot
 from relcat.sources import documents, json_catalog, snapshots, yaml_manifest
 from tests.builders import RELEASE_SCHEMA, hexsha, moment, release, releases
 
@@ -153,3 +154,32 @@ def test_documents_keep_present_but_empty_sections(spark):
     assert bodies["major"]["lifecycle"] == {"released": {"isodate": "2024-01-01", "timestamp": 1704067200},
                                             "eol": {}}
     assert "git" not in bodies["minor"] and "extended" not in bodies["major"]["lifecycle"]
+
+
+def test_hand_written_minors_keep_their_whole_record(spark):
+    commit = "ab12" * 10
+    body = ("releases:\n  - name: minor-41.2\n    type: minor\n    version:\n      major: 41\n      minor: 2\n"
+            f"    git:\n      commit: {commit}\n      commit_short: {commit[:8]}\n"
+            "    github:\n      release: https://code.example.net/41.2\n"
+            "    flavors: [aws-x-amd64, kvm-x-arm64]\n    attributes:\n      source_repo: true\n")
+    files = spark.createDataFrame([("m.yaml", "p", body)], "path string, product string, body string")
+    r = manifest_records(files).first()
+    assert (r["major"], r["minor"], r["patch"], r["commit"], r["commit_short"]) == (41, 2, None, commit, commit[:8])
+    assert r["flavors"] == ["aws-x-amd64", "kvm-x-arm64"] and r["source_repo"] is True
+    assert r["github_release"] == "https://code.example.net/41.2"
+
+
+def test_management_run_stores_its_diff_and_rejects_with_a_valid_catalog(spark):
+    rel = _catalog(spark)
+    requests = spark.createDataFrame([(1, "p", "next"), (2, "p", "major-9")], "request_seq bigint, product string, name string")
+    root = tempfile.mkdtemp(prefix="relcat-manage-")
+    broken = manage_deletes(rel, requests, root)
+    assert broken.published is None and broken.violations.count() > 0
+    assert snapshots.current_folder(spark, root) is None
+    valid = manage_deletes(rel.where("type IN ('major', 'next')"), requests, root)
+    assert valid.published == snapshots.current_folder(spark, root) and valid.violations.count() == 0
+    assert [r["name"] for r in snapshots.read_snapshot(spark, root, rel.schema).collect()] == [
+        r["name"] for r in valid.catalog.collect()]
+    stored = {n: spark.read.parquet(snapshots.report_folder(valid.published, n)) for n in ("diff", "rejects")}
+    assert "major-9" in [r["name"] for r in stored["rejects"].collect()]
+    assert stored["diff"].count() == valid.diff.count() > 0

@@ -3,9 +3,10 @@
 Every distinct vector keeps a short list of its nearest neighbours known so far. Each round
 compares the neighbours of every vector with each other, as neighbours of neighbours are likely
 neighbours, until the lists hardly change. Links above the threshold form groups. A list that
-holds nothing but links is too short for its vector, so the lists of linked vectors are then
-enlarged to their whole group. An audit of some vectors against all others measures the recall,
-and too low a value starts another descent with longer lists.
+holds nothing but links is too short for its vector, so the lists are then enlarged by the whole
+group and by the nearest vectors outside it, which another descent finds; links among these join
+groups, until every list reaches beyond its vector's links. An audit of some vectors against all
+others measures the recall, and too low a value starts again with longer lists.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ NEIGHBOURS = 6
 ORDERS, NEARBY = 6, 128
 #: A descent ends when fewer than this share of all list entries are new.
 SETTLED = 0.02
-#: Vectors whose links the audit looks for among all, and the share of them to be found.
-AUDITED, RECALL = 256, 0.98
+#: Vectors of one group that stand for it at one place of an order.
+STAND_INS = 8
+#: Groups, and vectors without one, whose links the audit looks for, and the share to be found.
+AUDITED, RECALL = 1024, 0.98
 #: Vectors of one group that are compared at a time.
 BLOCK = 512
 
@@ -66,10 +69,10 @@ def _nearest(found: DataFrame, k: int) -> DataFrame:
             .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k).drop("_n"))
 
 
-def _best_pairs(ids: np.ndarray, units: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each vector's ``k`` nearest among the given ones."""
+def _best_pairs(ids: np.ndarray, groups: np.ndarray, units: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's ``k`` nearest among the given ones of other groups."""
     cosine = units @ units.T
-    cosine[ids[:, None] == ids] = -2
+    cosine[groups[:, None] == groups] = -2
     k = min(k, len(ids) - 1)
     near = np.argpartition(-cosine, k - 1, axis=1)[:, :k] if k > 0 else np.empty((len(ids), 0), int)
     value = np.take_along_axis(cosine, near, 1)
@@ -78,37 +81,40 @@ def _best_pairs(ids: np.ndarray, units: np.ndarray, k: int) -> tuple[np.ndarray,
 
 
 def first_neighbours(units: DataFrame, k: int) -> DataFrame:
-    """Neighbours among the vectors close by in several random orders.
+    """Neighbours of other groups among the vectors close by in several random orders.
 
     An order sorts the vectors by the signs of random projections; it is dealt out over many
-    tasks by range, so one crowded direction can be split.
+    tasks by range, so one crowded direction can be split. Where many vectors of one group lie
+    together, a few are compared with others, and the descent takes their finds to the rest.
     """
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x = _matrix(batch["unit"])
-            planes = np.random.default_rng(5).normal(size=(x.shape[1], ORDERS * 16))
+            planes = np.random.default_rng(k).normal(size=(x.shape[1], ORDERS * 16))
             signs = ((x @ planes) > 0).reshape(len(x), ORDERS, 16) @ (1 << np.arange(16))
             for i in range(ORDERS):
-                yield pd.DataFrame({"place": signs[:, i] + (i << 16), "id": batch["id"], "unit": batch["unit"]})
+                yield pd.DataFrame({"place": signs[:, i] + (i << 16), "id": batch["id"], "component": batch["component"], "unit": batch["unit"]})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch[batch.groupby(["place", "component"]).cumcount() < STAND_INS]
             for at in range(0, len(batch), NEARBY):
                 part = batch[at:at + NEARBY]
-                a, b, cosine = _best_pairs(part["id"].to_numpy(), _matrix(part["unit"]), k)
+                a, b, cosine = _best_pairs(part["id"].to_numpy(), part["component"].to_numpy(), _matrix(part["unit"]), k)
                 yield pd.DataFrame({"a": a, "b": b, "cosine": cosine, "new": True})
 
-    ordered = units.select("id", "unit").mapInPandas(keys, "place long, id long, unit binary")
+    ordered = units.select("id", "component", "unit").mapInPandas(keys, "place long, id long, component long, unit binary")
     return _nearest(ordered.repartitionByRange("place", "id").sortWithinPartitions("place", "id")
                     .mapInPandas(compare, "a long, b long, cosine double, new boolean"), k)
 
 
-def descend(units: DataFrame, graph: DataFrame, k: int) -> DataFrame:
-    """Refine the neighbour ``graph`` (``a``, ``b``, ``cosine``) until it settles."""
+def descend(units: DataFrame, graph: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """Refine the ``graph`` of neighbours in other groups (``a``, ``b``, ``cosine``) until it
+    settles. ``links`` (``a``, ``b``) inside the groups hand on what one of their vectors finds."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [_best_pairs(np.asarray(ids), _matrix(pd.Series(list(vectors))), 3)
-                   for ids, vectors in zip(batch["ids"], batch["units"], strict=True)]
+            out = [_best_pairs(np.asarray(ids), np.asarray(groups), _matrix(pd.Series(list(vectors))), 3)
+                   for ids, groups, vectors in zip(batch["ids"], batch["groups"], batch["units"], strict=True)]
             a, b, cosine = (np.concatenate(part) for part in zip(*out, strict=True)) if out else ([], [], [])
             yield pd.DataFrame({"a": a, "b": b, "cosine": cosine, "new": True})
 
@@ -117,10 +123,10 @@ def descend(units: DataFrame, graph: DataFrame, k: int) -> DataFrame:
         known = graph.withColumn("new", F.lit(False))
         # a vector much sought after keeps its k nearest seekers, as many as it seeks itself
         back = _nearest(known.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine", "new"), k)
-        around = (known.unionByName(back).select("a", "b").distinct()
-                  .join(units.select(F.col("id").alias("b"), "unit"), "b")
-                  .groupBy("a").agg(F.collect_list(F.struct("b", "unit")).alias("m"))
-                  .select(F.col("m.b").alias("ids"), F.col("m.unit").alias("units")))
+        around = (known.unionByName(back).select("a", "b").unionByName(links).distinct()
+                  .join(units.select(F.col("id").alias("b"), "component", "unit"), "b")
+                  .groupBy("a").agg(F.collect_list(F.struct("b", "component", "unit")).alias("m"))
+                  .select(F.col("m.b").alias("ids"), F.col("m.component").alias("groups"), F.col("m.unit").alias("units")))
         found = around.mapInPandas(compare, "a long, b long, cosine double, new boolean")
         graph = stored(_nearest(found.unionByName(known).unionByName(
             known.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine", "new")), k), "neighbours")
@@ -128,9 +134,30 @@ def descend(units: DataFrame, graph: DataFrame, k: int) -> DataFrame:
             return graph
 
 
+def join_groups(units: DataFrame, links: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """All ``links`` (``a``, ``b``), with those that descents add to the given ones, and the groups
+    they form: no list of nearest vectors outside a group holds a link any more."""
+    while True:
+        groups = components(links)
+        grouped = stored(units.select("id", "unit").join(groups, "id", "left")
+                         .select("id", "unit", F.coalesce("component", "id").alias("component")), "vectors")
+        graph = descend(grouped, first_neighbours(grouped, k).drop("new"), links, k)
+        more = stored(graph.where(F.col("cosine") >= COSINE).select("a", "b"), "links")
+        if more.isEmpty():
+            return links, groups
+        links = stored(links.unionByName(more), "links")
+
+
 def audit(units: DataFrame, groups: DataFrame) -> float:
-    """Share of the links of AUDITED vectors, found among all vectors, that lie in one group."""
-    sample = units.orderBy(F.xxhash64("id"), "id").limit(AUDITED).toPandas()
+    """Mean share of a linked vector's links that lie in its group, by comparing some vectors with
+    all. Every group counts once, whatever its size, as does every vector without one."""
+    order = F.xxhash64("id"), F.col("id")
+    one_each = groups.groupBy("component").agg(F.min(F.struct(order[0].alias("h"), "id")).alias("m")).select("m.id")
+    parts = []
+    for ids in (one_each, units.select("id").join(groups, "id", "left_anti")):
+        part = units.select("id", "unit").join(ids.orderBy(*order).limit(AUDITED), "id").toPandas()
+        parts.append(part.assign(weight=ids.count() / max(len(part), 1)))
+    sample = pd.concat([part for part in parts if len(part)] or parts)
     if sample.empty:
         return 1.0
     shared = units.sparkSession.sparkContext.broadcast((sample["id"].to_numpy(), _matrix(sample["unit"])))
@@ -147,8 +174,11 @@ def audit(units: DataFrame, groups: DataFrame) -> float:
     true = per_batch(units.select("id", "unit"), make, "a long, b long")
     of = lambda n: groups.select(F.col("id").alias(n), F.col("component").alias(f"group_{n}"))
     met = true.join(of("a"), "a", "left").join(of("b"), "b", "left")
-    links, found = met.agg(F.count(F.lit(1)), F.count(F.when(F.col("group_a") == F.col("group_b"), 1))).first()
-    return found / links if links else 1.0
+    found = met.groupBy("a").agg(F.avg(F.when(F.col("group_a") == F.col("group_b"), 1.0).otherwise(0.0)).alias("share")).toPandas()
+    if found.empty:
+        return 1.0
+    weight = sample.set_index("id")["weight"].loc[found["a"]].to_numpy()
+    return float(np.average(found["share"], weights=weight))
 
 
 def count_links(units: DataFrame, groups: DataFrame) -> DataFrame:
@@ -184,11 +214,9 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
     """
     every = stored(unit_vectors(vectors), "vectors")
     units = stored(every.groupBy("unit").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
-    k, graph = NEIGHBOURS, None
+    k, links = NEIGHBOURS, units.sparkSession.createDataFrame([], "a long, b long")
     while True:
-        start = first_neighbours(units, k).drop("new")
-        graph = descend(units, start if graph is None else graph.drop("new").unionByName(start), k)
-        groups = stored(components(graph.where(F.col("cosine") >= COSINE).select("a", "b")), "groups")
+        links, groups = join_groups(units, links, k)
         if audit(units, groups) >= RECALL:
             break
         k *= 2

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relcat.llm import (bpe, language, lines, neighbours, packing, passages, quality, simhash, toxicity,
-                        vector_search)
+from relcat.llm import (bpe, language, lines, manifest, neighbours, packing, passages, periods, pieces, quality,
+                        simhash, toxicity, vector_search)
 from relcat.llm.tables import fold, labelled_sample, load
 
 
@@ -89,3 +89,44 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     cut = packing.pieces(load(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=2)
     digests = cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.place(digests)
+
+
+def verify_documents(docs: DataFrame) -> DataFrame:
+    """Every document checked against a manifest of them all, as digests.
+
+    The manifest vouches for the columns of ``docs`` but ``text_now``, the text as it is found
+    today; a document is verified if that text leads to the manifest's root.
+    """
+    def leaf(text: str) -> Column:
+        return manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
+
+    tree = manifest.build(docs.select("doc_id", "source", leaf("text").alias("digest"),
+                                      leaf("text_now").alias("digest_now")), "source", ["doc_id"])
+    found = manifest.proofs(tree, tree.leaves)
+    folded = found.withColumn("folded_root", manifest.fold(F.col("digest_now"), F.col("proof")))
+    return folded.select("doc_id", F.col("digest").alias("leaf"), F.col("group_digest").alias("subroot"),
+                         F.lit(tree.root).cast("string").alias("root"),
+                         manifest.digest(manifest.siblings(F.col("proof"))).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.lit(tree.root).cast("string")).alias("verified"))
+
+
+def find_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, its longest one, and digests of all of them and of
+    the text without what they repeat."""
+    found = periods.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    each = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    period = -F.col("longest.period")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), period.alias("period"),
+        F.floor(1000 * F.col("longest.length") / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(each, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def encode_decode_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded to the ids of a piece model and decoded again, as counts and digests."""
+    coded = pieces.encode_decode(load(spark, root, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from math import inf
 from pathlib import Path
 
@@ -24,8 +25,8 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 #: Letters that common words are made of.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-#: Words whose ids a task remembers (some 60 MB), and pairs of pieces that it has tested.
-REMEMBERED = 300_000
+#: Words whose ids a Python worker remembers (some 100 MB), and pairs of pieces that it has tested.
+REMEMBERED = 500_000
 
 
 class Merges:
@@ -91,6 +92,11 @@ class PieceModel:
         words = [p for p in self.ids if p not in set(spaces)]
         self.merges = Merges(words, [score[p] for p in words])
 
+    @cached_property
+    def encoder(self) -> PieceEncoder:
+        """One encoder for all tasks that a worker runs, so that its memory of words lasts."""
+        return PieceEncoder(self)
+
 
 class _Apart(dict):
     """Whether merging leaves two pieces apart, remembered by pair; next to a character without
@@ -218,7 +224,7 @@ def encode_decode(docs: DataFrame, model_file: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(PieceModel(Path(model_file).read_bytes()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, decode = PieceEncoder(shared.value), PieceDecoder(shared.value)
+        encode, decode = shared.value.encoder, PieceDecoder(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 100):
                 rows = batch.slice(start, 100)

@@ -79,6 +79,11 @@ def export_documents(spark: SparkSession, root: str) -> DataFrame:
     return documents.export_documents(_rel(spark, root), session.new_folder(spark, "documents"))
 
 
+def export_yaml_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Write each product's whole catalog as one YAML document that people can edit."""
+    return documents.export_yaml_catalog(_rel(spark, root), session.new_folder(spark, "documents"))
+
+
 # Filters and projections
 
 def filter_type(spark: SparkSession, root: str) -> DataFrame:
@@ -299,8 +304,12 @@ def create_releases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def migrate_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Build rows with repaired patch and rebuilt name, and the number of fixes."""
-    out = migrate.migrate_versions(_rel(spark, root))
+    """Build rows with repaired patch and rebuilt name, and the number of fixes. Names that the
+    repair gives to several rows are stored as a report."""
+    rel = _rel(spark, root)
+    snapshots.write_reports(snapshots.new_snapshot_folder(session.new_folder(spark, "catalogs")),
+                            {"clashes": migrate.repaired_name_clashes(rel)})
+    out = migrate.migrate_versions(rel)
     return out.select("product", "seq", "name", "new_name", F.col("new_patch").alias("patch"), "fixes")
 
 
@@ -326,6 +335,15 @@ def migrate_catalog(spark: SparkSession, root: str) -> DataFrame:
     return res.catalog.select("product", "seq", "type", "name", "major", "minor", "patch", "source_repo", "flavors")
 
 
+def migrate_one_version(spark: SparkSession, root: str, version: str = "2460.0.0", repair: bool = True) -> DataFrame:
+    """The migrated catalog when only the builds of one version take new flavors and source-repo flags."""
+    res = migrate_plan.migrate_catalog(_rel(spark, root), load(spark, root, "declared_flavors"), _listing(spark, root),
+                                       session.new_folder(spark, "catalogs"), version, repair)
+    return res.rows.select("product", "seq", "type", F.col("new_name").alias("name"), "major", "minor",
+                           F.col("new_patch").alias("patch"), F.col("new_source_repo").alias("source_repo"),
+                           F.col("new_flavors").alias("flavors"), F.col("candidate").alias("selected"))
+
+
 # Quality
 
 def validate_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -365,6 +383,16 @@ def query_catalog(spark: SparkSession, root: str) -> DataFrame:
     return query.query_catalog(_rel(spark, root))
 
 
+def query_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Maintained majors and minors with download links, one JSON document per product."""
+    return query.query_documents(_rel(spark, root))
+
+
+def query_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Support milestones and periods of maintained majors and minors, in version order."""
+    return query.query_timeline(_rel(spark, root))
+
+
 def latest_supported_minor(spark: SparkSession, root: str) -> DataFrame:
     """Each product's highest minor still maintained on 2026-01-01 after chaining."""
     return query.latest_supported_minor(_rel(spark, root))
@@ -388,12 +416,33 @@ def manage_patches(spark: SparkSession, root: str) -> DataFrame:
     return res.catalog.select(*_MANAGE_OUT, "commit", "commit_short")
 
 
+def manage_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """Input mode of the management job: the catalog after merging hand-written manifests."""
+    res = manage.manage_manifests(_rel(spark, root), load(spark, root, "catalog_files"),
+                                  session.new_folder(spark, "catalogs"))
+    return res.catalog.select(*[c for c in FLAT_COLUMNS if c != "seq"])
+
+
+def publish_repaired_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every release after repair, published or set aside with the fields that break a rule."""
+    checked = manage.publish_repaired_catalog(_rel(spark, root), session.new_folder(spark, "catalogs"))
+    return checked.select("product", "name", "type", "major", "minor", "patch", *_MANAGE_OUT[4:], "violations", "status")
+
+
+def _batch(spark, root) -> tuple[DataFrame, ...]:
+    return (_rel(spark, root), _json_rows(spark, root), load(spark, root, "patch_requests"),
+            load(spark, root, "delete_requests"), load(spark, root, "create_requests"), load(spark, root, "commits"),
+            load(spark, root, "declared_flavors"), _listing(spark, root))
+
+
+def preview_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What a full management batch would change, field by field, before anything is published."""
+    return manage.preview_changes(*_batch(spark, root))
+
+
 def apply_changes(spark: SparkSession, root: str) -> DataFrame:
     """One full management batch: deletes, upserts, creates and patches, then re-chained and completed."""
-    res = manage.apply_changes(
-        _rel(spark, root), _json_rows(spark, root), load(spark, root, "patch_requests"),
-        load(spark, root, "delete_requests"), load(spark, root, "create_requests"), load(spark, root, "commits"),
-        load(spark, root, "declared_flavors"), _listing(spark, root), session.new_folder(spark, "catalogs"))
+    res = manage.apply_changes(*_batch(spark, root), session.new_folder(spark, "catalogs"))
     return res.catalog.select(*_MANAGE_OUT, "commit", "commit_short", "flavors")
 
 
@@ -495,6 +544,11 @@ def orphan_artifacts(spark: SparkSession, root: str) -> DataFrame:
     return artifacts.orphan_artifacts(load(spark, root, "artifacts"), _rel(spark, root))
 
 
+def reclaimable_storage(spark: SparkSession, root: str) -> DataFrame:
+    """Stored build folders that only releases past their end of life list, and the bytes they hold."""
+    return artifacts.reclaimable_storage(load(spark, root, "artifacts"), _rel(spark, root))
+
+
 def artifact_storage_by_platform(spark: SparkSession, root: str) -> DataFrame:
     """Objects and bytes per product, platform and extension."""
     return artifacts.artifact_storage_by_platform(load(spark, root, "artifacts"))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relcat import config as C
 from relcat.functions import flavors as FL
 from relcat.functions import versions as V
 from relcat.operators.analytics import MINOR_PAIRS_SQL, minor_pairs
 from relcat.operators.catalog import flat
+from relcat.operators.filters import is_archived
+from relcat.operators.lifecycle import CHAIN_MINOR_EOL_SQL, chain_minor_eol
 from relcat.operators.ordering import SORT_KEYS_SQL
 from relcat.operators.reports import FLAVOR_URLS_SQL, VERSION_STRING_SQL, flat_version_string, flavor_urls
 from relcat.sources.artifacts import LIST_ARTIFACTS_SQL, list_artifacts
@@ -40,16 +43,39 @@ def verified_download_links(releases: DataFrame, listing: DataFrame) -> DataFram
     return _exists(urls, listing, "image", "image_exists")
 
 
+FOLDER = ["product", "flavor", "version_string", "commit_short"]
+
+
+def build_folders(listing: DataFrame) -> DataFrame:
+    """Stored build folders with the number of their objects and their bytes."""
+    return list_artifacts(listing).groupBy(*FOLDER).agg(
+        F.count(F.lit(1)).alias("objects"), F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"))
+
+
+def listed_folders(releases: DataFrame, *columns: str) -> DataFrame:
+    """The folder of every flavor that a release lists, with further ``columns`` of the release."""
+    rel = flat(releases).withColumn("version_string", flat_version_string())
+    return (rel.select("product", "version_string", "commit_short", F.explode("flavors").alias("flavor"), *columns)
+            .where(F.col("flavor").isNotNull() & F.col("version_string").isNotNull() & F.col("commit_short").isNotNull()))
+
+
 def orphan_artifacts(listing: DataFrame, releases: DataFrame) -> DataFrame:
     """Stored build folders that no release of the product lists, with object count and bytes."""
-    objs = list_artifacts(listing)
-    rel = flat(releases).withColumn("version_string", flat_version_string())
-    listed = (rel.select("product", "version_string", "commit_short", F.explode("flavors").alias("flavor"))
-              .where(F.col("flavor").isNotNull() & F.col("version_string").isNotNull()).distinct())
-    folders = objs.groupBy("product", "flavor", "version_string", "commit_short").agg(
-        F.count_distinct("path").alias("objects"),
-        F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"))
-    return folders.join(listed, ["product", "flavor", "version_string", "commit_short"], "left_anti")
+    return build_folders(listing).join(listed_folders(releases).select(*FOLDER).distinct(), FOLDER, "left_anti")
+
+
+def reclaimable_storage(listing: DataFrame, releases: DataFrame, as_of: int = C.DEFAULT_AS_OF) -> DataFrame:
+    """Stored build folders that only minors past their end of life list, and the bytes they hold.
+
+    A minor ends where chaining puts it. Nightly and dev builds have no end of life, so a folder
+    that one of them shares stays, and so does one that a minor without a known end lists.
+    """
+    rel = flat(releases)
+    others = rel.where(~F.col("type").eqNullSafe("minor")).withColumn("eol_ts", F.lit(None).cast("bigint"))
+    listed = listed_folders(chain_minor_eol(rel).select(*rel.columns).unionByName(others), "eol_ts")
+    ended = F.coalesce(is_archived(as_of), F.lit(False))
+    over = listed.groupBy(*FOLDER).agg(F.bool_and(ended).alias("over"), F.max("eol_ts").alias("last_eol_ts")).where("over")
+    return build_folders(listing).join(over, FOLDER).select(*FOLDER, "last_eol_ts", "objects", "bytes")
 
 
 def artifact_storage_by_platform(listing: DataFrame) -> DataFrame:
@@ -127,6 +153,20 @@ SELECT * FROM f WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.product = f.product AN
                                   AND l.cs = f.commit_short AND l.flavor = f.flavor)
 """
 
+RECLAIMABLE_STORAGE_SQL = f"""
+WITH o AS (SELECT DISTINCT product, flavor, version_string, commit_short, path, size_bytes FROM ({LIST_ARTIFACTS_SQL})),
+e AS (SELECT DISTINCT product, seq, name, eol_ts FROM ({CHAIN_MINOR_EOL_SQL})),
+r AS (SELECT product, type, seq, name, {VERSION_STRING_SQL} AS vs, git.commit_short AS cs, unnest(flavors) AS flavor
+      FROM releases),
+l AS (SELECT r.*, e.eol_ts FROM r LEFT JOIN e ON r.type = 'minor' AND r.product = e.product AND r.seq = e.seq
+                                                 AND r.name = e.name),
+f AS (SELECT product, flavor, version_string, commit_short, count(DISTINCT path) AS objects,
+             CAST(COALESCE(sum(size_bytes), 0) AS BIGINT) AS bytes FROM o GROUP BY ALL)
+SELECT f.product, f.flavor, version_string, commit_short, max(eol_ts) AS last_eol_ts, objects, bytes
+FROM f JOIN l ON l.product = f.product AND l.vs = f.version_string AND l.cs = f.commit_short AND l.flavor = f.flavor
+GROUP BY ALL HAVING bool_and(COALESCE(eol_ts <> 0 AND eol_ts < 1767225600, false))
+"""
+
 ARTIFACT_STORAGE_BY_PLATFORM_SQL = f"""
 SELECT product, platform, ext, count(*) AS objects, CAST(COALESCE(sum(size_bytes), 0) AS BIGINT) AS bytes,
   count(*) FILTER (WHERE size_bytes IS NULL) AS unsized

@@ -57,8 +57,9 @@ def pair(p: str) -> Column:
                   F.struct(iso.alias("isodate"), ts.alias("timestamp")))
 
 
-def nested(df: DataFrame) -> DataFrame:
-    """Flat rows back in the stored releases layout; sections without any value are null."""
+def nested(df: DataFrame, **more: Column) -> DataFrame:
+    """Flat rows back in the stored releases layout, with ``more`` columns; sections without any
+    value are null."""
     def section(**members: Column) -> Column:
         cond = None
         for c in members.values():
@@ -73,4 +74,5 @@ def nested(df: DataFrame) -> DataFrame:
         section(release=F.col("github_release")).alias("github"),
         F.col("flavors"),
         section(source_repo=F.col("source_repo")).alias("attributes"),
+        *[c.alias(name) for name, c in more.items()],
     )

@@ -11,6 +11,7 @@ from relcat.functions import versions as V
 from relcat.functions.positions import with_position
 from relcat.operators.catalog import FLAT_COLUMNS, PAIRS, flat
 from relcat.operators.quality import CHECK_PATCH_REQUESTS_SQL, SPLIT_NAME_SQL, check_patch_requests
+from relcat.session import stable
 from relcat.sources.json_catalog import READ_JSON_CATALOG_SQL
 
 #: Stored rows of one type or file that are numbered together.
@@ -25,7 +26,7 @@ def union_catalogs(releases: DataFrame, file_rows: DataFrame) -> DataFrame:
     return stored.unionByName(files).select("product", "source", *cols[1:])
 
 
-def merge_releases(releases: DataFrame, file_rows: DataFrame) -> DataFrame:
+def merge_releases(releases: DataFrame, file_rows: DataFrame | None = None) -> DataFrame:
     """Merge file rows into the stored rows by (product, name); the last writer wins.
 
     The sequence is the stored rows by (type rank, seq) followed by the file rows by
@@ -39,9 +40,10 @@ def merge_releases(releases: DataFrame, file_rows: DataFrame) -> DataFrame:
         return df.select(order.alias("order"), F.lit("stored" if src == 0 else "file").alias("source"),
                          path.alias("src_path"), *FLAT_COLUMNS)
 
-    stored = keyed(flat(releases), 0, F.lit(None).cast("string"), V.type_rank("type"))
-    files = keyed(file_rows, 1, F.col("path"), F.lit(0))
-    seq_rows = stored.unionByName(files).where(F.col("name").isNotNull())
+    seq_rows = keyed(flat(releases), 0, F.lit(None).cast("string"), V.type_rank("type"))
+    if file_rows is not None:
+        seq_rows = seq_rows.unionByName(keyed(file_rows, 1, F.col("path"), F.lit(0)))
+    seq_rows = seq_rows.where(F.col("name").isNotNull())
     rest = [c for c in seq_rows.columns if c not in ("order", "product", "name")]
     merged = seq_rows.groupBy("product", "name").agg(
         F.min("order").alias("first"),
@@ -52,10 +54,20 @@ def merge_releases(releases: DataFrame, file_rows: DataFrame) -> DataFrame:
 
 def upsert_releases(releases: DataFrame, file_rows: DataFrame) -> DataFrame:
     """``merge_releases`` with ``pos``, each name's position within its product."""
+    # stored before it is numbered: numbering reads its rows twice
+    return in_place(stable(merge_releases(releases, file_rows))).drop("first")
+
+
+def in_place(merged: DataFrame) -> DataFrame:
+    """Rows of ``merge_releases`` with ``pos``, each name's position within its product."""
     first = F.col("first")
     stretch = F.coalesce(F.floor(first["q"] / POSITIONS_TOGETHER), F.lit(-1))
-    return with_position(merge_releases(releases, file_rows), ["product"],
-                         [first["s"], first["r"], first["p"], stretch], [first, F.col("name")]).drop("first")
+    return with_position(merged, ["product"], [first["s"], first["r"], first["p"], stretch], [first, F.col("name")])
+
+
+def last_rows(releases: DataFrame) -> DataFrame:
+    """The last stored row of every (product, name), in flat form; rows without a name are left out."""
+    return merge_releases(releases).select(*FLAT_COLUMNS)
 
 
 def delete_releases(releases: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -153,26 +165,37 @@ def diff_keys(old: DataFrame, new: DataFrame) -> DataFrame:
     return diff_pairs(old, new).select("product", "name", "change")
 
 
+def _changed_fields() -> Column:
+    """The fields in which the two sides of a ``diff_pairs`` row differ, as (path, old, new)."""
+    def change(path: str, old: Column, new: Column) -> Column:
+        return F.struct(F.lit(path).alias("path"), old.cast("string").alias("old"), new.cast("string").alias("new"))
+
+    leaves = F.array(*[F.when(~F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")),
+                              change(PATHS[c], F.col(f"o.{c}"), F.col(f"n.{c}"))) for c in COMPARED])
+    old, new, none = _flavor_set(F.col("o.flavors")), _flavor_set(F.col("n.flavors")), F.lit(None)
+    return F.concat(F.array_compact(leaves),
+                    F.transform(F.array_except(new, old), lambda f: change("flavors+", none, f)),
+                    F.transform(F.array_except(old, new), lambda f: change("flavors-", f, none)))
+
+
 def diff_fields(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per changed leaf (path, old, new) of names updated between two catalogs;
     flavors give 'flavors+' and 'flavors-' rows per added or removed item."""
-    upd = diff_pairs(old, new).where(F.col("change") == "updated")
-    leaves = F.array(*[
-        F.when(~F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")),
-               F.struct(F.lit(PATHS[c]).alias("path"), F.col(f"o.{c}").cast("string").alias("old"),
-                        F.col(f"n.{c}").cast("string").alias("new")))
-        for c in COMPARED])
-    scalar = upd.select("product", "name", F.inline(F.array_compact(leaves)))
-    of, nf = _flavor_set(F.col("o.flavors")), _flavor_set(F.col("n.flavors"))
-    added = upd.select("product", "name", F.explode(F.array_except(nf, of)).alias("new")).select(
-        "product", "name", F.lit("flavors+").alias("path"), F.lit(None).cast("string").alias("old"), "new")
-    removed = upd.select("product", "name", F.explode(F.array_except(of, nf)).alias("old")).select(
-        "product", "name", F.lit("flavors-").alias("path"), "old", F.lit(None).cast("string").alias("new"))
-    return scalar.unionByName(added).unionByName(removed)
+    updated = diff_pairs(old, new).where(F.col("change") == "updated")
+    return updated.select("product", "name", F.inline(_changed_fields()))
+
+
+def diff_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns one catalog into another: a row per created or deleted name, and one per changed
+    field of the updated ones (``change``, with ``path``, ``old`` and ``new`` as in ``diff_fields``)."""
+    differing = diff_pairs(old, new).where(F.col("change") != "unchanged")
+    nothing = F.array(F.struct(*[F.lit(None).cast("string").alias(c) for c in ("path", "old", "new")]))
+    rows = F.when(F.col("change") == "updated", _changed_fields()).otherwise(nothing)
+    return differing.select("product", "name", "change", F.inline(rows))
 
 
 # Cross-check SQL (DuckDB, tables as views) for the keyed changes above.
-_TYPE_RANK_SQL = ("CASE type WHEN 'next' THEN 0 WHEN 'major' THEN 1 WHEN 'minor' THEN 2 WHEN 'nightly' THEN 3 "
+TYPE_RANK_SQL = ("CASE type WHEN 'next' THEN 0 WHEN 'major' THEN 1 WHEN 'minor' THEN 2 WHEN 'nightly' THEN 3 "
                   "WHEN 'dev' THEN 4 ELSE 5 END")
 
 UNION_CATALOGS_SQL = f"""
@@ -184,7 +207,7 @@ SELECT product, 'file', name, type, major, minor, patch FROM ({READ_JSON_CATALOG
 
 UPSERT_RELEASES_SQL = f"""
 WITH s AS (
-  SELECT product, name, type, 0 AS s, {_TYPE_RANK_SQL} AS r, '' AS p, seq AS q, 'stored' AS source,
+  SELECT product, name, type, 0 AS s, {TYPE_RANK_SQL} AS r, '' AS p, seq AS q, 'stored' AS source,
          CAST(NULL AS VARCHAR) AS src_path FROM releases
   UNION ALL
   SELECT product, name, type, 1, 0, path, seq, 'file', path FROM ({READ_JSON_CATALOG_SQL})),

@@ -70,8 +70,9 @@ def support_status(releases: DataFrame, as_of: int = C.DEFAULT_AS_OF) -> DataFra
     return flat(releases).select("product", "seq", "name", "type", status.alias("status"))
 
 
-def is_backfill_candidate(version: str | None = None) -> Column:
-    """Build rows with a commit; with a version, exactly that version (two parts: no patch)."""
+def is_backfill_candidate(version: str | None = None, patch: str = "patch") -> Column:
+    """Build rows with a commit; with a version, exactly that version (two parts: no patch).
+    ``patch`` names the column with the rows' patch."""
     cond = (type_in(C.BUILD_TYPES) & F.col("commit").isNotNull() & (F.col("commit") != ""))
     if version is not None:
         parts = parse_version_prefix(version)
@@ -79,9 +80,9 @@ def is_backfill_candidate(version: str | None = None) -> Column:
             raise ValueError("a candidate version needs two or three parts")
         cond = cond & (F.col("major") == parts[0]) & (F.col("minor") == parts[1])
         if len(parts) == 3:
-            cond = cond & (F.col("patch") == parts[2])
+            cond = cond & (F.col(patch) == parts[2])
         else:
-            cond = cond & (F.col("patch").isNull() | (F.col("patch") == 0))
+            cond = cond & (F.col(patch).isNull() | (F.col(patch) == 0))
     return F.coalesce(cond, F.lit(False))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relcat import config as C
@@ -13,21 +13,30 @@ from relcat.operators.lookups import FLAVOR_LOOKUP_CTES_SQL, attach_flavors
 from relcat.operators.reports import VERSION_STRING_SQL
 
 
+def with_repaired_versions(releases: DataFrame) -> DataFrame:
+    """Every row with ``new_patch`` and ``new_name``: on build rows with a major the patch by the
+    2017 rule and the name rebuilt from the version, on others the stored ones."""
+    build = F.col("type").isin(*C.BUILD_TYPES) & F.col("major").isNotNull()
+    three = F.col("major") >= C.THREE_PART_MAJOR
+    patch = F.when(three, F.coalesce("patch", F.lit(0).cast("bigint")))
+    df = flat(releases).withColumn("new_patch", F.when(build, patch).otherwise(F.col("patch")))
+    name = V.canonical_name("type", V.version_string("type", "major", "minor", "new_patch"))
+    return df.withColumn("new_name", F.when(build, name).otherwise(F.col("name")))
+
+
+def _fixes() -> Column:
+    """Fixes of a repaired row, 0 to 2: one for the patch and one for the name."""
+    return ((~F.col("new_patch").eqNullSafe(F.col("patch"))).cast("int")
+            + (~F.col("new_name").eqNullSafe(F.col("name"))).cast("int"))
+
+
 def migrate_versions(releases: DataFrame) -> DataFrame:
     """Build rows with a major: patch repaired by the 2017 rule and the name rebuilt.
 
     ``fixes`` counts a field fix and a name fix (0 to 2). A second run changes nothing.
     """
     df = flat(releases).where(F.col("type").isin(*C.BUILD_TYPES) & F.col("major").isNotNull())
-    three = F.col("major") >= C.THREE_PART_MAJOR
-    add_patch = three & F.col("patch").isNull()
-    drop_patch = ~three & F.col("patch").isNotNull()
-    new_patch = F.when(add_patch, F.lit(0).cast("bigint")).when(drop_patch, F.lit(None).cast("bigint")).otherwise(F.col("patch"))
-    df = df.withColumn("new_patch", new_patch).withColumn(
-        "new_name", V.canonical_name("type", V.version_string("type", "major", "minor", "new_patch")))
-    field_fix = (add_patch | drop_patch).cast("int")
-    name_fix = (~F.col("new_name").eqNullSafe(F.col("name"))).cast("int")
-    return df.withColumn("fixes", field_fix + name_fix)
+    return with_repaired_versions(df).withColumn("fixes", _fixes())
 
 
 def repaired_name_clashes(releases: DataFrame) -> DataFrame:
@@ -37,12 +46,9 @@ def repaired_name_clashes(releases: DataFrame) -> DataFrame:
     not be published while this returns rows. One row per (product, new name) with the count
     of distinct stored names that map to it.
     """
-    repaired = migrate_versions(releases)
-    rest = flat(releases).where(~(F.col("type").isin(*C.BUILD_TYPES) & F.col("major").isNotNull()))
-    names = (repaired.select("product", F.col("new_name").alias("name"), F.col("name").alias("stored_name"))
-             .unionByName(rest.select("product", "name", F.col("name").alias("stored_name"))))
-    return (names.where(F.col("name").isNotNull()).groupBy("product", "name")
-            .agg(F.count_distinct("stored_name").alias("stored_names"))
+    names = with_repaired_versions(releases).where(F.col("new_name").isNotNull())
+    return (names.groupBy("product", F.col("new_name").alias("name"))
+            .agg(F.count_distinct("name").alias("stored_names"))
             .where(F.col("stored_names") > 1))
 
 
@@ -54,38 +60,28 @@ def backfill_source_repo(releases: DataFrame) -> DataFrame:
         "changed", ~F.col("source_repo").eqNullSafe(flag))
 
 
-def migrate(releases: DataFrame, declared: DataFrame, listing: DataFrame) -> DataFrame:
+def migrate(releases: DataFrame, declared: DataFrame, listing: DataFrame, version: str | None = None,
+            repair: bool = True) -> DataFrame:
     """Every row after migration, with per-row change flags.
 
-    Build rows take the repaired name and patch; backfill candidates take the derived
-    source-repo flag and refreshed flavors; other rows are unchanged.
+    With ``repair``, build rows take the repaired name and patch. Backfill candidates, with a
+    ``version`` only those of exactly that version as it then stands, take the derived source-repo
+    flag and refreshed flavors. Other rows are unchanged.
     """
-    rel = flat(releases)
-    candidate = is_backfill_candidate()
-    lookups = attach_flavors(rel.where(candidate), declared, listing).select("found", "source", *rel.columns)
-    rest = rel.where(~candidate).select(F.lit(None).cast("array<string>").alias("found"),
-                                        F.lit(None).cast("string").alias("source"), *rel.columns)
-    df = lookups.unionByName(rest).withColumn("candidate", candidate)
-    build = F.col("type").isin(*C.BUILD_TYPES) & F.col("major").isNotNull()
-    three = F.col("major") >= C.THREE_PART_MAJOR
-    new_patch = (F.when(build & three & F.col("patch").isNull(), F.lit(0).cast("bigint"))
-                 .when(build & ~three & F.col("patch").isNotNull(), F.lit(None).cast("bigint"))
-                 .otherwise(F.col("patch")))
-    new_name = F.when(build, V.canonical_name("type", V.version_string("type", "major", "minor", new_patch))
-                      ).otherwise(F.col("name"))
-    field_fix = F.when(build, (~new_patch.eqNullSafe(F.col("patch"))).cast("int")).otherwise(0)
-    name_fix = F.when(build, (~new_name.eqNullSafe(F.col("name"))).cast("int")).otherwise(0)
+    stored = flat(releases)
+    rel = with_repaired_versions(stored) if repair else stored.withColumns(
+        {"new_patch": F.col("patch"), "new_name": F.col("name")})
+    candidate = is_backfill_candidate(version, "new_patch")
+    lookups = attach_flavors(rel.where(candidate), declared, listing).select("found", *rel.columns)
+    rest = rel.where(~candidate).select(F.lit(None).cast("array<string>").alias("found"), *rel.columns)
+    df = lookups.withColumn("candidate", F.lit(True)).unionByName(rest.withColumn("candidate", F.lit(False)))
     flag = F.when(F.col("candidate"), V.source_repo_flag("major", "minor")).otherwise(F.col("source_repo"))
     has_found = F.coalesce(F.size("found") > 0, F.lit(False))
-    flavors = F.when(F.col("candidate") & has_found, F.col("found")).otherwise(F.col("flavors"))
-    flavors_same = F.coalesce(flavors == F.col("flavors"), F.col("flavors").isNull() & flavors.isNull())
-    changed = ((field_fix + name_fix > 0) | ~flag.eqNullSafe(F.col("source_repo")) | ~flavors_same)
+    flavors = F.when(has_found, F.col("found")).otherwise(F.col("flavors"))
+    changed = (_fixes() > 0) | ~flag.eqNullSafe(F.col("source_repo")) | ~flavors.eqNullSafe(F.col("flavors"))
     return df.select(
-        *rel.columns, new_name.alias("new_name"), new_patch.alias("new_patch"),
-        flag.alias("new_source_repo"), flavors.alias("new_flavors"), F.col("candidate"),
-        (F.col("candidate") & has_found).alias("flavors_found"),
-        (field_fix + name_fix).alias("version_fixes"), changed.alias("changed"),
-    )
+        *stored.columns, "new_name", "new_patch", flag.alias("new_source_repo"), flavors.alias("new_flavors"),
+        "candidate", has_found.alias("flavors_found"), _fixes().alias("version_fixes"), changed.alias("changed"))
 
 
 def migrated_catalog(migration: DataFrame) -> DataFrame:
@@ -154,6 +150,15 @@ SELECT *, CASE WHEN build THEN CAST(new_patch IS DISTINCT FROM version.patch AS
 FROM m
 """
 
+MIGRATE_ONE_VERSION_SQL = f"""
+WITH m AS (SELECT *, cand AND version.major = 2460 AND version.minor = 0 AND new_patch = 0 IS TRUE AS selected
+           FROM ({_MIGRATION_ROWS_SQL}))
+SELECT product, seq, type, new_name AS name, version.major AS major, version.minor AS minor, new_patch AS patch,
+       CASE WHEN selected THEN new_repo ELSE attributes.source_repo END AS source_repo,
+       CASE WHEN selected THEN new_flavors ELSE flavors END AS flavors, COALESCE(selected, false) AS selected
+FROM m
+"""
+
 MIGRATE_CATALOG_SQL = f"""
 SELECT product, seq, type, new_name AS name, version.major AS major, version.minor AS minor, new_patch AS patch,
        new_repo AS source_repo, new_flavors AS flavors

@@ -30,7 +30,7 @@ def _violation(cond: Column, field: str, rule: str) -> Column:
 def record_rules() -> list[Column]:
     """Per-row schema rules as (field, rule) structs, null when the rule holds."""
     t = F.col("type")
-    known = t.isin(*C.RELEASE_TYPES)
+    known = F.coalesce(t.isin(*C.RELEASE_TYPES), F.lit(False))
     build = t.isin(*C.BUILD_TYPES)
     rules = [
         _violation(known & F.col("name").isNull(), "name", "required"),
@@ -53,6 +53,11 @@ def record_rules() -> list[Column]:
     return rules
 
 
+def violated_fields() -> Column:
+    """The distinct fields of a flat row that break a record rule, by code point; empty if none."""
+    return F.array_sort(F.array_distinct(F.transform(F.array_compact(F.array(*record_rules())), lambda v: v["field"])))
+
+
 def validate_catalog(releases: DataFrame) -> DataFrame:
     """One row per (stored row, violated field): product, seq, name, field, rule.
 
@@ -237,7 +242,7 @@ VALIDATE_CATALOG_SQL = f"""
 WITH r AS (SELECT *, count(*) OVER (PARTITION BY product, name) AS cnt FROM releases),
 v AS (SELECT product, seq, name, list_distinct(list_filter([
   {_rule_sql(f"{_KNOWN} AND name IS NULL", "name")},
-  {_rule_sql(f"NOT ({_KNOWN})", "type")},
+  {_rule_sql(f"NOT COALESCE({_KNOWN}, false)", "type")},
   {_rule_sql(f"{_KNOWN} AND {_pair_missing_sql('released')}", "lifecycle.released")},
   {_rule_sql("type = 'major' AND version.major IS NULL", "version.major")},
   {_rule_sql(f"type IN ('major', 'next') AND {_pair_missing_sql('extended')}", "lifecycle.extended")},

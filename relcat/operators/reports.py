@@ -103,26 +103,26 @@ def flavor_urls(releases: DataFrame) -> DataFrame:
                            u["metadata"].alias("metadata"), u["image"].alias("image"), u["oci"].alias("oci"))
 
 
+def flavor_links() -> Column:
+    """A map from each distinct flavor of a flat row to its download locations, empty without any."""
+    entries = F.transform(FL.ordered_distinct("flavors"), lambda f: F.struct(
+        f.alias("key"), FL.url_map(FL.urls(f, flat_version_string(), F.col("commit_short"))).alias("value")))
+    return F.coalesce(F.map_from_entries(entries), F.create_map().cast("map<string,map<string,string>>"))
+
+
 def enriched_records(releases: DataFrame) -> DataFrame:
     """Nested records: identifiers plus a map from each distinct flavor to its locations."""
     df = flat(releases).withColumn("version_string", flat_version_string())
-    flavors = FL.ordered_distinct("flavors")
-    entries = F.transform(flavors, lambda f: F.struct(
-        f.alias("key"), FL.url_map(FL.urls(f, F.col("version_string"), F.col("commit_short"))).alias("value")))
-    url_map = F.when(F.size(flavors) > 0, F.map_from_entries(entries)).otherwise(
-        F.create_map().cast("map<string,map<string,string>>"))
     return df.select(
         "product", "seq", "name", "type", "version_string",
         oci(F.col("version_string")).alias("oci"),
         "released_isodate", "extended_isodate", "eol_isodate", "commit_short", "source_repo",
-        F.coalesce(url_map, F.create_map().cast("map<string,map<string,string>>")).alias("flavor_urls"),
+        flavor_links().alias("flavor_urls"),
     )
 
 
-def lifecycle_timeline(releases: DataFrame) -> DataFrame:
-    """Milestone and task rows of majors, minors and next for a support-timeline chart."""
-    df = flat(releases).where(F.col("type").isin("major", "minor", "next"))
-
+def timeline_steps() -> Column:
+    """The milestones and tasks of a flat row's lifecycle: step, label, kind, start and months."""
     def present(c: str) -> Column:
         return F.col(c).isNotNull() & (F.col(c) != "")
 
@@ -135,17 +135,19 @@ def lifecycle_timeline(releases: DataFrame) -> DataFrame:
                         F.col(start).alias("start"), length.cast("bigint").alias("months"))
 
     rel, ext, eol = "released_isodate", "extended_isodate", "eol_isodate"
-    steps = F.array(
+    return F.array_compact(F.array(
         F.when(present(rel), step(1, "Release", "milestone", rel, F.lit(0))),
         F.when(present(rel) & present(ext), step(2, "Standard maintenance", "task", rel, months(rel, ext))),
         F.when(present(ext) & present(eol), step(3, "Extended maintenance", "milestone", ext, F.lit(0))),
         F.when(present(ext) & present(eol), step(4, "Extended maintenance", "task", ext, months(ext, eol))),
         F.when(present(eol), step(5, "End of maintenance", "milestone", eol, F.lit(0))),
-    )
-    out = df.select("product", "seq", "name", flat_version_string().alias("section"),
-                    F.inline(F.array_compact(steps)))
-    return out.select("product", "seq", "name", "section", F.col("step").cast("int").alias("step"),
-                      "label", "kind", "start", "months")
+    ))
+
+
+def lifecycle_timeline(releases: DataFrame) -> DataFrame:
+    """Milestone and task rows of majors, minors and next for a support-timeline chart."""
+    df = flat(releases).where(F.col("type").isin("major", "minor", "next"))
+    return df.select("product", "seq", "name", flat_version_string().alias("section"), F.inline(timeline_steps()))
 
 
 # Cross-check SQL (DuckDB, tables as views) for the projections above.

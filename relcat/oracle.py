@@ -83,6 +83,10 @@ ORACLE_SQL: dict[str, str] = {
     "first_release_with_commit": history.FIRST_RELEASE_WITH_COMMIT_SQL,
     "query_catalog": query.QUERY_CATALOG_SQL,
     "latest_supported_minor": query.LATEST_SUPPORTED_MINOR_SQL,
+    "query_timeline": query.QUERY_TIMELINE_SQL,
+    "migrate_one_version": migrate.MIGRATE_ONE_VERSION_SQL,
+    "publish_repaired_catalog": manage.PUBLISH_REPAIRED_CATALOG_SQL,
+    "reclaimable_storage": artifacts.RECLAIMABLE_STORAGE_SQL,
     "manage_deletes": manage.MANAGE_DELETES_SQL,
     "manage_patches": manage.MANAGE_PATCHES_SQL,
     "ingest_commit_stream": stream_commits.INGEST_COMMIT_STREAM_SQL,

@@ -11,43 +11,53 @@ from pyspark.sql import functions as F
 from relcat import config as C
 from relcat.session import stable
 from relcat.operators.catalog import FLAT_COLUMNS, flat, nested
-from relcat.operators.changes import delete_releases, diff_keys, merge_releases, patch_releases
-from relcat.operators.generate import create_releases
+from relcat.operators.changes import (REQUEST_TIME_SQL, TYPE_RANK_SQL, delete_releases, diff_changes, last_rows,
+                                     merge_releases, patch_releases, upsert_releases)
+from relcat.operators.generate import create_releases, planned_releases
 from relcat.operators.lifecycle import chain_minor_eol, complete_lifecycle
-from relcat.operators.changes import REQUEST_TIME_SQL
-from relcat.operators.quality import (CHECK_PATCH_REQUESTS_SQL, SPLIT_NAME_SQL, check_create_requests,
-                                     check_patch_requests, validate_catalog)
-from relcat.sources.snapshots import report_folder, write_snapshot
+from relcat.operators.migrate import with_repaired_versions
+from relcat.operators.quality import (CHECK_PATCH_REQUESTS_SQL, SPLIT_NAME_SQL, VALIDATE_CATALOG_SQL,
+                                     check_create_requests, check_patch_requests, validate_catalog, violated_fields)
+from relcat.sources.snapshots import new_snapshot_folder, write_reports, write_snapshot
+from relcat.sources.yaml_manifest import manifest_rejects, manifest_rows, parse_manifests
+
 
 @dataclass
 class ManageResult:
+    """What a run made and found. ``reports`` is the folder that its diff, rejects and violations
+    belong to (see ``relcat.sources.snapshots.report_folder``), ``published`` the same folder if the
+    catalog was valid and a snapshot was written there."""
+
     catalog: DataFrame
     rejects: DataFrame
     violations: DataFrame
     diff: DataFrame
     published: str | None = None
+    reports: str | None = None
 
 
 def rechain(df: DataFrame) -> DataFrame:
     """Minor rows take their chained end of life; every row gets its pairs completed."""
     chained = chain_minor_eol(df)
-    others = df.where(F.col("type") != "minor")
+    others = df.where(~F.col("type").eqNullSafe("minor"))
     return complete_lifecycle(others.unionByName(chained.select(*df.columns)))
 
 
 def finish(before: DataFrame, after: DataFrame, rejects: DataFrame, publish_root: str | None) -> ManageResult:
     """Validate, diff against the stored catalog and publish only when nothing is wrong.
 
-    The diff and the rejected requests are stored beside a published snapshot.
+    The diff, the rejected requests and the violations are stored on every run that may publish.
     """
     after = stable(after)
-    violations = validate_catalog(after)
-    diff = diff_keys(before, after.withColumn("path", F.lit("")))
-    published = None
-    if publish_root is not None and violations.limit(1).count() == 0:
-        published, _ = write_snapshot(nested(after), publish_root, {"diff": diff, "rejects": rejects})
-        diff, rejects = (after.sparkSession.read.parquet(report_folder(published, n)) for n in ("diff", "rejects"))
-    return ManageResult(after, rejects, violations, diff, published)
+    found = {"violations": validate_catalog(after), "diff": diff_changes(last_rows(before), last_rows(after)),
+             "rejects": rejects}
+    published = folder = None
+    if publish_root is not None:
+        folder = new_snapshot_folder(publish_root)
+        found = write_reports(folder, found)
+        if found["violations"].isEmpty():
+            published, _ = write_snapshot(nested(after), publish_root, folder=folder)
+    return ManageResult(after, published=published, reports=folder, **found)
 
 
 def manage_deletes(releases: DataFrame, requests: DataFrame, publish_root: str | None = None) -> ManageResult:
@@ -103,12 +113,59 @@ def publish_snapshot(releases: DataFrame, root: str) -> DataFrame:
                          F.lit(None).cast("string").alias("rule"), "rows", F.lit("published").alias("status"))
 
 
-def request_batch_outcome(creates: DataFrame, patches: DataFrame, deletes: DataFrame, releases: DataFrame) -> DataFrame:
-    """One line per request of a batch: applied, or rejected with the reason."""
+def manage_manifests(releases: DataFrame, files: DataFrame, publish_root: str | None = None) -> ManageResult:
+    """Merge hand-written manifests into the stored catalog, re-link end-of-life dates, complete dates.
+
+    An item replaces the whole stored row of its name, at that row's place; new names follow the
+    stored ones. ``seq`` becomes the place in the merged catalog, which chaining goes by where
+    versions tie. Items that cannot be merged, and values of the wrong type, are rejects.
+    """
+    parsed = stable(parse_manifests(files))
+    items, rejects = manifest_rows(parsed), manifest_rejects(parsed)
+    unnamed = items.where(F.col("name").isNull()).select("path", "seq", F.lit("no_name").alias("reason"))
+    merged = upsert_releases(releases, items).withColumn("seq", F.col("pos")).select(*FLAT_COLUMNS)
+    return finish(flat(releases), rechain(merged), rejects.unionByName(unnamed), publish_root)
+
+
+def publish_repaired_catalog(releases: DataFrame, publish_root: str | None = None) -> DataFrame:
+    """Repair the catalog and publish every release that then breaks no rule.
+
+    Build versions are repaired, each name keeps its last row, end-of-life dates are chained and
+    pairs completed once, over all of them. Returns every release in flat form with its
+    ``violations`` and a ``status``: 'published', or 'quarantined' for what was set aside and stored
+    beside the snapshot. A row without a name after the repair cannot be told from others and is
+    left out.
+    """
+    repaired = with_repaired_versions(releases).select(
+        *[F.col({"name": "new_name", "patch": "new_patch"}.get(c, c)).alias(c) for c in FLAT_COLUMNS])
+    checked = stable(rechain(stable(last_rows(repaired))).withColumn("violations", violated_fields()))
+    checked = checked.withColumn("status", F.when(F.size("violations") == 0, "published").otherwise("quarantined"))
+    if publish_root is not None:
+        quarantined = checked.where("status = 'quarantined'")
+        write_snapshot(nested(checked.where("status = 'published'")), publish_root, {"quarantined": quarantined})
+    return checked
+
+
+def preview_changes(*batch: DataFrame, as_of: int = C.DEFAULT_AS_OF) -> DataFrame:
+    """Every release that ``apply_changes`` would create, delete or update with the same tables, and
+    each field it would change, also by re-chaining and completing dates. Nothing is published."""
+    return apply_changes(*batch, publish_root=None, as_of=as_of).diff
+
+
+def request_batch_outcome(creates: DataFrame, patches: DataFrame, deletes: DataFrame, releases: DataFrame,
+                          file_rows: DataFrame | None = None, as_of: int = C.DEFAULT_AS_OF) -> DataFrame:
+    """One line per request of a batch: applied, or rejected with the reason.
+
+    Requests are judged as ``apply_changes`` meets them: deletes against the stored catalog, patches
+    against what deleting, merging the exchanged records and creating leave of it.
+    """
+    kept, deleted = delete_releases(releases, deletes)
+    there = merge_releases(kept, None if file_rows is None else file_rows.select("path", *FLAT_COLUMNS)).select(*FLAT_COLUMNS)
+    created = planned_releases(creates, there, as_of).select("product", "name")
+    known = there.select("product", "name").unionByName(created)
     c = check_create_requests(creates).select(F.lit("create").alias("kind"), "request_seq", "product", "reason")
-    p = check_patch_requests(patches, releases).select(F.lit("patch").alias("kind"), "request_seq", "product", "reason")
-    _, drej = delete_releases(releases, deletes)
-    d = deletes.join(drej.select("request_seq", "reason"), "request_seq", "left").select(
+    p = check_patch_requests(patches, known).select(F.lit("patch").alias("kind"), "request_seq", "product", "reason")
+    d = deletes.join(deleted.select("request_seq", "reason"), "request_seq", "left").select(
         F.lit("delete").alias("kind"), "request_seq", "product", "reason")
     out = c.unionByName(p).unionByName(d)
     return out.select("kind", "request_seq", "product",
@@ -166,6 +223,30 @@ kept AS (SELECT * FROM base b WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.product
 SELECT * FROM ({_rechain_sql("kept")})
 """
 
+PUBLISH_REPAIRED_CATALOG_SQL = f"""
+WITH base AS ({_FLAT_SQL}),
+fixed AS (SELECT b.* REPLACE (CASE WHEN build AND major >= 2017 THEN COALESCE(patch, 0) WHEN NOT build THEN patch END AS patch)
+          FROM (SELECT *, COALESCE(type IN ('minor', 'nightly', 'dev') AND major IS NOT NULL, false) AS build FROM base) b),
+named AS (SELECT * EXCLUDE (build) REPLACE (CASE WHEN build THEN type || '-' || major || '.' || COALESCE(minor, 0)
+            || CASE WHEN major >= 2017 THEN '.' || patch ELSE '' END ELSE name END AS name) FROM fixed),
+last AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY product, name ORDER BY {TYPE_RANK_SQL} DESC,
+           seq DESC) AS rn FROM named WHERE name IS NOT NULL) WHERE rn = 1),
+chained AS ({_rechain_sql("last")}),
+rows AS (SELECT l.* REPLACE (c.released_isodate AS released_isodate, c.released_ts AS released_ts,
+           c.extended_isodate AS extended_isodate, c.extended_ts AS extended_ts, c.eol_isodate AS eol_isodate,
+           c.eol_ts AS eol_ts) FROM last l JOIN chained c USING (product, name)),
+releases AS (SELECT product, seq, name, type, {{'major': major, 'minor': minor, 'patch': patch}} AS version,
+    {{'released': {{'isodate': released_isodate, 'timestamp': released_ts}},
+      'extended': {{'isodate': extended_isodate, 'timestamp': extended_ts}},
+      'eol': {{'isodate': eol_isodate, 'timestamp': eol_ts}}}} AS lifecycle,
+    {{'commit': "commit", 'commit_short': commit_short}} AS git, {{'release': github_release}} AS github FROM rows),
+bad AS (SELECT product, name, list_sort(list(field)) AS fields FROM ({VALIDATE_CATALOG_SQL}) GROUP BY ALL)
+SELECT product, name, type, major, minor, patch, released_isodate, released_ts, extended_isodate, extended_ts,
+       eol_isodate, eol_ts, COALESCE(fields, []) AS violations,
+       CASE WHEN fields IS NULL THEN 'published' ELSE 'quarantined' END AS status
+FROM rows LEFT JOIN bad USING (product, name)
+"""
+
 MANAGE_PATCHES_SQL = f"""
 WITH base AS ({_FLAT_SQL}),
 ok AS (SELECT request_seq FROM ({CHECK_PATCH_REQUESTS_SQL.replace("FROM releases", "FROM base")}) WHERE valid),

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relcat import config as C
+from relcat.sources.json_catalog import MEMBERS
 
 # Ship this module's parsing functions to executors by value, so that executors do not need
 # the library installed to run them.
@@ -32,74 +33,75 @@ ROW_COLUMNS = [c.split(" ")[0] for c in OUT_SCHEMA.split(", ")][:-1]
 
 
 def _text(v):
-    if v is None:
-        return None
-    if isinstance(v, _dt.datetime):
+    if isinstance(v, (_dt.datetime, _dt.date)):
         return v.isoformat()
-    if isinstance(v, _dt.date):
-        return v.isoformat()
-    if isinstance(v, bool):
-        return None
     return v if isinstance(v, str) else None
 
 
 def _int(v):
-    if isinstance(v, bool) or not isinstance(v, int) or not -(2**63) <= v < 2**63:
-        return None
-    return v
+    return v if isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63 else None
+
+
+def _bool(v):
+    return v if isinstance(v, bool) else None
 
 
 def _texts(v):
     return v if isinstance(v, list) and all(isinstance(x, str) for x in v) else None
 
 
-def _get(d, *keys):
-    for k in keys:
-        if not isinstance(d, dict):
-            return None
-        d = d.get(k)
-    return d
+READERS = {"string": _text, "bigint": _int, "boolean": _bool, "array<string>": _texts}
+
+
+def _read_item(item: dict, members) -> tuple[dict, list[str]]:
+    """The typed members of one item, and the paths of values and sections of the wrong type."""
+    row, wrong = {}, []
+    for name, path, kind, _ in members:
+        value, steps = item, path[2:].split(".")
+        for i, step in enumerate(steps):
+            value = value.get(step)
+            if i < len(steps) - 1 and not isinstance(value, dict):
+                if value is not None:
+                    wrong.append(".".join(steps[:i + 1]))
+                value = None
+                break
+        row[name] = READERS[kind](value)
+        if value is not None and row[name] is None and not (name == "major" and value == "next"):
+            wrong.append(".".join(steps))
+    return row, list(dict.fromkeys(wrong))
 
 
-def _parse_body(path: str, product: str, body: str, types) -> list[dict]:
+def _parse_body(path: str, product: str, body: str, types, members) -> list[dict]:
+    """Item rows, which have no reason, and reject rows, which have one."""
     import yaml
 
-    empty = dict.fromkeys(ROW_COLUMNS)
     try:
         doc = yaml.safe_load(body) if body is not None else None
     except (yaml.YAMLError, ValueError):  # ValueError: a date that does not exist
-        return [{**empty, "path": path, "product": product, "reason": "unparseable"}]
+        return [{"path": path, "product": product, "reason": "unparseable"}]
     items = doc.get("releases") if isinstance(doc, dict) else None
     if not isinstance(items, list) or not items:
-        return [{**empty, "path": path, "product": product, "reason": "no_releases"}]
+        return [{"path": path, "product": product, "reason": "no_releases"}]
     out = []
     for i, item in enumerate(items):
-        row = {**empty, "path": path, "product": product, "seq": i}
-        t = _get(item, "type")
-        if t not in types:
-            row["reason"] = "unknown_type"
-            out.append(row)
+        place = {"path": path, "product": product, "seq": i}
+        kind = item.get("type") if isinstance(item, dict) else None
+        if not isinstance(kind, str) or kind not in types:
+            out.append({**place, "reason": "unknown_type"})
             continue
-        row.update(name=_text(_get(item, "name")), type=t, flavors=_texts(_get(item, "flavors")),
-                   github_release=_text(_get(item, "github", "release")))
-        row.update({part: _int(_get(item, "version", part)) for part in ("major", "minor", "patch")})
-        row.update({part: _text(_get(item, "git", part)) for part in ("commit", "commit_short")})
-        from_source = _get(item, "attributes", "source_repo")
-        row["source_repo"] = from_source if isinstance(from_source, bool) else None
-        for p in ("released", "extended", "eol"):
-            row[f"{p}_isodate"] = _text(_get(item, "lifecycle", p, "isodate"))
-            row[f"{p}_ts"] = _int(_get(item, "lifecycle", p, "timestamp"))
-        out.append(row)
+        row, wrong = _read_item(item, members)
+        out.append({**place, **row})
+        out += [{**place, "reason": f"wrong_type:{member}"} for member in wrong]
     return out
 
 
-def _batch_parser(types: tuple, columns: list):
+def _batch_parser(types: tuple, members: tuple, columns: list):
     """The per-partition parser; it carries its settings so that executors need nothing else."""
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for path, product, body in zip(pdf["path"], pdf["product"], pdf["body"]):
-                rows.extend(_parse_body(path, product, body, types))
+                rows.extend(_parse_body(path, product, body, types, members))
             yield pd.DataFrame({c: pd.Series([r.get(c) for r in rows], dtype=object)
                                 for c in columns + ["reason"]})
     return parse
@@ -108,12 +110,21 @@ def _batch_parser(types: tuple, columns: list):
 def parse_manifests(files: DataFrame) -> DataFrame:
     """Every '.yaml' document parsed: item rows and reject rows (``reason`` not null)."""
     docs = files.where(F.col("path").endswith(".yaml")).select("path", "product", "body")
-    return docs.mapInPandas(_batch_parser(tuple(C.RELEASE_TYPES), list(ROW_COLUMNS)), OUT_SCHEMA)
+    return docs.mapInPandas(_batch_parser(tuple(C.RELEASE_TYPES), MEMBERS, list(ROW_COLUMNS)), OUT_SCHEMA)
+
+
+def manifest_rows(parsed: DataFrame) -> DataFrame:
+    """The item rows among what ``parse_manifests`` gives."""
+    return parsed.where(F.col("reason").isNull()).select(*ROW_COLUMNS)
+
+
+def manifest_rejects(parsed: DataFrame) -> DataFrame:
+    """(path, item position, reason) of files and items that could not be read, and of values of the
+    wrong type, which read as null in their item's row."""
+    return parsed.where(F.col("reason").isNotNull()).select("path", "seq", "reason")
 
 
 def read_yaml_manifests(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects) of the YAML manifests; rejects hold path, item position and reason."""
+    """(rows, rejects) of the YAML manifests."""
     parsed = parse_manifests(files)
-    rows = parsed.where(F.col("reason").isNull()).select(*ROW_COLUMNS)
-    rejects = parsed.where(F.col("reason").isNotNull()).select("path", "seq", "reason")
-    return rows, rejects
+    return manifest_rows(parsed), manifest_rejects(parsed)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from relcat.llm.graph import components
-from relcat.llm.tables import per_batch, stored
+from relcat.llm.tables import one_text_each, per_batch, several_texts, stored, with_marks
 from relcat.llm.text import blocks, char_codes, mix
 
 SHINGLE = 8
@@ -213,15 +213,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with only the kept lines in ``text``, blank ones included; ``n_chars``, where
-    there is one, follows. A document that loses all its lines goes; one that had none stays.
+    there is one, follows. A document that loses all its lines goes; one that had none stays. Rows
+    without an id, and further texts of an id, stay as they are.
     """
-    lost = (repeated_lines(docs).where("not kept").groupBy("doc_id")
-            .agg(F.sort_array(F.collect_set("line")).alias("_lost")))
+    several = several_texts(docs)
+    gone = repeated_lines(one_text_each(docs, several)).where("not kept")
+    marked, (lost_lines,) = with_marks(
+        docs, gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lost")), several)
 
     def make():
         def run(batch: pd.DataFrame) -> pd.DataFrame:
             texts, stays = batch["text"].tolist(), np.ones(len(batch), bool)
-            for i, lost in enumerate(batch.pop("_lost")):
+            for i, lost in enumerate(batch.pop(lost_lines)):
                 if lost is not None:
                     gone = set(lost.tolist())
                     texts[i] = "\n".join(t for n, t in enumerate(texts[i].split("\n")) if n not in gone)
@@ -231,5 +234,5 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         return run
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    out = per_batch(docs.join(lost, "doc_id", "left").select(*docs.columns, "_lost"), make, schema)
+    out = per_batch(marked, make, schema)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from relcat.llm.graph import components
-from relcat.llm.tables import per_batch, stored
+from relcat.llm.tables import per_batch, stored, unused
 
 SHINGLE = 4
 DISTANCE = 4
@@ -45,14 +45,15 @@ def fingerprint(text: str, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed 64-bit number) of every row."""
+    """``doc_id``, ``text_hash`` and ``bits`` (the fingerprint as a signed 64-bit number) of every row."""
     def make():
         def run(batch: pd.DataFrame) -> pd.DataFrame:
             bits = np.array([fingerprint(t or "", shingle) for t in batch["text"]], np.uint64)
-            return pd.DataFrame({"doc_id": batch["doc_id"], "bits": bits.view(np.int64)})
+            return batch[["doc_id", "text_hash"]].assign(bits=bits.view(np.int64))
         return run
 
-    return per_batch(docs.select("doc_id", "text"), make, "doc_id long, bits long")
+    return per_batch(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), make,
+                     "doc_id long, text_hash long, bits long")
 
 
 def ball(bits: int, radius: int) -> list[int]:
@@ -80,8 +81,9 @@ def links(distinct: DataFrame, segments: tuple = SEGMENTS, distance: int = DISTA
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id``, ``bits`` and ``component_id`` of every row of ``docs``: the smallest
-    ``doc_id`` reachable over documents whose fingerprints differ in at most DISTANCE bits.
+    """``doc_id``, ``text_hash``, ``bits`` and ``component_id`` of every row of ``docs``: the smallest
+    ``doc_id`` reachable over documents whose fingerprints differ in at most DISTANCE bits; and
+    ``group``, a number that the same documents share.
 
     A null text reads as empty; texts without a word share fingerprint 0. Only distinct
     fingerprints are compared, however many documents share one. Repeated rows give repeated
@@ -94,5 +96,24 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     first = (distinct.join(groups, distinct["bits"] == groups["id"], "left")
              .select("bits", F.coalesce("component", "bits").alias("group"), "first"))
     smallest = first.groupBy("group").agg(F.min("first").alias("component_id"))
-    of_bits = first.join(smallest, "group").select("bits", "component_id")
-    return prints.join(of_bits, "bits").select("doc_id", "bits", "component_id")
+    of_bits = first.join(smallest, "group").select("bits", "group", "component_id")
+    return prints.join(of_bits, "bits").select("doc_id", "text_hash", "bits", "group", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
+    """One row of each group of near-duplicates: that of the smallest ``doc_id``, rows without an id
+    coming last, and of one id's different texts that with the smallest hash."""
+    found = stored(near_duplicates(docs, shingle), "near_duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    doc_id, text = unused(docs, "first_id"), unused(docs, "first_text")
+    chosen = found.groupBy("group").agg(first).select(F.col("first.doc_id").alias(doc_id),
+                                                      F.col("first.text_hash").alias(text))
+    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text))
+    kept = docs.join(chosen, same, "left_semi")
+    # only rows that repeat need to be compared whole
+    repeated = stored(found.groupBy(F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text)).count()
+                      .where("count > 1").drop("count"), "repeated_rows")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, same, "left_anti").unionByName(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -40,6 +40,41 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def several_texts(docs: DataFrame) -> DataFrame:
+    """The ``doc_id`` of documents whose rows have different texts, and the hash of the one text,
+    ``only``, by which operations that go by ``doc_id`` know the document."""
+    text = F.xxhash64("text")
+    return stored(docs.groupBy("doc_id").agg(F.min(text).alias("only"), F.max(text).alias("other"))
+                  .where("doc_id is not null and only <> other").drop("other"), "several_texts")
+
+
+def one_text_each(docs: DataFrame, several: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the rows that have an id, without texts that are not their
+    document's only one."""
+    return (docs.where("doc_id is not null").select("doc_id", "text").join(several, "doc_id", "left")
+            .where(F.col("only").isNull() | (F.col("only") == F.xxhash64("text"))).select("doc_id", "text"))
+
+
+def with_marks(docs: DataFrame, marks: DataFrame, several: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``docs`` with the columns of ``marks`` (one row a ``doc_id``) where they concern the row's text,
+    and the names these got, which no column of ``docs`` has."""
+    names = {c: unused(docs, c) for c in marks.columns if c != "doc_id"}
+    doc_id, only = unused(docs, "marked_id"), unused(docs, "marked_only")
+    marks = marks.join(several, "doc_id", "left").select(
+        F.col("doc_id").alias(doc_id), F.col("only").alias(only), *[F.col(c).alias(n) for c, n in names.items()])
+    same_text = F.col(only).isNull() | (F.col(only) == F.xxhash64("text"))
+    return (docs.join(marks, (F.col("doc_id") == F.col(doc_id)) & same_text, "left").drop(doc_id, only),
+            list(names.values()))
+
+
 def per_batch(df: DataFrame, make: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]], schema: str) -> DataFrame:
     """Apply the function that ``make`` builds once in each task to every batch of rows."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

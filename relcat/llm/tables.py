@@ -12,6 +12,8 @@ from relcat import session
 
 #: Texts handed to Python at a time: a few MB of average documents.
 ROWS_PER_BATCH = "1000"
+#: Characters of a sample that one machine learns from.
+SAMPLE_CHARS = 40_000_000
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -86,8 +88,9 @@ def per_batch(df: DataFrame, make: Callable[[], Callable[[pd.DataFrame], pd.Data
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
-                    folds: int = 3, held_out: int = 1) -> pd.DataFrame:
-    """Texts and labels to learn from: at most ``per_class`` rows of either label.
+                    folds: int = 3, held_out: int = 1, chars: int = SAMPLE_CHARS) -> pd.DataFrame:
+    """Texts and labels to learn from: at most ``per_class`` rows and half of ``chars`` characters
+    of either label, but at least one row.
 
     Rows of the held-out fold, null texts and labels other than 0 and 1 are left out. The rows
     taken are those with the smallest hashes of their ids, so that every run learns the same
@@ -99,7 +102,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     order = F.xxhash64("doc_id"), F.col("doc_id")
     chosen = (known.where("y = 0").orderBy(*order).limit(per_class)
               .unionByName(known.where("y = 1").orderBy(*order).limit(per_class)))
-    rows = (docs.where(F.col("text").isNotNull()).select("doc_id", "text")
+    texts = docs.where(F.col("text").isNotNull())
+    sizes = (texts.select("doc_id", F.length("text").cast("long").alias("n")).join(F.broadcast(chosen), "doc_id")
+             .groupBy("doc_id", "y").agg(F.max("n").alias("n"), F.first(F.xxhash64("doc_id")).alias("order")).toPandas()
+             .sort_values(["order", "doc_id"]))
+    before = sizes.groupby("y")["n"].cumsum() - sizes["n"]
+    fits = (before + sizes["n"] <= chars // 2) | (before == 0)
+    if not fits.all():
+        chosen = docs.sparkSession.createDataFrame(sizes.loc[fits, ["doc_id", "y"]], "doc_id long, y int")
+    rows = (texts.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).toPandas())
     total = {r["y"]: r["count"] for r in known.groupBy("y").count().collect()}
     rows["weight"] = rows["y"].map(total) / rows.groupby("y")["y"].transform("size")

@@ -97,13 +97,15 @@ def _logits(model: ToxicityModel, keys: np.ndarray, bounds: np.ndarray) -> np.nd
     return np.maximum(best, 0) @ model.out + model.bias
 
 
-def _evidence(keys: np.ndarray, doc: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _evidence(keys: np.ndarray, bounds: np.ndarray, y: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """How surely each bucket goes with label 1: the signed root of its likelihood ratio over
-    the documents that hold it, less what a word of a single document reaches by chance."""
+    those documents of ``rows`` that hold it, less what a word of a single document reaches by
+    chance."""
     n1, n0 = max(y.sum(), 1), max((1 - y).sum(), 1)
-    pairs = np.unique(doc[:, None] * np.int64(BUCKETS + 1) + keys)
-    bucket, label = pairs % (BUCKETS + 1), y[pairs // (BUCKETS + 1)]
-    a, b = (np.bincount(bucket, weights=w, minlength=BUCKETS + 1) for w in (label, 1 - label))
+    a, b = np.zeros((2, BUCKETS + 1))
+    for i in rows.tolist():
+        held = np.unique(keys[bounds[i]:bounds[i + 1]])
+        (a if y[i] else b)[held] += 1
     share = (a + b) / (n1 + n0)
     gain = a * np.log(np.maximum(a, 1e-9) / (n1 * share + 1e-9)) + b * np.log(np.maximum(b, 1e-9) / (n0 * share + 1e-9))
     sure = np.maximum(np.sqrt(np.maximum(2 * gain, 0)) - 2.5, 0)
@@ -126,15 +128,18 @@ def train(sample: pd.DataFrame, seed: int = 7) -> ToxicityModel:
         model.out[:], model.bias = 0, 6.0 if y.sum() else -6.0
         return model
     parts = [word_buckets(texts) for _, texts in blocks(sample["text"].tolist())]
-    keys = np.concatenate([p[0] for p in parts])
     bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))])
     language = np.concatenate([p[2] for p in parts])
-    doc = np.repeat(np.arange(len(y)), np.diff(bounds))
+    keys = np.empty((bounds[-1], parts[0][0].shape[1]), np.int32)
+    end = len(keys)
+    while parts:  # each part goes as soon as it is copied
+        part = parts.pop()[0]
+        keys[end - len(part):end] = part
+        end -= len(part)
     check = np.arange(len(y)) % 5 == 4
     fit = ~check if len(np.unique(y[check])) == len(np.unique(y[~check])) == 2 else np.ones(len(y), bool)
 
-    mine = fit[doc]
-    model.embed[:, 0] = _evidence(keys[mine], doc[mine], y)
+    model.embed[:, 0] = _evidence(keys, bounds, y, np.flatnonzero(fit))
     model.embed[BUCKETS] = 0
     for f in model.filters:  # the first filter of each width starts from that evidence
         f[:, :, 0] = 0

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from relcat import session
 from relcat.operators import (analytics, artifacts, changes, filters, generate, history, lifecycle, lookups,
-                              migrate, ordering, quality, reports)
+                              migrate, notes, ordering, quality, reports)
 from relcat.functions.names import split_name
 from relcat.operators.catalog import FLAT_COLUMNS, flat, nested
 from relcat.plans import bootstrap, manage, query
@@ -423,6 +423,14 @@ def manage_manifests(spark: SparkSession, root: str) -> DataFrame:
     return res.catalog.select(*[c for c in FLAT_COLUMNS if c != "seq"])
 
 
+def sync_published_releases(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog after adding every published version that it lacks."""
+    res = manage.sync_published_releases(
+        _rel(spark, root), load(spark, root, "published"), load(spark, root, "tags"), load(spark, root, "declared_flavors"),
+        _listing(spark, root), session.new_folder(spark, "catalogs"))
+    return res.catalog.select(*[c for c in FLAT_COLUMNS if c != "seq"], "added")
+
+
 def publish_repaired_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every release after repair, published or set aside with the fields that break a rule."""
     checked = manage.publish_repaired_catalog(_rel(spark, root), session.new_folder(spark, "catalogs"))
@@ -601,6 +609,13 @@ def changelog_entries(spark: SparkSession, root: str) -> DataFrame:
     return history.changelog_entries(_rel(spark, root), load(spark, root, "commits"))
 
 
+def release_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Notes of every minor release: changes since its predecessor and where to download it; also
+    written as one document per release."""
+    found = notes.release_notes(_rel(spark, root), load(spark, root, "commits"), load(spark, root, "artifacts"))
+    return notes.write_release_notes(found, session.new_folder(spark, "documents"))
+
+
 def first_release_with_commit(spark: SparkSession, root: str) -> DataFrame:
     """For each commit, the earliest minor whose build contains it."""
     return history.first_release_with_commit(load(spark, root, "commits"), _rel(spark, root))

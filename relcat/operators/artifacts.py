@@ -21,7 +21,8 @@ def stored_paths(listing: DataFrame) -> DataFrame:
     return listing.select("product", "path").distinct()
 
 
-def _exists(urls: DataFrame, listing: DataFrame, url_col: str, flag: str) -> DataFrame:
+def with_existence(urls: DataFrame, listing: DataFrame, url_col: str, flag: str) -> DataFrame:
+    """``urls`` with a ``flag`` that tells whether the store holds the object of ``url_col``."""
     paths = stored_paths(listing).withColumn(flag, F.lit(True))
     j = urls.withColumn("path", FL.object_path(F.col(url_col))).join(paths, ["product", "path"], "left")
     return j.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop("path")
@@ -31,7 +32,7 @@ def missing_artifacts(releases: DataFrame, listing: DataFrame) -> DataFrame:
     """(product, name, flavor) of listed downloadable flavors lacking a manifest or image."""
     urls = flavor_urls(releases).where(F.col("metadata").isNotNull()).select(
         "product", "name", "flavor", "metadata", "image").distinct()
-    checked = _exists(_exists(urls, listing, "metadata", "has_manifest"), listing, "image", "has_image")
+    checked = with_existence(with_existence(urls, listing, "metadata", "has_manifest"), listing, "image", "has_image")
     per = checked.groupBy("product", "name", "flavor").agg(
         F.bool_and("has_manifest").alias("has_manifest"), F.bool_and("has_image").alias("has_image"))
     return per.where(~F.col("has_manifest") | ~F.col("has_image"))
@@ -40,7 +41,7 @@ def missing_artifacts(releases: DataFrame, listing: DataFrame) -> DataFrame:
 def verified_download_links(releases: DataFrame, listing: DataFrame) -> DataFrame:
     """Image links of downloadable flavors, flagged by whether the object is stored."""
     urls = flavor_urls(releases).where(F.col("image").isNotNull()).select("product", "seq", "name", "flavor", "image")
-    return _exists(urls, listing, "image", "image_exists")
+    return with_existence(urls, listing, "image", "image_exists")
 
 
 FOLDER = ["product", "flavor", "version_string", "commit_short"]
@@ -202,7 +203,7 @@ def artifact_coverage(releases: DataFrame, listing: DataFrame) -> DataFrame:
     """Per release row with downloadable flavors: how many have a manifest, an image, both."""
     urls = (flavor_urls(releases).where(F.col("metadata").isNotNull())
             .select("product", "seq", "name", "flavor", "metadata", "image").distinct())
-    checked = _exists(_exists(urls, listing, "metadata", "has_manifest"), listing, "image", "has_image")
+    checked = with_existence(with_existence(urls, listing, "metadata", "has_manifest"), listing, "image", "has_image")
     return checked.groupBy("product", "seq", "name").agg(
         F.count(F.lit(1)).alias("flavors"),
         F.count_if("has_manifest").alias("with_manifest"),

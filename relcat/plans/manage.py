@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from relcat import config as C
 from relcat.session import stable
 from relcat.operators.catalog import FLAT_COLUMNS, flat, nested
-from relcat.operators.changes import (REQUEST_TIME_SQL, TYPE_RANK_SQL, delete_releases, diff_changes, last_rows,
+from relcat.operators.changes import (REQUEST_TIME_SQL, TYPE_RANK_SQL, delete_releases, diff_changes, in_place, last_rows,
                                      merge_releases, patch_releases, upsert_releases)
-from relcat.operators.generate import create_releases, planned_releases
-from relcat.operators.lifecycle import chain_minor_eol, complete_lifecycle
+from relcat.operators.generate import bootstrap_from_tags, create_releases, planned_releases, tag_records
+from relcat.operators.lifecycle import chain_minor_eol, complete_lifecycle, default_major_lifecycle
+from relcat.operators.lookups import attach_flavors
 from relcat.operators.migrate import with_repaired_versions
 from relcat.operators.quality import (CHECK_PATCH_REQUESTS_SQL, SPLIT_NAME_SQL, VALIDATE_CATALOG_SQL,
                                      check_create_requests, check_patch_requests, validate_catalog, violated_fields)
+from relcat.operators.reports import flat_version_string
 from relcat.sources.snapshots import new_snapshot_folder, write_reports, write_snapshot
 from relcat.sources.yaml_manifest import manifest_rejects, manifest_rows, parse_manifests
 
@@ -127,6 +129,33 @@ def manage_manifests(releases: DataFrame, files: DataFrame, publish_root: str |
     return finish(flat(releases), rechain(merged), rejects.unionByName(unnamed), publish_root)
 
 
+def sync_published_releases(releases: DataFrame, published: DataFrame, tags: DataFrame, declared: DataFrame,
+                            listing: DataFrame, publish_root: str | None = None) -> ManageResult:
+    """Add every published version that the stored catalog lacks, re-link end-of-life dates, complete dates.
+
+    Drafts are skipped, and a minor whose tag has no commit is a reject. Stored releases are never
+    replaced: a version counts as stored if a release has its name, or its type and version. Added
+    majors get default maintenance dates, added minors their flavors. ``seq`` becomes the place in
+    the new catalog, where added releases follow the stored ones by name; ``added`` marks them.
+    """
+    stored = stable(merge_releases(releases))
+    tagged = tag_records(bootstrap_from_tags(published, tags)).where(F.col("released_ts").isNotNull())
+    vs = flat_version_string()
+    new = stable(tagged.withColumn("vs", vs)
+                 .join(stored.select("product", "name"), ["product", "name"], "left_anti")
+                 .join(stored.select("product", "type", vs.alias("vs")).distinct(), ["product", "type", "vs"], "left_anti")
+                 .select(*FLAT_COLUMNS))
+    no_commit = (F.col("type") == "minor") & F.col("commit").isNull()
+    rejects = new.where(no_commit).select("product", F.substring("name", len("minor-") + 1, 1 << 30).alias("tag"),
+                                          F.lit("no_commit").alias("reason"))
+    minors = attach_flavors(new.where((F.col("type") == "minor") & ~no_commit), declared, listing).withColumns(
+        {"flavors": F.col("found"), "source_repo": F.lit(True)})
+    added = default_major_lifecycle(new).select(*FLAT_COLUMNS).unionByName(minors.select(*FLAT_COLUMNS))
+    merged = stable(merge_releases(stored.select(*FLAT_COLUMNS), added.withColumn("path", F.col("name"))))
+    placed = in_place(merged).withColumns({"seq": F.col("pos"), "added": F.col("source") == "file"})
+    return finish(flat(releases), rechain(placed.select(*FLAT_COLUMNS, "added")), rejects, publish_root)
+
+
 def publish_repaired_catalog(releases: DataFrame, publish_root: str | None = None) -> DataFrame:
     """Repair the catalog and publish every release that then breaks no rule.
 

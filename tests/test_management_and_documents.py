@@ -12,6 +12,7 @@ import yaml
 from pyspark.sql import functions as F
 
 from relcat import jobs, session
+from relcat.operators import notes
 from relcat.operators.artifacts import reclaimable_storage
 from relcat.operators.catalog import FLAT_COLUMNS, flat
 from relcat.plans import manage, migrate, query
@@ -180,6 +181,54 @@ def test_migrating_one_version_twice_changes_nothing_more(spark):
         assert again.where("changed").isEmpty()
 
 
+def test_published_versions_are_added_once(spark):
+    stored = releases(spark, [major("major-10", 0), minor("minor-10.0", 0, "2024-02-01", "2025-01-01"),
+                              minor("minor-10.3.0", 1, "2024-05-01", "2025-01-01", version=(10, 3, None))])
+    tags = [("10", 1), ("10.0", 2), ("10.1", 3), ("10.2", None), ("10.3", 4), ("11", 5), ("10.9", 6), ("latest", 7)]
+    published = spark.createDataFrame(
+        [("p", t, None if t == "10.9" else "2024-04-01 10:00:00", "u", False) for t, _ in tags],
+        "product string, tag_name string, at string, html_url string, prerelease boolean").select(
+        "product", "tag_name", F.to_timestamp("at").alias("published_at"), "html_url", "prerelease")
+    commits = spark.createDataFrame([("p", t, hexsha(i)) for t, i in tags if i], "product string, tag_name string, commit string")
+    declared = spark.createDataFrame([("p", hexsha(3), "a-x")], "product string, commit string, flavor string")
+    tables = published, commits, declared, batch(spark, stored)[-1]
+    once = manage.sync_published_releases(stored, *tables, session.new_folder(spark, "test"))
+    got = {r["name"]: r for r in once.catalog.collect()}
+    assert {n for n, r in got.items() if r["added"]} == {"minor-10.1", "major-11"}
+    assert len(got) == 5 and [tuple(r) for r in once.rejects.collect()] == [("p", "10.2", "no_commit")]
+    new = got["minor-10.1"]
+    assert (new["flavors"], new["source_repo"], new["eol_isodate"]) == (["a-x"], True, "2024-05-01")
+    assert got["minor-10.0"]["eol_isodate"] == "2024-04-01"
+    assert (got["major-11"]["extended_isodate"], got["major-11"]["eol_isodate"]) == ("2024-10-01", "2025-01-01")
+    again = manage.sync_published_releases(once.catalog.drop("added"), *tables)
+    assert again.diff.isEmpty() and not any(r["added"] for r in again.catalog.collect())
+
+
+def test_release_notes_tell_what_changed_and_where_it_is(spark):
+    short = hexsha(2)[:8]
+    rel = releases(spark, [
+        minor("minor-10.0", 0, "2024-02-01", flavors=["a-x", "b-x"]), minor("minor-10.1", 1, "2024-02-10", i=9),
+        minor("minor-10.1", 1, "2024-03-01", i=2, flavors=["b-x", "c-x", "container-x", "b-x"])])
+    history = spark.createDataFrame(
+        [("p", "main", hexsha(i), hexsha(i - 1), f"2024-02-{day} 00:00:00", f"subject {i}")
+         for i, day in ((5, "20"), (4, "15"), (4, "15"), (3, "01"))] + [("p", "rel-10", hexsha(7), None, "2024-02-16 00:00:00", "x")],
+        "product string, branch string, commit string, parent string, at string, subject string").withColumn(
+        "committed_at", F.to_timestamp("at"))
+    stem = f"b-x-10.1-{short}"
+    listing = spark.createDataFrame([("p", f"objects/{stem}/{stem}.raw", 1)], "product string, path string, size_bytes long")
+    folder = session.new_folder(spark, "test")
+    got = {r["name"]: r.asDict(recursive=True) for r in notes.write_release_notes(
+        notes.release_notes(rel, history, listing), folder).collect()}
+    first, second = got["minor-10.0"], got["minor-10.1"]
+    assert first["prev_name"] is None and first["changes"] == first["flavors_added"] == first["flavors_removed"] == []
+    assert first["downloads"] == {} and second["prev_name"] == "minor-10.0"
+    assert second["changes"] == [{"commit": hexsha(i), "subject": f"subject {i}"} for i in (4, 5)]
+    assert (second["flavors_added"], second["flavors_removed"]) == (["c-x", "container-x"], ["a-x"])
+    assert set(second["downloads"]) == {"b-x", "container-x"} and second["downloads"]["b-x"].endswith(f"{stem}.raw")
+    written = spark.read.text(f"{folder}/product=p/name=minor-10.1").first()[0]
+    assert json.loads(written)["changes"] == second["changes"]
+
+
 # Storage
 
 def test_only_folders_of_ended_minors_are_reclaimable(spark):

@@ -2,9 +2,9 @@
 
 Which lengths share a sequence is decided on the histogram of lengths alone, as a linear
 program over configurations (sets of lengths that fit a sequence): multiplicative weights set
-a price on every length, a knapsack dynamic program finds the most valuable configuration at
-those prices, and the solution is rounded down to whole sequences. What rounding leaves over, and
-lengths that no longer fill a sequence exactly, are placed by best fit. Spark then hands every piece a place of its length.
+a price on every length, a knapsack dynamic program finds the most valuable configurations at
+those prices, and each is used a whole number of times. The one or two pieces of a length that
+this rounding leaves over are placed by best fit. Spark then hands every piece a place of its length.
 """
 
 from __future__ import annotations
@@ -20,16 +20,16 @@ from relcat.llm.bpe import byte_level_encoding, read_spec
 from relcat.llm.tables import stored
 
 CAPACITY = 1024
-#: Share of a length's pieces that one pricing step may place.
-STEP = 0.5
-#: How strongly a length that lags behind the others gains in price.
-PULL = 0.5
-#: How much more a token counts in the longest pieces than in the shortest, which fill any gap.
-LONG = 0.2
+#: How strongly a length of which little is placed gains in price.
+PULL = 0.1
+#: How much more a token of the most wanted length counts than room that is filled.
+EXTRA = 0.1
+#: Room that a configuration may leave; more only where no better one remains.
+ROOM = 7
+#: Pieces left of a length, on average, that best fit takes rather than sequences with room.
+FEW = 2
 #: Pieces of one length that are numbered together.
 NUMBERED = 1000
-#: Pieces that best fit handles one by one; beyond that it places equal sequences together.
-ONE_BY_ONE = 50_000
 
 
 def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -59,55 +59,58 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACIT
         run, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def best_configuration(price: np.ndarray, capacity: int) -> np.ndarray:
-    """The lengths (repeats allowed) that fit ``capacity`` and are worth most; ``price[l]`` is
-    the worth of length l, 0 where none is to be placed."""
-    worth, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    for room in range(1, capacity + 1):
-        options = price[1:room + 1] + worth[room - 1::-1] if room > 1 else price[1:2] + worth[:1]
-        last[room] = options.argmax() + 1
-        worth[room] = options[last[room] - 1]
-    out, room = [], capacity
-    while room and worth[room] > 0:
-        if price[last[room]] > 0:
-            out.append(last[room])
-        room -= last[room]
-    return np.array(out, np.int64)
+def fillings(price: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For every room up to ``len(price) - 1``, one of the lengths (sorted, repeats allowed) that
+    fill it at the greatest total price, or 0 if none fits. The rest of the filling is that of
+    the room that this length leaves."""
+    worth, one = np.zeros(len(price)), np.zeros(len(price), np.int64)
+    fitting = np.searchsorted(lengths, np.arange(len(price)), side="right")
+    for room in np.flatnonzero(fitting):
+        options = price[lengths[:fitting[room]]] + worth[room - lengths[:fitting[room]]]
+        best = options.argmax()
+        worth[room], one[room] = options[best], lengths[best]
+    return one
 
 
 def configurations(counts: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """How often to fill a sequence with which lengths, so that all pieces have a place.
 
-    ``counts[l]`` is the number of pieces of length l; the capacity is ``len(counts) - 1``.
+    ``counts[l]`` is the number of pieces of length l; the capacity is ``len(counts) - 1``. Each
+    pricing step yields the best configuration around every length over half a sequence, and
+    around the shorter ones once those are placed. Half of the pieces that it has of each length
+    go into it, so that the next step can price anew what remains.
     """
     capacity = len(counts) - 1
     sizes, left, plan = np.arange(capacity + 1), counts.astype(np.int64).copy(), []
     if left[capacity]:
         plan.append((int(left[capacity]), np.array([capacity])))
         left[capacity] = 0
-    need, covered = np.maximum(left, 1).astype(float), np.zeros(capacity + 1)
-    worth = 1 + LONG * sizes / capacity
-    open_ = left >= 1 / STEP  # fewer pieces than that round down to nothing
-    while open_.any():
-        lag = covered[open_].mean() - covered
-        chosen = best_configuration(np.where(open_, sizes * worth * np.exp(PULL * lag), 0), capacity)
-        if chosen.sum() < capacity:
-            chosen = best_configuration(np.where(open_, sizes * worth, 0), capacity)
-            if chosen.sum() < capacity:
+    need, room_allowed = np.maximum(left, 1), ROOM
+    while (lengths := np.flatnonzero(left > 1)).size:
+        # every share placed of a length lowers its weight by a factor
+        weight = (1 + sizes / capacity) * np.exp(PULL * left / need)
+        one = fillings(sizes * (1 + EXTRA * weight / weight.max()), lengths)
+        placed = False
+        long = lengths[2 * lengths > capacity]
+        for length in (long if long.size else lengths)[::-1]:
+            chosen, room = [length], capacity - length
+            while one[room]:
+                chosen.append(one[room])
+                room -= one[room]
+            kinds, times = np.unique(chosen, return_counts=True)
+            if left[kinds].min() < 2:
+                continue
+            times = np.minimum(times, left[kinds] // 2)
+            if capacity - kinds @ times <= room_allowed:
+                whole = int((left[kinds] // (2 * times)).min())
+                plan.append((whole, np.repeat(kinds, times)))
+                left[kinds] -= whole * times
+                placed = True
+        if not placed:
+            if left.sum() <= FEW * np.count_nonzero(left):
                 break
-        kinds, times = np.unique(chosen, return_counts=True)
-        share = (np.minimum(STEP, 1 - covered[kinds]) * need[kinds] / times).min()
-        covered[kinds] += share * times / need[kinds]
-        open_ &= covered < 1 - 1e-9
-        whole = min(int(share), int((left[kinds] // times).min()))
-        if whole:
-            plan.append((whole, chosen))
-            left[kinds] -= whole * times
-    while left.any():
-        together = max(1, int(left.sum()) // ONE_BY_ONE)
-        plan += [(together, np.array(lengths)) for lengths in best_fit(left // together)]
-        left %= together
-    return plan
+            room_allowed = 2 * room_allowed + 1
+    return plan + [(1, np.array(lengths)) for lengths in best_fit(left)]
 
 
 def best_fit(counts: np.ndarray) -> list[list[int]]:

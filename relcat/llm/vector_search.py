@@ -1,27 +1,33 @@
 """Exact top-k search by inner product with vector-approximation files.
 
-Each block of vectors keeps a small approximation of every vector: the cell of each component
-on a coarse grid. For a query, the cells bound every score from above and below. Only vectors
-whose upper bound reaches the kth lower bound can matter; they are read exactly in the order
-of their upper bounds until no unread one can enter the best k.
+The vectors' approximation is a table of its own: for each component the cell, one byte, on a
+grid that spans a block of vectors. A search scans only the cells. They bound every score from
+above and below, which leaves a few candidates a query. Exact vectors are then read for these
+alone, those with the highest bounds first; their kth score tells which others can still matter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relcat.llm.tables import stored
 
-CELLS = 32
+#: Cells of the grid in each component; a cell's number fits a byte.
+CELLS = 256
+#: Vectors whose cells lie in one row.
 BLOCK = 1 << 15
-QUERIES = 2048
-#: Vectors read exactly at a time, for each query.
-READ = 32
+#: Queries that meet a block at a time.
+QUERIES = 1024
+#: Blocks of cells that one copy of the queries serves.
+SHARED = 16
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Pairs of blocks handed to Python at a time, 2 to 3 MB each.
+PAIRS_PER_BATCH = 16
 
 
 def whole_numbers(vectors: DataFrame, scale: int) -> DataFrame:
@@ -35,78 +41,121 @@ def whole_numbers(vectors: DataFrame, scale: int) -> DataFrame:
             .select("vec_id", F.transform(x, lambda c: F.floor(c * scale)).alias("v")))
 
 
-def in_blocks(rows: DataFrame, size: int) -> DataFrame:
-    """Rows packed into blocks of at most ``size``: ``ids`` and ``data``, the vectors one after
-    another as little-endian 64-bit numbers, and ``width``, the components of each."""
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    """The vectors as rows; shorter ones end in zeros."""
+    out = np.zeros((len(vectors), max(map(len, vectors), default=0)), np.int64)
+    for i, v in enumerate(vectors):
+        out[i, :len(v)] = v
+    return out
+
+
+def _blocks(rows: DataFrame, size: int, pack: Callable[[np.ndarray], dict[str, bytes]], columns: str) -> DataFrame:
+    """Rows of ``vec_id`` and ``v`` in blocks of at most ``size``: ``ids`` and what ``pack`` makes
+    of the vectors, as little-endian numbers."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= size:
-                yield from pack(held)
+                yield from packed(held)
                 held = []
-        yield from pack(held)
+        yield from packed(held)
 
-    def pack(held: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(held: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat(held) if held else pd.DataFrame({"vec_id": [], "v": []})
         for start in range(0, len(rows), size):
             part = rows[start:start + size]
-            width = max(map(len, part["v"]))
-            data = np.zeros((len(part), width), "<i8")  # shorter vectors end in zeros
-            for i, v in enumerate(part["v"]):
-                data[i, :len(v)] = v
-            yield pd.DataFrame({"ids": [part["vec_id"].to_numpy("<i8").tobytes()], "data": [data.tobytes()], "width": width})
+            yield pd.DataFrame([{"ids": part["vec_id"].to_numpy("<i8").tobytes(), **pack(_matrix(part["v"]))}])
+
+    return rows.mapInPandas(run, f"ids binary, {columns}")
 
-    return rows.mapInPandas(run, "ids binary, data binary, width int")
 
+def cells(vectors: np.ndarray) -> dict[str, bytes]:
+    """The vectors' cells, and the grid they lie on: its lower end and its step by component."""
+    low, high = vectors.min(0).astype(float), vectors.max(0).astype(float)
+    step = np.maximum((high - low) / CELLS, 1e-300)
+    return {"cells": np.minimum((vectors - low) / step, CELLS - 1).astype(np.uint8).tobytes(),
+            "low": low.astype("<f8").tobytes(), "step": step.astype("<f8").tobytes()}
 
-class Approximation:
-    """The cells of a block's vectors and the bounds that they put on inner products."""
 
-    def __init__(self, vectors: np.ndarray, cells: int = CELLS):
-        low, high = vectors.min(0), vectors.max(0)
-        step = np.maximum((high - low) / cells, 1e-300)
-        self.cells = np.minimum((vectors - low) / step, cells - 1).astype(np.uint8)
-        self._middle, self._half = low + (self.cells + 0.5) * step, step / 2 * (1 + 1e-9) + 1e-6
+def bounds(queries: np.ndarray, cells: np.ndarray, low: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest possible score of every vector (column) with every query (row)."""
+    width = max(queries.shape[1], len(low))
+    shared = min(queries.shape[1], len(low))
+    q, low, step, cells = queries[:, :shared].astype(float), low[:shared], step[:shared], cells[:, :shared]
+    scaled = q * step
+    size = np.abs(scaled).max(initial=1e-30)  # keeps the product within the range of 32-bit floats
+    inner = ((scaled / size).astype(np.float32) @ cells.T.astype(np.float32)).astype(float) * size
+    middle = inner + (q @ low + scaled.sum(1) / 2)[:, None]
+    # half a cell, the rounding of the 32-bit product, and that of everything else
+    slack = np.abs(scaled).sum(1) * (0.5 + (width + 4) * CELLS * 2.0**-23) + np.abs(q) @ np.abs(low) * 1e-12 + 1e-6
+    return middle - slack[:, None], middle + slack[:, None]
 
-    def bounds(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Least and greatest possible score of every vector with every query (rows)."""
-        middle, half = query @ self._middle.T, (np.abs(query) @ self._half)[:, None]
-        slack = half + np.abs(middle) * 1e-12
-        return middle - slack, middle + slack
 
+def possible(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, block: tuple[np.ndarray, ...], k: int) -> pd.DataFrame:
+    """The vectors of a block that can be among the best ``k`` of each query: ``query_id``,
+    ``vec_id`` and ``most``, the greatest score that the cells allow."""
+    found = []
+    for start in range(0, len(queries), 64):
+        least, most = bounds(queries[start:start + 64], *block)
+        for i, query_id in enumerate(query_ids[start:start + 64]):
+            other = np.flatnonzero(ids != query_id)
+            enough = min(k, len(other))
+            if enough:
+                floor = np.partition(least[i][other], -enough)[-enough]
+                near = other[most[i][other] >= floor]
+                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near], "most": most[i][near]}))
+    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "most": []})
+
+
+def candidates(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """Scan the cells of ``vectors``: ``query_id``, ``vec_id`` and ``most``, once for every pair that
+    can be among a query's best ``k`` within its block."""
+    spark = vectors.sparkSession
+    files = stored(_blocks(vectors, BLOCK, cells, "cells binary, low binary, step binary"), "cells")
+    count = files.count()
+    parts = max(-(-count // SHARED), min(count, spark.sparkContext.defaultParallelism), 1)
+    asked = _blocks(queries, QUERIES, lambda v: {"queries": v.astype("<i8").tobytes()}, "queries binary")
+    # every block of queries is sent to every part of the cells, and meets its blocks one by one
+    met = (files.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
+           .join(asked.withColumnRenamed("ids", "query_ids")
+                 .withColumn("part", F.explode(F.expr(f"sequence(0L, {parts - 1}L)"))), "part").drop("part"))
 
-def exact_scores(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Inner products of whole numbers; beyond the 64-bit range they stay at its end."""
-    size = float(np.abs(query).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * vectors.shape[-1]
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pair in batch.itertuples():
+                query_ids, ids = np.frombuffer(pair.query_ids, "<i8"), np.frombuffer(pair.ids, "<i8")
+                block = (np.frombuffer(pair.cells, np.uint8).reshape(len(ids), -1), np.frombuffer(pair.low, "<f8"),
+                         np.frombuffer(pair.step, "<f8"))
+                yield possible(query_ids, np.frombuffer(pair.queries, "<i8").reshape(len(query_ids), -1), ids, block, k)
+
+    found = met.mapInPandas(run, "query_id long, vec_id long, most double")
+    rows = spark.conf.get(ARROW_ROWS)
+    spark.conf.set(ARROW_ROWS, str(PAIRS_PER_BATCH))
+    try:
+        return stored(found.groupBy("query_id", "vec_id").agg(F.max("most").alias("most")), "candidates")
+    finally:
+        spark.conf.set(ARROW_ROWS, rows)
+
+
+def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Row by row, of whole numbers; beyond the 64-bit range they stay at its end."""
+    size = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
     if size < 2**62:
-        return vectors @ query
-    exact = vectors.astype(object) @ query.astype(object)
-    return np.array([min(max(s, -(2**63)), 2**63 - 1) for s in exact], np.int64)
+        return (a * b).sum(1)
+    return np.array([min(max(s, -(2**63)), 2**63 - 1) for s in (a.astype(object) * b).sum(1)], np.int64)
 
 
-def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` best vectors of one block for each query, ties to the smaller id."""
-    approximation, out = Approximation(vectors.astype(float)), []
-    for start in range(0, len(queries), 64):
-        least, most = approximation.bounds(queries[start:start + 64].astype(float))
-        for i, query_id in enumerate(query_ids[start:start + 64]):
-            query, other = queries[start + i], ids != query_id
-            enough = min(k, int(other.sum()))
-            if not enough:
-                continue
-            floor = np.partition(least[i][other], -enough)[-enough]
-            near = np.flatnonzero((most[i] >= floor) & other)
-            near = near[np.argsort(-most[i][near], kind="stable")]
-            score, read = np.empty(0, np.int64), 0
-            while read < len(near):
-                score = np.append(score, exact_scores(query, vectors[near[read:read + READ]]))
-                read = len(score)
-                if read < len(near) and read >= enough and np.partition(score, -enough)[-enough] > most[i][near[read]]:
-                    break
-            best = np.lexsort((ids[near[:read]], -score))[:k]
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near[best]], "score": score[best]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+def exact_scores(pairs: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``query_id``, ``vec_id`` and ``score`` of the pairs, read from the exact vectors."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            both = _matrix(pd.concat([batch["q"], batch["v"]]))
+            yield batch[["query_id", "vec_id"]].assign(score=inner_products(both[:len(batch)], both[len(batch):]))
+
+    return (pairs.select("query_id", "vec_id").join(vectors.select("vec_id", "v"), "vec_id")
+            .join(queries.select(F.col("vec_id").alias("query_id"), F.col("v").alias("q")), "query_id")
+            .mapInPandas(run, "query_id long, vec_id long, score long"))
 
 
 def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -114,26 +163,22 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     vectors by inner product, all if there are fewer; ties go to the smaller ``vec_id``.
 
     Both sides hold ``vec_id`` and ``v`` (whole numbers); a vector is no answer to a query of
-    its own id. Blocks of queries meet blocks of vectors, and each pair sends on at most ``k``
-    rows a query. Shorter vectors read as if they ended in zeros.
+    its own id, and rows without an id take no part. An id that several rows ask for is one
+    query, with the greatest of their vectors; repeated rows of ``vectors`` are answers of their
+    own. Shorter vectors read as if they ended in zeros.
     """
-    many = stored(in_blocks(queries, QUERIES), "queries").select(
-        F.col("ids").alias("q_ids"), F.col("data").alias("q_data"), F.col("width").alias("q_width"))
-    blocks = stored(in_blocks(vectors, BLOCK), "vectors")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for pair in batch.itertuples():
-                q = np.frombuffer(pair.q_data, "<i8").reshape(-1, pair.q_width) if pair.q_width else np.zeros((len(pair.q_ids) // 8, 0), "<i8")
-                v = np.frombuffer(pair.data, "<i8").reshape(-1, pair.width) if pair.width else np.zeros((len(pair.ids) // 8, 0), "<i8")
-                width = max(pair.width, pair.q_width)
-                q, v = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (q, v))
-                yield best_in_block(np.frombuffer(pair.q_ids, "<i8"), q, np.frombuffer(pair.ids, "<i8"), v, k)
-
-    # every block of queries is stated against every block of vectors
-    met = blocks.repartition(F.xxhash64("ids")).crossJoin(many)
-    found = met.mapInPandas(run, "query_id long, vec_id long, score long")
-    best = found.groupBy("query_id").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), "vec_id", "score"))), 1, k).alias("best"))
-    return best.select("query_id", F.posexplode("best").alias("rank", "hit")).select(
-        "query_id", (F.col("rank") + 1).alias("rank"), "hit.vec_id", "hit.score")
+    queries = stored(queries.where("vec_id is not null").groupBy("vec_id").agg(F.max("v").alias("v")), "queries")
+    vectors = vectors.where("vec_id is not null")
+    near = candidates(queries, vectors, k)
+    order = Window.partitionBy("query_id").orderBy(F.desc("most"), "vec_id")
+    first = near.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= k)
+    read = stored(exact_scores(first, queries, vectors), "scores")
+
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = read.withColumn("rank", F.row_number().over(best))
+    certain = ranked.where(F.col("rank") == k).select("query_id", F.col("score").alias("kth"))
+    # the rest whose bound does not fall short of the kth score read so far
+    rest = (near.join(first.select("query_id", "vec_id"), ["query_id", "vec_id"], "left_anti")
+            .join(certain, "query_id").where(F.col("most") >= F.col("kth")))
+    return (read.unionByName(exact_scores(rest, queries, vectors)).withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

@@ -621,6 +621,11 @@ def first_release_with_commit(spark: SparkSession, root: str) -> DataFrame:
     return history.first_release_with_commit(load(spark, root, "commits"), _rel(spark, root))
 
 
+def branch_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Per branch, where it left main and how many commits only one of the two has."""
+    return history.branch_divergence(load(spark, root, "commits"))
+
+
 def release_commit_depth(spark: SparkSession, root: str) -> DataFrame:
     """Number of commits in each minor's history."""
     return history.release_commit_depth(_rel(spark, root), load(spark, root, "commits"))

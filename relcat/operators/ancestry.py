@@ -42,6 +42,26 @@ def _stable(state: DataFrame) -> DataFrame:
     return state.checkpoint(eager=True)
 
 
+def _summed(state: DataFrame, rounds: int) -> DataFrame:
+    """(id, depth): the depths of ``state`` (id, jump, depth) added up along the jumps to their end.
+
+    Ids whose jumps never end are left out.
+    """
+    while rounds and _pending(state):
+        target = state.select(F.col("id").alias("jump"), F.col("jump").alias("_next"), F.col("depth").alias("_add"))
+        walking = state.where(F.col("jump").isNotNull())
+        stepped = walking.join(target, "jump", "left").select(
+            "id", F.col("_next").alias("jump"), (F.col("depth") + F.coalesce(F.col("_add"), F.lit(0))).alias("depth"))
+        state = _stable(state.where(F.col("jump").isNull()).unionByName(stepped))
+        rounds -= 1
+    return state.where(F.col("jump").isNull()).select("id", "depth")
+
+
+def _steps(links: DataFrame) -> DataFrame:
+    # a projection of the checkpointed links: no checkpoint of its own is needed
+    return links.select("id", F.col("parent_id").alias("jump"), F.lit(1).cast("bigint").alias("depth"))
+
+
 def history_depth(commits: DataFrame) -> DataFrame:
     """(product, commit, depth): commits reachable by parent links, the commit included.
 
@@ -50,18 +70,52 @@ def history_depth(commits: DataFrame) -> DataFrame:
     """
     session.work_root(commits.sparkSession)
     links = numbered_links(commits)
-    # a projection of the checkpointed links: no checkpoint of its own is needed
-    state = links.select("id", F.col("parent_id").alias("jump"), F.lit(1).cast("bigint").alias("depth"))
+    return links.join(_summed(_steps(links), _rounds(links)), "id").select("product", "commit", "depth")
+
+
+def history_size(commits: DataFrame) -> DataFrame:
+    """(product, commit, size): like ``history_depth``, but for every commit: a loop that the
+    parent links run into counts each of its commits once."""
+    session.work_root(commits.sparkSession)
+    links = numbered_links(commits)
+    sizes = _summed(_steps(links), _rounds(links))
+    looping = _stable(links.join(sizes, "id", "left_anti"))
+    if looping.limit(1).count():
+        sizes = sizes.unionByName(_summed(_loops_as_ends(looping), _rounds(looping)))
+    return links.join(sizes, "id").select("product", "commit", F.col("depth").alias("size"))
+
+
+def _loops_as_ends(looping: DataFrame) -> DataFrame:
+    """The steps of commits that lead into loops, where a loop's commits end the walk with its length."""
+    state = looping.select("id", F.col("parent_id").alias("jump"), F.col("id").alias("low"))
+    for _ in range(_rounds(looping)):
+        target = state.select(F.col("id").alias("jump"), F.col("jump").alias("_next"), F.col("low").alias("_low"))
+        state = _stable(state.join(target, "jump").select("id", F.col("_next").alias("jump"), F.least("low", "_low").alias("low")))
+    # more steps than there are commits end on a loop, and pass every commit of it: its smallest id names it
+    on_loop = state.join(state.select(F.col("jump").alias("id")).distinct(), "id").select("id", "low")
+    lengths = on_loop.join(on_loop.groupBy("low").agg(F.count(F.lit(1)).alias("_length")), "low").drop("low")
+    return _steps(looping).join(lengths, "id", "left").select(
+        "id", F.when(F.col("_length").isNull(), F.col("jump")).alias("jump"), F.coalesce("_length", "depth").alias("depth"))
+
+
+def first_ancestor_in(commits: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(product, commit, ancestor): for every commit the first of the ``chosen`` (product, commit) on
+    its way up the parent links, itself included; commits that meet none are left out."""
+    session.work_root(commits.sparkSession)
+    links = numbered_links(commits)
+    marked = links.join(chosen.select("product", "commit").distinct(), ["product", "commit"]).select("id", F.col("id").alias("found"))
+    state = _stable(links.join(marked, "id", "left").select(
+        "id", F.when(F.col("found").isNull(), F.col("parent_id")).alias("jump"), "found"))
     rounds = _rounds(links)
     while rounds and _pending(state):
-        target = state.select(F.col("id").alias("jump"), F.col("jump").alias("_next"), F.col("depth").alias("_add"))
-        walking = state.where(F.col("jump").isNotNull())
-        stepped = walking.join(target, "jump", "left").select(
-            "id", F.col("_next").alias("jump"), (F.col("depth") + F.coalesce(F.col("_add"), F.lit(0))).alias("depth"))
+        target = state.select(F.col("id").alias("jump"), F.col("jump").alias("_next"), F.col("found").alias("_found"))
+        stepped = state.where(F.col("jump").isNotNull()).join(target, "jump", "left").select(
+            "id", F.col("_next").alias("jump"), F.col("_found").alias("found"))
         state = _stable(state.where(F.col("jump").isNull()).unionByName(stepped))
         rounds -= 1
-    done = state.where(F.col("jump").isNull()).select("id", "depth")
-    return links.join(done, "id").select("product", "commit", "depth")
+    ancestors = links.select(F.col("id").alias("found"), F.col("commit").alias("ancestor"))
+    return (links.join(state.where(F.col("found").isNotNull()).select("id", "found"), "id").join(ancestors, "found")
+            .select("product", "commit", "ancestor"))
 
 
 def looping_commits(commits: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from relcat.functions.names import split_name
 from relcat.functions.positions import with_position
 from relcat.functions.versions import parse_version_text
-from relcat.operators.ancestry import earliest_descendant_value, history_depth, looping_commits
-from relcat.operators.history import commits_between_releases
+from relcat.operators.ancestry import earliest_descendant_value, history_depth, history_size, looping_commits
+from relcat.operators.history import branch_divergence, commits_between_releases
 from relcat.plans.manage import manage_deletes
 from relcat.sources.yaml_manifest import read_yaml_manifests
 from relcat.tables import load
@@ -48,6 +48,59 @@ def test_depth_of_branch_missing_parent_and_loop(history):
     assert {r["commit"] for r in looping_commits(history).collect()} == {"x", "y"}
 
 
+def test_history_size_counts_a_loop_once(spark, history):
+    size = {r["commit"]: r["size"] for r in history_size(history).collect()}
+    assert size == {"root": 1, "left": 2, "right": 2, "tip": 3, "orphan": 1, "x": 2, "y": 2}
+    # made up: two ways into a loop of three, and a commit that is its own parent
+    rows = [("p", "a", "b"), ("p", "b", "c"), ("p", "c", "a"), ("p", "d", "a"), ("p", "e", "d"), ("p", "f", "c"), ("p", "s", "s"), ("p", "t", "s")]
+    loops = spark.createDataFrame(rows, "product string, commit string, parent string")
+    assert {r["commit"]: r["size"] for r in history_size(loops).collect()} == dict(a=3, b=3, c=3, d=4, e=5, f=4, s=1, t=2)
+
+
+def diverged(rows):
+    """Branch divergence by walking every branch's history commit by commit."""
+    parents, tips = {}, {}
+    for product, branch, commit, parent, at in rows:
+        known = parents.setdefault((product, commit), parent)
+        parents[product, commit] = max(known or "", parent or "") or None
+        tips[product, branch] = max(tips.get((product, branch), (at, commit)), (at, commit))
+
+    def way(product, commit):
+        seen = {}
+        while (product, commit) in parents and commit not in seen:
+            seen[commit] = None
+            commit = parents[product, commit]
+        return seen
+
+    mains = {product: way(product, tip) for (product, branch), (_, tip) in tips.items() if branch == "main"}
+    for (product, branch), (_, tip) in tips.items():
+        if branch != "main":
+            own, main = way(product, tip), mains.get(product, {})
+            yield (product, branch, tip, next((c for c in own if c in main), None), len(own.keys() - main.keys()), len(main.keys() - own.keys()))
+
+
+def test_branches_diverge_from_main(spark):
+    # made up: a merged branch, one on top of another, one without shared commits, loops, no main
+    rows = [("p", "main", "m1", None, 1), ("p", "main", "m2", "m1", 2), ("p", "main", "m3", "m2", 3), ("p", "main", "m3", "m2", 3),
+            ("p", "fix", "f1", "m1", 4), ("p", "fix", "f2", "f1", 5), ("p", "fix-2", "g1", "f1", 5), ("p", "merged", "m2", "m1", 2),
+            ("p", "alone", "z1", "gone", 1), ("p", "Main", "y1", "y2", 1), ("p", "Main", "y2", "y1", 1),
+            ("q", "dev", "d1", None, 1), ("q", "dev", "d2", "d1", 1), ("q", "dev", "d2", None, 1),
+            ("r", "main", "l1", "l2", 9), ("r", "main", "l2", "l3", 2), ("r", "main", "l3", "l2", 1), ("r", "side", "k", "l3", 1)]
+    got = branch_divergence(spark.createDataFrame(rows, "product string, branch string, commit string, parent string, committed_at int"))
+    found = {r[:2]: tuple(r[2:]) for r in map(tuple, got.collect())}
+    assert found == {("p", "fix"): ("f2", "m1", 2, 2), ("p", "fix-2"): ("g1", "m1", 2, 2), ("p", "merged"): ("m2", "m2", 0, 1),
+                     ("p", "alone"): ("z1", None, 1, 3), ("p", "Main"): ("y2", None, 2, 3), ("q", "dev"): ("d2", None, 2, 0),
+                     ("r", "side"): ("k", "l3", 1, 1)}
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, diverged(rows)))
+
+
+def test_branch_divergence_equals_walking_every_branch(spark):
+    commits = load(spark, str(data_dir() / "sf0.01"), "commits")
+    rows = commits.select("product", "branch", "commit", "parent", "committed_at").collect()
+    got = [tuple(r) for r in branch_divergence(commits).collect()]
+    assert sorted(map(str, got)) == sorted(map(str, diverged(rows))) and len(got) > 100
+
+
 def test_values_travel_to_all_ancestors(spark, history):
     values = spark.createDataFrame([("p", "tip", 5), ("p", "right", 3), ("p", "x", 9)], "product string, commit string, value int")
     got = {r["commit"]: r["value"] for r in earliest_descendant_value(history, values).collect()}

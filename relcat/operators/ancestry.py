@@ -42,6 +42,17 @@ def _stable(state: DataFrame) -> DataFrame:
     return state.checkpoint(eager=True)
 
 
+def _table(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, for use in a further walk.
+
+    Spark's size estimate of a walk's result is a product over all its rounds; starting the next
+    walk from it would make planning take longer than the work. A table's size is known.
+    """
+    path = session.new_folder(df.sparkSession, "history")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _summed(state: DataFrame, rounds: int) -> DataFrame:
     """(id, depth): the depths of ``state`` (id, jump, depth) added up along the jumps to their end.
 
@@ -103,7 +114,7 @@ def first_ancestor_in(commits: DataFrame, chosen: DataFrame) -> DataFrame:
     its way up the parent links, itself included; commits that meet none are left out."""
     session.work_root(commits.sparkSession)
     links = numbered_links(commits)
-    marked = links.join(chosen.select("product", "commit").distinct(), ["product", "commit"]).select("id", F.col("id").alias("found"))
+    marked = links.join(_table(chosen.select("product", "commit").distinct()), ["product", "commit"]).select("id", F.col("id").alias("found"))
     state = _stable(links.join(marked, "id", "left").select(
         "id", F.when(F.col("found").isNull(), F.col("parent_id")).alias("jump"), "found"))
     rounds = _rounds(links)

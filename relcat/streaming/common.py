@@ -21,12 +21,16 @@ class StreamPaths:
 
 
 def file_stream(spark: SparkSession, folder: str, glob: str, schema, files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` matching ``glob`` as a stream, in file arrival order."""
+    """Parquet tables of ``folder`` matching ``glob`` as a stream, in file arrival order.
+
+    A table is one file or a folder of files. Braces make any ``glob`` a pattern, which Spark
+    looks up anew for every micro-batch and which may name a single file.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{glob}}}")
 
 
 def batch_writer(path: str):

@@ -9,6 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from relcat import jobs
 from relcat.operators import changes, lookups
 from relcat.sources.artifacts import list_artifacts
 from relcat.streaming import artifacts as stream_artifacts
@@ -156,3 +157,19 @@ def test_compaction_keeps_results_and_later_batches(spark):
     assert table_rows(spark, paths.table).count() == 3
     again = stream_commits.nightly_builds_table(spark, paths.table)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, after.collect()))
+
+
+def _table_of_two_files(df):
+    """A folder whose one table is a folder of two files."""
+    root = tempfile.mkdtemp(prefix="relcat-stream-")
+    name = "commits" if "branch" in df.columns else "artifacts" if "path" in df.columns else "patch_requests"
+    df.repartition(2).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_artifact_index_of_a_table_of_several_files(spark):
+    rows = [("p", f"objects/aws-x-amd64-1.{i}-abcdef12/aws-x-amd64-1.{i}-abcdef12.raw", i) for i in range(20)]
+    df = spark.createDataFrame(rows, "product string, path string, size_bytes bigint").withColumn(
+        "last_modified", F.lit("2024-01-01").cast("timestamp"))
+    got = jobs.stream_artifact_index(spark, _table_of_two_files(df)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, list_artifacts(df).collect())) and len(got) == 20

@@ -173,3 +173,10 @@ def test_artifact_index_of_a_table_of_several_files(spark):
         "last_modified", F.lit("2024-01-01").cast("timestamp"))
     got = jobs.stream_artifact_index(spark, _table_of_two_files(df)).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, list_artifacts(df).collect())) and len(got) == 20
+
+
+def test_nightly_builds_of_a_table_of_several_files(spark):
+    df = _commits(spark, [("p", "main", hexsha(i), None, f"2026-12-{i} 05:00:00", "s") for i in range(10, 30)])
+    got = {r["day"].day: r["commit"] for r in jobs.stream_nightly_builds(spark, _table_of_two_files(df)).collect()}
+    assert got == {day: hexsha(min(day, 29)) for day in range(10, 32)}
+    assert jobs.ingest_commit_stream(spark, _table_of_two_files(df)).count() == 20

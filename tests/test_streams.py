@@ -180,3 +180,12 @@ def test_nightly_builds_of_a_table_of_several_files(spark):
     got = {r["day"].day: r["commit"] for r in jobs.stream_nightly_builds(spark, _table_of_two_files(df)).collect()}
     assert got == {day: hexsha(min(day, 29)) for day in range(10, 32)}
     assert jobs.ingest_commit_stream(spark, _table_of_two_files(df)).count() == 20
+
+
+def test_patch_requests_of_a_table_of_several_files(spark):
+    requests = spark.createDataFrame([(i, "p", f"major-{i}", None, "2026-02-01", None, None) for i in range(20)],
+                                     "request_seq bigint, product string, name string, commit string, released string, extended string, eol string")
+    root = _table_of_two_files(requests)
+    releases(spark, [release(f"major-{i}", i, released=moment("2025-01-01")) for i in range(20)]).write.parquet(f"{root}/releases.parquet")
+    got = jobs.stream_patch_requests(spark, root).collect()
+    assert [r["released_isodate"] for r in got] == ["2026-02-01"] * 20

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from relcat.functions.names import split_name
 from relcat.functions.positions import with_position
 from relcat.functions.versions import parse_version_text
-from relcat.operators.ancestry import earliest_descendant_value, history_depth, history_size, looping_commits
+from relcat.operators.ancestry import earliest_descendant_value, history_depth, history_size, looping_commits, numbered_links
 from relcat.operators.history import branch_divergence, commits_between_releases
 from relcat.plans.manage import manage_deletes
 from relcat.sources.yaml_manifest import read_yaml_manifests
@@ -101,6 +103,24 @@ def test_branch_divergence_equals_walking_every_branch(spark):
     assert sorted(map(str, got)) == sorted(map(str, diverged(rows))) and len(got) > 100
 
 
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """Made-up commits in 8 blocks: most follow the one before, some any commit, so that ways
+    cross blocks to and fro and run into loops within and across them."""
+    draw = random.Random(5)
+    parents = {i: i - 1 if draw.random() < 0.9 else draw.choice([None, -1, draw.randrange(600), draw.randrange(600)]) for i in range(600)}
+    rows = [("p" if i < 400 else "q", "main" if i % 40 else f"b{i}", str(i), None if j is None else str(j), i) for i, j in parents.items()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield rows, spark.createDataFrame(rows, "product string, branch string, commit string, parent string, committed_at int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_branches_diverge_alike_across_blocks(scattered):
+    rows, commits = scattered
+    assert numbered_links(commits).select(F.shiftright("id", 33)).distinct().count() > 4
+    assert sorted(map(str, map(tuple, branch_divergence(commits).collect()))) == sorted(map(str, diverged(rows)))
+
+
 def test_values_travel_to_all_ancestors(spark, history):
     values = spark.createDataFrame([("p", "tip", 5), ("p", "right", 3), ("p", "x", 9)], "product string, commit string, value int")
     got = {r["commit"]: r["value"] for r in earliest_descendant_value(history, values).collect()}

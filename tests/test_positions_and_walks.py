@@ -121,6 +121,22 @@ def test_branches_diverge_alike_across_blocks(scattered):
     assert sorted(map(str, map(tuple, branch_divergence(commits).collect()))) == sorted(map(str, diverged(rows)))
 
 
+def test_values_travel_across_blocks(spark, scattered):
+    rows, commits = scattered
+    known = {(product, commit): (product, parent) for product, _, commit, parent, _ in rows}
+    values = {key: i * 7919 % 101 for i, key in enumerate(known) if i % 9 == 0}
+    want = {}
+    for key, value in values.items():
+        seen = set()
+        while key in known and key not in seen:
+            seen.add(key)
+            want[key] = min(value, want.get(key, value))
+            key = known[key]
+    given = spark.createDataFrame([(*key, value) for key, value in values.items()], "product string, commit string, value int")
+    got = {(r["product"], r["commit"]): r["value"] for r in earliest_descendant_value(commits, given).collect()}
+    assert got == want
+
+
 def test_values_travel_to_all_ancestors(spark, history):
     values = spark.createDataFrame([("p", "tip", 5), ("p", "right", 3), ("p", "x", 9)], "product string, commit string, value int")
     got = {r["commit"]: r["value"] for r in earliest_descendant_value(history, values).collect()}

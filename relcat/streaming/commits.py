@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from relcat import config as C
 from relcat.functions import dates as D
-from relcat.operators.lookups import as_of_days
+from relcat.operators.lookups import as_of_days, calendar_days
 from relcat.streaming.common import (StreamPaths, batch_writer, file_stream, run_until_done, table_rows,
                                      with_trigger)
 
@@ -73,8 +73,8 @@ def nightly_builds_table(spark: SparkSession, table: str, end: str = C.DEFAULT_C
     """Per product and day, from its first build day to ``end``, the as-of build commit."""
     stored = merge_daily(table_rows(spark, table))
     spans = stored.groupBy("product").agg(F.min("day").alias("first"))
-    days = spans.where(F.col("first") <= F.lit(end).cast("date")).select(
-        "product", F.explode(F.sequence("first", F.lit(end).cast("date"))).alias("day"))
+    last = F.lit(end).cast("date")
+    days = calendar_days(spans.where(F.col("first") <= last), F.col("first"), last)
     found = as_of_days(stored, days).where(F.col("best").isNotNull())
     return found.select("product", "day", F.col("best.commit").alias("commit"),
                         F.col("best.committed_at").alias("committed_at"))

@@ -12,6 +12,7 @@ from relcat.functions.positions import with_position
 from relcat.functions.versions import parse_version_text
 from relcat.operators.ancestry import earliest_descendant_value, history_depth, history_size, looping_commits, numbered_links
 from relcat.operators.history import branch_divergence, commits_between_releases
+from relcat.operators.lookups import calendar_days
 from relcat.plans.manage import manage_deletes
 from relcat.sources.yaml_manifest import read_yaml_manifests
 from relcat.tables import load
@@ -165,3 +166,10 @@ def test_a_name_stored_twice_counts_each_interval(spark):
     got = commits_between_releases(load(spark, root, "releases"), load(spark, root, "commits"))
     twice = got.where("product = 'deladix-os' AND name = 'minor-659.7'").select("prev_name", "commits").collect()
     assert len({r["commits"] for r in twice}) == len(twice) == 2
+
+
+def test_calendars_of_many_products_are_made_by_several_tasks(spark):
+    products = spark.range(1000).select(F.concat(F.lit("p"), "id").alias("product"))
+    days = calendar_days(products, F.lit("2026-01-01").cast("date"), F.lit("2026-01-31").cast("date"))
+    per_task = [r["count"] for r in days.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == days.distinct().count() == 31_000 and max(per_task) < 10_000

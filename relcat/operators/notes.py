@@ -14,6 +14,9 @@ from relcat.operators.reports import flavor_urls
 from relcat.session import stable
 from relcat.sources.documents import write_documents
 
+#: Notes that one task writes. Making a file takes far longer than filling it, so tasks get equal
+#: numbers of notes, whatever their length.
+PER_TASK = 500
 CHANGES = "array<struct<commit:string,subject:string>>"
 
 
@@ -50,7 +53,12 @@ def release_notes(releases: DataFrame, commits: DataFrame, listing: DataFrame) -
 
 
 def write_release_notes(notes: DataFrame, folder: str) -> DataFrame:
-    """Write each release's notes as one JSON document under ``folder``; return the notes."""
+    """Write each release's notes as one JSON document under ``folder``; return the notes.
+
+    A task writes neighbouring releases, so that most products' folders are made by one task and
+    moved into place whole.
+    """
     notes = stable(notes)
-    write_documents(notes.select("product", "name", F.to_json(F.struct(*notes.columns)).alias("body")), folder)
+    dealt = notes.repartitionByRange(notes.count() // PER_TASK + 1, "product", "name")
+    write_documents(dealt.select("product", "name", F.to_json(F.struct(*notes.columns)).alias("body")), folder, dealt=True)
     return notes

@@ -111,10 +111,14 @@ def yaml_documents(releases: DataFrame) -> DataFrame:
     return documents(stored, record_yaml(), ["product"], [V.type_rank("type"), "seq"], ("releases:", "", "\n"))
 
 
-def write_documents(docs: DataFrame, folder: str) -> DataFrame:
-    """Write every document as one text file, in folders named by its keys; return the documents."""
+def write_documents(docs: DataFrame, folder: str, dealt: bool = False) -> DataFrame:
+    """Write every document as one text file, in folders named by its keys; return the documents.
+
+    Documents are dealt to tasks by their keys first, unless they are ``dealt`` already.
+    """
     keys = [c for c in docs.columns if c not in ("body", "rows")]
-    (docs.repartition(*keys).select(*keys, "body").write.mode("errorifexists").partitionBy(*keys).text(folder))
+    rows = docs if dealt else docs.repartition(*keys)
+    rows.select(*keys, "body").write.mode("errorifexists").partitionBy(*keys).text(folder)
     return docs
 
 

@@ -6,6 +6,7 @@ All releases, manifests and requests here are made up for the tests.
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 import yaml
@@ -229,6 +230,19 @@ def test_release_notes_tell_what_changed_and_where_it_is(spark):
     assert json.loads(written)["changes"] == second["changes"]
 
 
+def test_release_notes_are_dealt_evenly_and_by_product(spark, monkeypatch):
+    monkeypatch.setattr(notes, "PER_TASK", 20)
+    rows = [(f"p{i:02d}", f"minor-{i}.{j}", "text") for i in range(20) for j in range(10)]
+    folder = session.new_folder(spark, "test")
+    written = notes.write_release_notes(spark.createDataFrame(rows, "product string, name string, note string"), folder)
+    assert written.count() == len(rows)
+    files = sorted(Path(folder).glob("product=*/name=*/part-*"))
+    assert [(f.parts[-3][8:], f.parts[-2][5:]) for f in files] == sorted(r[:2] for r in rows)
+    tasks = [f.name.split("-")[1] for f in files]  # a file's name begins with the number of its task
+    assert tasks == sorted(tasks)
+    assert len(set(tasks)) >= 10 and max(map(tasks.count, tasks)) <= 40
+
+
 # Storage
 
 def test_only_folders_of_ended_minors_are_reclaimable(spark):

@@ -223,6 +223,21 @@ def test_passage_of_sentences_that_also_stand_singly_is_found(spark):
     assert set(range(80, 140)) <= got[5] and len(got[5]) < 70
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+def test_changed_passage_is_found_though_earlier_documents_have_all_its_phrases(spark, copies):
+    texts, passages_ = [], [prose(80).split() for _ in range(5)]
+    for words in passages_:  # every run of equal words stands in a document of its own first
+        texts += [f"{prose(30)} {' '.join(words[i:i + 7])} {prose(30)}" for i in range(0, 80, 8)]
+    first = len(texts)
+    for words in passages_:
+        texts += [f"{prose(50)} {' '.join(words)} {prose(50)}"] * copies
+        texts += [f"{prose(50)} {' '.join('changed' if i % 8 == 7 else w for i, w in enumerate(words))} {prose(50)}"]
+    got = covered(spark, texts)
+    for n in range(5):
+        changed = got.get(first + n * (copies + 1) + copies, set())
+        assert set(range(53, 126)) <= changed and len(changed) < 90, n
+
+
 @pytest.mark.parametrize("every", [5, 6, 8, 10, 15, 20])
 def test_passages_with_changed_words_are_found(spark, every):
     texts = []
